@@ -158,21 +158,3 @@ def metric_record(
     )
     row = (measured_at, project, model, int(metric_id), metric_name, int(run_no), metric_value)
     return spark.createDataFrame([row], schema)
-
-
-def metric_record_from(
-    spark: SparkSession, audit: DataFrame, measured_at: str, project: str, model: str, run_no: int
-) -> DataFrame:
-    """The distance-audit's MAPE as a metric row (metric 10, name 'MAPE').
-
-    The value is computed by Spark from the audit row; only literals are added.
-    """
-    return audit.select(
-        F.lit(measured_at).alias("measured_at"),
-        F.lit(project).alias("project"),
-        F.lit(model).alias("model"),
-        F.lit(10).cast("int").alias("metric_id"),
-        F.lit("MAPE").alias("metric_name"),
-        F.lit(int(run_no)).cast("int").alias("run_no"),
-        F.col("mape").cast("double").alias("metric_value"),
-    )

@@ -47,8 +47,11 @@ def _first_shared_table(lkeys: Column, rkeys: Column, num_tables: int) -> Column
 
 
 def _prefixed(df: DataFrame, id_col: str, vec_col: str, keep: Sequence[str], side: str) -> DataFrame:
+    """Side columns under private names; payload travels as one struct so the
+    optimizer tracks a single attribute instead of one alias per column."""
     cols = [F.col(id_col).alias(f"_{side}_id"), F.col(vec_col).alias(f"_{side}_vec")]
-    cols += [F.col(k).alias(f"_{side}_k_{k}") for k in keep]
+    if keep:
+        cols.append(F.struct(*[F.col(k) for k in keep]).alias(f"_{side}_keep"))
     return df.select(*cols)
 
 
@@ -61,8 +64,8 @@ def _output(
     keep_vectors: bool,
 ) -> DataFrame:
     cols = [F.col("_l_id").alias(left_id), F.col("_r_id").alias(right_id), "distance"]
-    cols += [F.col(f"_l_k_{k}").alias(k) for k in left_keep]
-    cols += [F.col(f"_r_k_{k}").alias(k) for k in right_keep]
+    cols += [F.col(f"_l_keep.{k}").alias(k) for k in left_keep]
+    cols += [F.col(f"_r_keep.{k}").alias(k) for k in right_keep]
     if keep_vectors:
         cols += [F.col("_l_vec").alias("vector_a"), F.col("_r_vec").alias("vector_b")]
     return joined.select(*cols)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,15 +22,19 @@ def work_root(spark: SparkSession) -> str:
     Jobs write under the folder named by ``spark.checkpoint.dir`` so that every
     executor of a cluster sees the same files. The setting must be present.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
+        opt = sc._jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+            )
+        # A local-mode session has one machine, so a fresh local folder is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="lookalike-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
