@@ -46,7 +46,7 @@ def sample_probes(split: DataFrame, id_col: str, n: int = 5, seed: int = 42, vec
 def percentage_error(pairs: DataFrame, dim: int, reported: str = "distance") -> DataFrame:
     """Add ``error = |(d - r) / d|``: ``d`` recomputed from ``vector_a`` and
     ``vector_b``, ``r`` the reported distance; NULL when ``d`` is 0."""
-    d = euclidean(F.col("vector_a"), F.col("vector_b"), dim)
+    d = euclidean("vector_a", "vector_b", dim)
     return pairs.withColumn("error", F.abs(F.try_divide(d - F.col(reported), d)))
 
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lookalike.functions.vectors import bucket
+from lookalike.functions.vectors import bucket_sql
 
 
 def random_directions(dim: int, count: int, seed: int) -> list[list[float]]:
@@ -64,17 +64,23 @@ class HashModel:
     def dim(self) -> int:
         return len(self.directions[0][0])
 
-    def table_buckets(self, vec: Column, t: int) -> list[Column]:
+    def table_bucket_sql(self, vec: str, t: int) -> list[str]:
+        """SQL of the ``projections`` bucket values of table ``t`` for array column ``vec``."""
+        return [bucket_sql(vec, d, self.bucket_length) for d in self.directions[t]]
+
+    def table_buckets(self, vec: str, t: int) -> list[Column]:
         """The ``projections`` bucket values of table ``t``."""
-        return [bucket(vec, d, self.bucket_length) for d in self.directions[t]]
+        return [F.expr(b) for b in self.table_bucket_sql(vec, t)]
 
-    def signature(self, vec: Column) -> Column:
+    def signature(self, vec: str) -> Column:
         """``array<bigint>`` with one bucket per table (first projection of each)."""
-        return F.array(*[self.table_buckets(vec, t)[0] for t in range(self.num_tables)])
+        firsts = [self.table_bucket_sql(vec, t)[0] for t in range(self.num_tables)]
+        return F.expr(f"array({', '.join(firsts)})")
 
-    def table_keys(self, vec: Column) -> Column:
+    def table_keys(self, vec: str) -> Column:
         """``array<array<bigint>>``: each table's composite bucket."""
-        return F.array(*[F.array(*self.table_buckets(vec, t)) for t in range(self.num_tables)])
+        tables = [f"array({', '.join(self.table_bucket_sql(vec, t))})" for t in range(self.num_tables)]
+        return F.expr(f"array({', '.join(tables)})")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -102,14 +108,14 @@ def load_hash_model(spark: SparkSession, path: str) -> HashModel:
 
 def hash_signatures(encoded: DataFrame, model: HashModel, id_col: str, vec_col: str = "features") -> DataFrame:
     """``(id, hashes)``: one bucket per table for every encoded row."""
-    return encoded.select(id_col, model.signature(F.col(vec_col)).alias("hashes"))
+    return encoded.select(id_col, model.signature(vec_col).alias("hashes"))
 
 
 def multi_projection_buckets(
     encoded: DataFrame, model: HashModel, id_col: str, vec_col: str = "features"
 ) -> DataFrame:
     """``(id, table_no, bucket array<bigint>)``: one row per encoded row and table."""
-    keys = model.table_keys(F.col(vec_col))
+    keys = model.table_keys(vec_col)
     return encoded.select(id_col, F.posexplode(keys).alias("table_no", "bucket")).select(
         id_col, F.col("table_no").cast("int"), "bucket"
     )

@@ -98,8 +98,9 @@ def hashed_radius_join(
     dim, T = model.dim, model.num_tables
     lhs = _prefixed(left, left_id, left_vec, left_keep, "l")
     rhs = _prefixed(right, right_id, right_vec, right_keep, "r")
-    lhs = lhs.withColumn("_l_keys", model.table_keys(F.col("_l_vec")))
-    rhs = rhs.withColumn("_r_keys", model.table_keys(F.col("_r_vec")))
+    keys = model.signature if model.projections == 1 else model.table_keys
+    lhs = lhs.withColumn("_l_keys", keys("_l_vec"))
+    rhs = rhs.withColumn("_r_keys", keys("_r_vec"))
     lex = lhs.select("*", F.posexplode("_l_keys").alias("_t", "_key"))
     rex = rhs.select("*", F.posexplode("_r_keys").alias("_t", "_key"))
     if small_enough(right, _row_bytes(dim, T * model.projections) * T):
@@ -107,7 +108,7 @@ def hashed_radius_join(
     joined = lex.join(rex, ["_t", "_key"], "inner")
     first = _first_shared_table(F.col("_l_keys"), F.col("_r_keys"), T)
     joined = joined.where(first == F.col("_t")).withColumn(
-        "distance", euclidean(F.col("_l_vec"), F.col("_r_vec"), dim)
+        "distance", euclidean("_l_vec", "_r_vec", dim)
     )
     if radius is not None:
         joined = joined.where(F.col("distance") < F.lit(float(radius)))
@@ -153,8 +154,8 @@ def exact_radius_join(
         return _output(empty, left_id, right_id, left_keep, right_keep, keep_vectors)
     grid = grid_model(dim, radius, grid_dims, seed)
     m = grid.projections
-    lcells = grid.table_buckets(F.col("_l_vec"), 0)
-    rcells = grid.table_buckets(F.col("_r_vec"), 0)
+    lcells = grid.table_buckets("_l_vec", 0)
+    rcells = grid.table_buckets("_r_vec", 0)
     lhs = lhs.withColumns({f"_g{j}": lcells[j] for j in range(m)})
     offsets = list(itertools.product((-1, 0, 1), repeat=m))
     offset_structs = F.array(
@@ -167,7 +168,7 @@ def exact_radius_join(
     if small_enough(right, _row_bytes(dim, m) * len(offsets)):
         rhs = F.broadcast(rhs)
     joined = lhs.join(rhs, [f"_g{j}" for j in range(m)], "inner")
-    joined = joined.withColumn("distance", euclidean(F.col("_l_vec"), F.col("_r_vec"), dim))
+    joined = joined.withColumn("distance", euclidean("_l_vec", "_r_vec", dim))
     joined = joined.where(F.col("distance") < F.lit(float(radius)))
     out = _output(joined, left_id, right_id, left_keep, right_keep, keep_vectors)
     return out.dropDuplicates([left_id, right_id, "distance"]) if distinct else out
@@ -175,7 +176,7 @@ def exact_radius_join(
 
 def pair_distances(corpus: DataFrame, point: Sequence[float], id_col: str, vec_col: str = "features") -> DataFrame:
     """``(id, distance)`` from every row to one fixed point."""
-    return corpus.select(id_col, distance_to_point(F.col(vec_col), point).alias("distance"))
+    return corpus.select(id_col, distance_to_point(vec_col, point).alias("distance"))
 
 
 def exact_nearest(
@@ -204,7 +205,7 @@ def hashed_nearest(
     ``point_hashes`` are the query's buckets, one per table. The result can
     hold fewer than ``k`` rows and can miss the true nearest row.
     """
-    sig = model.signature(F.col(vec_col))
+    sig = model.signature(vec_col)
     shared = [sig.getItem(t) == F.lit(int(h)) for t, h in enumerate(point_hashes)]
     cond = shared[0]
     for c in shared[1:]:
@@ -231,9 +232,9 @@ def hashed_nearest_many(
     rows per query and task are exchanged.
     """
     dim, T = model.dim, model.num_tables
-    lhs = _prefixed(corpus, id_col, vec_col, (), "l").withColumn("_l_keys", model.signature(F.col("_l_vec")))
+    lhs = _prefixed(corpus, id_col, vec_col, (), "l").withColumn("_l_keys", model.signature("_l_vec"))
     rhs = _prefixed(queries, query_id, query_vec, (), "r").withColumn(
-        "_r_keys", model.signature(F.col("_r_vec"))
+        "_r_keys", model.signature("_r_vec")
     )
     lex = lhs.select("*", F.posexplode("_l_keys").alias("_t", "_key"))
     rex = rhs.select("*", F.posexplode("_r_keys").alias("_t", "_key"))
@@ -244,7 +245,7 @@ def hashed_nearest_many(
     joined = joined.select(
         F.col("_r_id").alias(query_id),
         F.col("_l_id").alias(id_col),
-        euclidean(F.col("_l_vec"), F.col("_r_vec"), dim).alias("distance"),
+        euclidean("_l_vec", "_r_vec", dim).alias("distance"),
     )
     order = Window.partitionBy(query_id).orderBy("distance", id_col)
     ranked = joined.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -102,7 +102,7 @@ def query_point(model: FeatureModel, inputs: Inputs, hashes: HashModel | None =
     enc = model.encode(points.where(F.col("point_id") == F.lit(first_id)), id_col="point_id")
     cols = [F.col("features")]
     if hashes is not None:
-        cols.append(hashes.signature(F.col("features")).alias("hashes"))
+        cols.append(hashes.signature("features").alias("hashes"))
     row = enc.select(*cols).limit(1).collect()
     if not row:
         raise ValueError(f"query point {first_id} cannot be encoded (NULL, NaN or unseen value)")
