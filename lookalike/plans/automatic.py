@@ -26,6 +26,7 @@ from lookalike.operators.report import attach_record as with_record
 from lookalike.operators.report import comparison_report as wide_report
 from lookalike.operators.search import exact_radius_join as exact_join
 from lookalike.operators.search import hashed_radius_join
+from lookalike.plans import sql_parts as sql
 from lookalike.plans.common import (
     BUCKET_LENGTH,
     NUM_TABLES,
@@ -244,3 +245,86 @@ def stored_prototype_pairs(
 ) -> DataFrame:
     """Hashed prototype pairs for already fitted models (used by the streaming job)."""
     return _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=False)
+
+
+# -- Reference SQL (DuckDB over the input tables) ----------------------------
+
+_NUM = ", ".join(rec.NUMERIC)
+_FEATS = ", ".join(rec.FEATURES)
+_RECORD_COLS = f"moment_id, {_FEATS}"
+
+CURRENT_SCORES_SQL = sql.with_ctes(sql.CURRENT) + (
+    "SELECT moment_id, is_anomaly, probability, cluster_id, model_version, scored_at FROM current"
+)
+
+ANOMALY_RECORDS_SQL = sql.with_ctes(sql.RECORDS, sql.CURRENT, sql.ANOMALIES) + f"SELECT {_RECORD_COLS}, cluster_id FROM anomalies"
+
+NORMAL_RECORDS_SQL = sql.with_ctes(sql.RECORDS, sql.CURRENT, sql.NORMAL_IDS) + (
+    f"SELECT {_RECORD_COLS} FROM records JOIN normal_ids USING (moment_id)"
+)
+
+CATEGORY_TUPLE_COUNTS_SQL = sql.with_ctes(sql.RECORDS, sql.CURRENT, sql.ANOMALIES, sql.MODES) + (
+    "SELECT cluster_id, product, device, status, n_rows FROM tuple_counts"
+)
+
+JOINT_MODE_SQL = sql.with_ctes(sql.RECORDS, sql.CURRENT, sql.ANOMALIES, sql.MODES) + (
+    "SELECT cluster_id, product, device, status, n_rows FROM modes"
+)
+
+CLUSTER_MEDIANS_SQL = sql.with_ctes(sql.RECORDS, sql.CURRENT, sql.ANOMALIES, sql.MEDIANS) + (
+    f"SELECT cluster_id, {_NUM} FROM medians"
+)
+
+WINDOW_MEDIAN_SQL = sql.with_ctes(sql.RECORDS, sql.CURRENT, sql.ANOMALIES, sql.MEDIANS) + (
+    f"SELECT a.moment_id, a.cluster_id, {', '.join('m.' + c for c in rec.NUMERIC)} "
+    "FROM anomalies a JOIN medians m ON a.cluster_id IS NOT DISTINCT FROM m.cluster_id"
+)
+
+CLUSTER_PROTOTYPES_SQL = sql.with_ctes(sql.RECORDS, *sql.PROTOTYPE_CTES) + (
+    f"SELECT cluster_id, prototype_no, {_FEATS} FROM prototypes"
+)
+
+JOIN_MODE_MEDIAN_SQL = CLUSTER_PROTOTYPES_SQL
+
+_EXACT_BASE = (*sql.ENCODING_CTES, *sql.PROTOTYPE_CTES[:-1], sql.PROTOTYPES, *sql.ENCODED_PROTOTYPES, sql.NORMAL_IDS)
+
+
+def exact_pairs_sql(radius: float = RADIUS) -> str:
+    """Every (normal row, prototype) pair strictly within ``radius``, by brute force."""
+    return sql.with_ctes(*_EXACT_BASE, sql.exact_pairs_cte(radius)) + (
+        "SELECT moment_id, cluster_id, prototype_no, distance FROM exact_pairs"
+    )
+
+
+EXACT_RADIUS_JOIN_SQL = exact_pairs_sql(RADIUS)
+
+
+def radius_calibration_sql(radii=(0.05, 0.5, 1.0, 1.5, 2.0)) -> str:
+    grid = ", ".join(f"({sql.dbl(r)})" for r in sorted(radii))
+    return sql.with_ctes(*_EXACT_BASE, sql.exact_pairs_cte(max(radii))) + (
+        f"SELECT g.radius, CAST(count(p.moment_id) AS BIGINT) AS n_pairs, "
+        f"CAST(count(DISTINCT p.moment_id) AS BIGINT) AS n_moments "
+        f"FROM (VALUES {grid}) AS g(radius) LEFT JOIN exact_pairs p ON p.distance < g.radius "
+        f"GROUP BY g.radius"
+    )
+
+
+RADIUS_CALIBRATION_SQL = radius_calibration_sql()
+
+ATTACH_PROTOTYPE_SQL = sql.with_ctes(*_EXACT_BASE, sql.exact_pairs_cte(RADIUS)) + (
+    "SELECT e.moment_id, e.cluster_id, e.prototype_no, e.distance, "
+    + ", ".join(f"p.{c} AS {c}_b" for c in rec.FEATURES)
+    + " FROM exact_pairs e JOIN prototypes p ON p.cluster_id = e.cluster_id AND p.prototype_no = e.prototype_no"
+)
+
+ATTACH_RECORD_SQL = sql.with_ctes(
+    *sql.ENCODING_CTES[:4],
+    sql.raw_cte("raw_kept", "records", "moment_id", keep=rec.FEATURES),
+    sql.encoded_cte("encoded_kept", "raw_kept", "moment_id", keep=rec.FEATURES),
+    *sql.PROTOTYPE_CTES,
+    *sql.ENCODED_PROTOTYPES,
+    sql.NORMAL_IDS,
+    sql.exact_pairs_cte(RADIUS, "encoded_kept", rec.FEATURES),
+) + f"SELECT moment_id, cluster_id, prototype_no, distance, {_FEATS} FROM exact_pairs"
+
+DISTINCT_ROWS_SQL = sql.with_ctes(sql.RECORDS) + f"SELECT DISTINCT {_RECORD_COLS} FROM records"

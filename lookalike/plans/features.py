@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.operators import features as feat
+from lookalike.plans import sql_parts as sql
 from lookalike.operators.features import load_feature_model, save_feature_model
 from lookalike.plans.common import Inputs, fit_features, run_dir
 from lookalike.sources import records as rec
@@ -107,3 +108,71 @@ def overwrite_result_table(spark: SparkSession, base_dir: str, out_dir: str | No
     records = Inputs(spark, base_dir).records()
     overwrite_table(records, path)
     return overwrite_table(records, path)
+
+
+# -- Reference SQL (DuckDB over the input tables) ----------------------------
+
+_REC_COLS = "moment_id, " + ", ".join(rec.FEATURES)
+
+MOMENT_RECORDS_SQL = sql.with_ctes(sql.RECORDS) + f"SELECT {_REC_COLS} FROM records"
+
+CALENDAR_FEATURES_SQL = (
+    sql.with_ctes(sql.RECORDS.replace(", loaded_at FROM", ", loaded_at, started_at FROM"))
+    + "SELECT moment_id, started_at, start_hour, start_day, start_month, start_year FROM records"
+)
+
+SELECT_FEATURES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i}, '{c}', '{'categorical' if i < len(rec.CATEGORICAL) else 'numeric'}')" for i, c in enumerate(rec.FEATURES)
+) + ") AS t(position, column_name, role)"
+
+CATEGORY_VOCABULARY_SQL = sql.with_ctes(sql.RECORDS, sql.VOCAB) + "SELECT column_name, label, idx, n_rows FROM vocab"
+
+ENCODE_CATEGORIES_SQL = sql.with_ctes(sql.RECORDS, sql.VOCAB) + (
+    "SELECT r.moment_id, v_product.idx AS product_idx, v_device.idx AS device_idx, v_status.idx AS status_idx "
+    "FROM records r "
+    + " ".join(
+        f"JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.label = r.{c}" for c in rec.CATEGORICAL
+    )
+)
+
+ASSEMBLE_VECTORS_SQL = sql.with_ctes(*sql.ENCODING_CTES[:3]) + "SELECT moment_id, raw FROM raw_records"
+
+FEATURE_STATISTICS_SQL = sql.with_ctes(*sql.ENCODING_CTES[:4]) + " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, mean{i} AS mean, std{i} AS std, const{i} AS constant FROM stats"
+    for i, c in enumerate(rec.FEATURES)
+)
+
+FEATURE_ENCODING_SQL = sql.with_ctes(*sql.ENCODING_CTES) + "SELECT moment_id, features FROM encoded"
+
+STANDARDIZE_SQL = sql.with_ctes(
+    *sql.ENCODING_CTES[:4],
+    sql.POINTS,
+    sql.raw_cte("raw_points", "points", "point_id"),
+    sql.encoded_cte("encoded_points", "raw_points", "point_id"),
+) + "SELECT point_id, features FROM encoded_points"
+
+
+def _reason_sql(alias: str) -> str:
+    parts = []
+    for c in rec.FEATURES:
+        parts.append(f"CASE WHEN {alias}.{c} IS NULL THEN 'null:{c}' END")
+        if c in rec.CATEGORICAL:
+            parts.append(f"CASE WHEN v_{c}.idx IS NULL THEN 'unseen:{c}' END")
+        elif c in sql.FLOAT_COLUMNS:
+            parts.append(f"CASE WHEN {sql.is_nan(f'{alias}.{c}')} THEN 'nan:{c}' END")
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+def _rejected_from(source: str, id_col: str, label: str) -> str:
+    joins = " ".join(
+        f"LEFT JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.label = s.{c}" for c in rec.CATEGORICAL
+    )
+    return (
+        f"SELECT * FROM (SELECT '{label}' AS source, s.{id_col} AS record_id, {_reason_sql('s')} AS reason "
+        f"FROM {source} s {joins}) WHERE reason IS NOT NULL"
+    )
+
+
+REJECTED_ROWS_SQL = sql.with_ctes(sql.RECORDS, sql.VOCAB, sql.POINTS) + (
+    _rejected_from("records", "moment_id", "moments") + " UNION ALL " + _rejected_from("points", "point_id", "reference_points")
+)

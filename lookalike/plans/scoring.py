@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.operators import scoring as sc
+from lookalike.plans import sql_parts as sql
 from lookalike.plans.common import Inputs, run_dir
 from lookalike.sources import records as rec
 from lookalike.sources.sinks import overwrite_table
@@ -72,3 +73,69 @@ def scored_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record rows of sessions that received a non-NULL anomaly score."""
     inputs = Inputs(spark, base_dir)
     return sc.scored_records(inputs.records(), inputs.scores)
+
+
+# -- Reference SQL (DuckDB over the input tables) ----------------------------
+
+_PARSED = f"""parsed AS (
+  SELECT *, CASE WHEN probability IS NULL THEN NULL ELSE list_transform(
+      string_split(regexp_replace(probability, '[\\[\\]]', '', 'g'), ','),
+      lambda x: CASE WHEN regexp_full_match(trim(x), '{sql.DECIMAL_PATTERN}') THEN CAST(trim(x) AS DOUBLE)
+                     WHEN trim(x) = 'NaN' THEN CAST('NaN' AS DOUBLE) END) END AS probs
+  FROM moment_scores)"""
+
+_WEIGHTS = """weights AS (
+  SELECT cluster_id, count(*) AS n_rows, 1.0e0 / count(*) AS weight FROM moment_scores
+  WHERE cluster_id IS NOT NULL GROUP BY cluster_id),
+weight_map AS (SELECT map_from_entries(list((cluster_id, weight))) AS wm FROM weights)"""
+
+_WEIGHTED = """weighted AS (
+  SELECT p.moment_id, p.cluster_id,
+         list_transform(p.probs, lambda x, i: x * coalesce(w.wm[CAST(i - 1 AS INTEGER)], 0.0e0)) AS weighted
+  FROM parsed p CROSS JOIN weight_map w WHERE p.is_anomaly = 1)"""
+
+_SCORED = "scored AS (SELECT moment_id, list_reduce(weighted, lambda a, b: a + b) AS score FROM weighted)"
+
+_DISTINCT = "distinct_scores AS (SELECT round(score, 6) AS score, min(moment_id) AS moment_id FROM scored GROUP BY round(score, 6))"
+
+ANOMALY_FILTER_SQL = "SELECT * FROM moment_scores WHERE is_anomaly = 1"
+
+MEMBERSHIP_ARRAYS_SQL = sql.with_ctes(_PARSED) + "SELECT moment_id, cluster_id, probs FROM parsed"
+
+CLUSTER_WEIGHTS_SQL = sql.with_ctes(_WEIGHTS) + "SELECT cluster_id, n_rows, weight FROM weights"
+
+WEIGHTED_MEMBERSHIPS_SQL = sql.with_ctes(_PARSED, _WEIGHTS, _WEIGHTED) + "SELECT moment_id, cluster_id, weighted FROM weighted"
+
+ANOMALY_SCORE_SQL = sql.with_ctes(_PARSED, _WEIGHTS, _WEIGHTED, _SCORED) + "SELECT moment_id, score FROM scored"
+
+DISTINCT_SCORES_SQL = sql.with_ctes(_PARSED, _WEIGHTS, _WEIGHTED, _SCORED, _DISTINCT) + "SELECT score, moment_id FROM distinct_scores"
+
+TOP_SCORES_SQL = sql.with_ctes(_PARSED, _WEIGHTS, _WEIGHTED, _SCORED, _DISTINCT) + (
+    "SELECT CAST(row_number() OVER (ORDER BY score NULLS LAST, moment_id) AS INTEGER) AS rank, moment_id, score "
+    f"FROM distinct_scores ORDER BY score NULLS LAST, moment_id LIMIT {TOP_N}"
+)
+
+INVALID_MEMBERSHIPS_SQL = sql.with_ctes(_PARSED) + (
+    "SELECT * FROM (SELECT moment_id, is_anomaly, probability, cluster_id, model_version, scored_at, "
+    "CASE WHEN probability IS NULL THEN 'null' "
+    "WHEN list_bool_or(list_transform(probs, lambda x: x IS NULL OR isnan(x))) THEN 'bad_item' "
+    "WHEN len(probs) <> (SELECT count(DISTINCT cluster_id) FROM moment_scores) THEN 'count' END AS reason "
+    "FROM parsed) WHERE reason IS NOT NULL"
+)
+
+SCORED_RECORDS_SQL = sql.with_ctes(sql.RECORDS, _PARSED, _WEIGHTS, _WEIGHTED, _SCORED) + (
+    f"SELECT moment_id, {', '.join(rec.FEATURES)} FROM records "
+    "WHERE moment_id IN (SELECT moment_id FROM scored WHERE score IS NOT NULL)"
+)
+
+_PRESENT = """present AS (
+  SELECT p.moment_id, CASE WHEN count(*) = count(p.probs[w.cluster_id + 1] * w.weight)
+                           THEN sum(p.probs[w.cluster_id + 1] * w.weight) END AS score
+  FROM (SELECT *, row_number() OVER () AS _row FROM parsed WHERE is_anomaly = 1) p CROSS JOIN weights w
+  GROUP BY p._row, p.moment_id)"""
+
+TOP_ANOMALIES_SQL = sql.with_ctes(sql.RECORDS, _PARSED, _WEIGHTS, _PRESENT) + (
+    "SELECT r.moment_id, t.score, " + ", ".join(f"r.{c}" for c in rec.FEATURES) + " FROM records r JOIN ("
+    "SELECT round(score, 6) AS score, min(moment_id) AS moment_id FROM present GROUP BY round(score, 6) "
+    f"ORDER BY score NULLS LAST, moment_id LIMIT {TOP_N}) t USING (moment_id)"
+)

@@ -15,6 +15,7 @@ from lookalike.operators import audit
 from lookalike.operators import search
 from lookalike.operators.features import FeatureModel, load_feature_model
 from lookalike.operators.hashing import HashModel, load_hash_model
+from lookalike.plans import sql_parts as sql
 from lookalike.plans.common import (
     BUCKET_LENGTH,
     NEIGHBOURS,
@@ -223,3 +224,36 @@ def neighbors_many_queries(
     queries = model.encode(inputs.point_records(), id_col="point_id").dropDuplicates(["point_id"])
     encoded = model.encode(inputs.records())
     return search.hashed_nearest_many(encoded, queries, hashes, k, rec.ID, "point_id")
+
+
+# -- Reference SQL (DuckDB over the input tables) ----------------------------
+
+_RECORD_SQL_COLS = ", ".join(RECORD_COLUMNS)
+
+PROBE_FILTER_SQL = sql.with_ctes(sql.RECORDS) + (
+    f"SELECT {_RECORD_SQL_COLS} FROM records WHERE status = '{PROBE_STATUS}'"
+)
+
+LIMIT_PROBES_SQL = sql.with_ctes(sql.RECORDS) + (
+    f"SELECT CAST(row_number() OVER (ORDER BY moment_id, loaded_at) AS INTEGER) AS rank, {_RECORD_SQL_COLS} "
+    f"FROM records WHERE status = '{PROBE_STATUS}' ORDER BY moment_id, loaded_at LIMIT {PROBE_COUNT}"
+)
+
+_QUERY_CTES = (
+    *sql.ENCODING_CTES,
+    sql.POINTS,
+    sql.raw_cte("raw_points", "points", "point_id"),
+    sql.encoded_cte("encoded_points", "raw_points", "point_id"),
+    "query AS (SELECT features AS q FROM encoded_points "
+    "WHERE point_id = (SELECT min(point_id) FROM reference_points) LIMIT 1)",
+)
+
+PAIR_DISTANCES_SQL = sql.with_ctes(*_QUERY_CTES) + (
+    f"SELECT e.moment_id, {sql.distance('e.features', 'q.q')} AS distance FROM encoded e CROSS JOIN query q"
+)
+
+EXACT_NEAREST_NEIGHBORS_SQL = sql.with_ctes(*_QUERY_CTES) + (
+    "SELECT CAST(row_number() OVER (ORDER BY distance, moment_id) AS INTEGER) AS rank, moment_id, distance FROM ("
+    f"SELECT e.moment_id, {sql.distance('e.features', 'q.q')} AS distance FROM encoded e CROSS JOIN query q) "
+    f"ORDER BY distance, moment_id LIMIT {NEIGHBOURS}"
+)
