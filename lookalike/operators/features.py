@@ -92,6 +92,8 @@ def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     own over all rows. The count aggregates partially on the map side, so the
     shuffle carries one row per distinct label and task.
     """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, label string, idx int, n_rows bigint")
     long = df.unpivot([], list(columns), "column_name", "label")
     counts = (
         long.where(F.col("label").isNotNull())

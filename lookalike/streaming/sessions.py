@@ -40,8 +40,12 @@ from lookalike.sources.tables import table_path
 def session_stream(
     spark: SparkSession, source_dir: str, pattern: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files named like ``pattern`` in ``source_dir``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files named like ``pattern`` anywhere below ``source_dir``, read as a stream.
+
+    Files are looked up recursively, so each arriving batch may land as its own
+    sub-folder (as Spark writers produce them).
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
