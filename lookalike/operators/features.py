@@ -273,12 +273,12 @@ def save_feature_model(model: FeatureModel, path: str) -> None:
     """Write the model as two Parquet tables below ``path`` (replacing earlier ones)."""
     spark = model.vocabulary.sparkSession
     rows = [
-        (s.position, s.column_name, s.role, s.mean, s.std, s.constant, model.id_col)
+        (s.position, s.column_name, s.role, s.mean, s.std, s.constant, model.id_col, model.vocab_rows)
         for s in model.stats
     ]
     schema = (
         "position int, column_name string, role string, mean double, std double, "
-        "constant boolean, id_col string"
+        "constant boolean, id_col string, vocab_rows bigint"
     )
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/statistics")
     model.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
@@ -291,4 +291,4 @@ def load_feature_model(spark: SparkSession, path: str) -> FeatureModel:
         FeatureStat(r.position, r.column_name, r.role, r.mean, r.std, bool(r.constant)) for r in rows
     )
     vocab = spark.read.parquet(f"{path}/vocabulary")
-    return FeatureModel(rows[0].id_col, stats, vocab, vocab.count())
+    return FeatureModel(rows[0].id_col, stats, vocab, rows[0].vocab_rows)

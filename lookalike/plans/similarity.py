@@ -26,6 +26,7 @@ from lookalike.plans.common import (
     SEED,
     Inputs,
     fit_features,
+    materialise,
     query_point,
     run_dir,
 )
@@ -56,16 +57,26 @@ def limit_probes(spark: SparkSession, base_dir: str, value: str = PROBE_STATUS,
     return _limited_probes(Inputs(spark, base_dir), value, n).select("rank", *RECORD_COLUMNS)
 
 
-def _encoded_probes(inputs: Inputs, model: FeatureModel, value: str, n: int) -> DataFrame:
+def _encoded_probes(inputs: Inputs, model: FeatureModel, value: str, n: int, out: str | None = None) -> DataFrame:
+    """The capped probes, encoded; written to ``<out>/probes`` when ``out`` is given so
+    the size check and the join read the few written rows instead of recomputing them."""
     probes = _limited_probes(inputs, value, n).select(*RECORD_COLUMNS)
-    return model.encode(probes).withColumnRenamed(rec.ID, "probe_id")
+    encoded = model.encode(probes).withColumnRenamed(rec.ID, "probe_id")
+    return materialise(encoded, f"{out}/probes") if out else encoded
 
 
 def _probe_pairs(
-    inputs: Inputs, model: FeatureModel, hashes: HashModel, value: str, n: int, radius: float, keep_vectors: bool = False
+    inputs: Inputs,
+    model: FeatureModel,
+    hashes: HashModel,
+    value: str,
+    n: int,
+    radius: float,
+    out: str,
+    keep_vectors: bool = False,
 ) -> DataFrame:
     encoded = model.encode(inputs.records())
-    probes = _encoded_probes(inputs, model, value, n)
+    probes = _encoded_probes(inputs, model, value, n, out)
     return search.hashed_radius_join(encoded, probes, hashes, radius, rec.ID, "probe_id", keep_vectors=keep_vectors)
 
 
@@ -84,8 +95,9 @@ def match_probes(
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
     hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
-    pairs = _probe_pairs(inputs, model, hashes, value, n, radius)
-    return overwrite_table(pairs, f"{run_dir(spark, 'match_probes', out_dir)}/pairs")
+    out = run_dir(spark, "match_probes", out_dir)
+    pairs = _probe_pairs(inputs, model, hashes, value, n, radius, out)
+    return overwrite_table(pairs, f"{out}/pairs")
 
 
 def similarity_run(
@@ -111,7 +123,7 @@ def similarity_run(
         train_models(inputs, model_dir)
     model = load_feature_model(spark, f"{model_dir}/feature_model")
     hashes = load_hash_model(spark, f"{model_dir}/hash_model")
-    pairs = _probe_pairs(inputs, model, hashes, value, n, radius)
+    pairs = _probe_pairs(inputs, model, hashes, value, n, radius, out)
     return overwrite_table(pairs, f"{out}/pairs")
 
 
@@ -129,7 +141,8 @@ def percentage_error(
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
     hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
-    pairs = _probe_pairs(inputs, model, hashes, value, n, radius, keep_vectors=True)
+    out = run_dir(spark, "percentage_error")
+    pairs = _probe_pairs(inputs, model, hashes, value, n, radius, out, keep_vectors=True)
     return audit.percentage_error(pairs, model.dim).select(rec.ID, "probe_id", "error")
 
 
@@ -153,7 +166,7 @@ def recall_audit(
     model = fit_features(inputs)
     hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
     encoded = model.encode(inputs.records())
-    probes = _encoded_probes(inputs, model, value, n)
+    probes = _encoded_probes(inputs, model, value, n, run_dir(spark, "recall_audit"))
     return audit.recall_audit(encoded, probes, hashes, radius, rec.ID, "probe_id")
 
 
@@ -222,6 +235,7 @@ def neighbors_many_queries(
     model = fit_features(inputs)
     hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
     queries = model.encode(inputs.point_records(), id_col="point_id").dropDuplicates(["point_id"])
+    queries = materialise(queries, f"{run_dir(spark, 'neighbors_many_queries')}/queries")
     encoded = model.encode(inputs.records())
     return search.hashed_nearest_many(encoded, queries, hashes, k, rec.ID, "point_id")
 
