@@ -328,3 +328,43 @@ ATTACH_RECORD_SQL = sql.with_ctes(
 ) + f"SELECT moment_id, cluster_id, prototype_no, distance, {_FEATS} FROM exact_pairs"
 
 DISTINCT_ROWS_SQL = sql.with_ctes(sql.RECORDS) + f"SELECT DISTINCT {_RECORD_COLS} FROM records"
+
+
+def _directions(num_tables: int, bucket_length: float, seed: int) -> list[list[float]]:
+    model = HashModel.random(len(rec.FEATURES), num_tables, bucket_length, seed)
+    return [list(t[0]) for t in model.directions]
+
+
+def match_prototypes_sql(
+    radius: float = RADIUS, num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
+) -> str:
+    """Hashed prototype pairs by brute force: exact pairs that share a bucket."""
+    dirs = _directions(num_tables, bucket_length, seed)
+    return sql.with_ctes(*_EXACT_BASE, sql.hashed_pairs_cte(radius, dirs, bucket_length)) + (
+        "SELECT moment_id, cluster_id, prototype_no, distance FROM hashed_pairs"
+    )
+
+
+def comparison_report_sql(
+    radius: float = RADIUS, num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
+) -> str:
+    dirs = _directions(num_tables, bucket_length, seed)
+    return sql.with_ctes(
+        *sql.ENCODING_CTES[:4],
+        sql.raw_cte("raw_kept", "records", "moment_id", keep=rec.FEATURES),
+        sql.encoded_cte("encoded_kept", "raw_kept", "moment_id", keep=rec.FEATURES),
+        *sql.PROTOTYPE_CTES,
+        *sql.ENCODED_PROTOTYPES,
+        sql.NORMAL_IDS,
+        sql.hashed_pairs_cte(radius, dirs, bucket_length, "encoded_kept", rec.FEATURES),
+    ) + (
+        "SELECT h.moment_id, h.cluster_id, h.prototype_no, h.distance, "
+        + ", ".join(f"p.{c} AS {c}_b" for c in rec.FEATURES)
+        + ", "
+        + ", ".join(f"h.{c}" for c in rec.FEATURES)
+        + " FROM hashed_pairs h JOIN prototypes p ON p.cluster_id = h.cluster_id AND p.prototype_no = h.prototype_no"
+    )
+
+
+MATCH_PROTOTYPES_SQL = match_prototypes_sql()
+COMPARISON_REPORT_SQL = comparison_report_sql()

@@ -176,3 +176,5 @@ def _rejected_from(source: str, id_col: str, label: str) -> str:
 REJECTED_ROWS_SQL = sql.with_ctes(sql.RECORDS, sql.VOCAB, sql.POINTS) + (
     _rejected_from("records", "moment_id", "moments") + " UNION ALL " + _rejected_from("points", "point_id", "reference_points")
 )
+
+STREAM_REJECTED_ROWS_SQL = sql.with_ctes(sql.RECORDS, sql.VOCAB) + _rejected_from("records", "moment_id", "moments")

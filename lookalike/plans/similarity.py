@@ -271,3 +271,77 @@ EXACT_NEAREST_NEIGHBORS_SQL = sql.with_ctes(*_QUERY_CTES) + (
     f"SELECT e.moment_id, {sql.distance('e.features', 'q.q')} AS distance FROM encoded e CROSS JOIN query q) "
     f"ORDER BY distance, moment_id LIMIT {NEIGHBOURS}"
 )
+
+
+def _probe_ctes() -> tuple[str, ...]:
+    return (
+        *sql.ENCODING_CTES,
+        f"probes AS (SELECT * FROM records WHERE status = '{PROBE_STATUS}' ORDER BY moment_id, loaded_at LIMIT {PROBE_COUNT})",
+        sql.raw_cte("raw_probes", "probes", "moment_id"),
+        sql.encoded_cte("encoded_probes", "raw_probes", "moment_id"),
+    )
+
+
+def _directions(num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED):
+    return [list(t[0]) for t in HashModel.random(len(rec.FEATURES), num_tables, bucket_length, seed).directions]
+
+
+def _probe_pairs_sql(radius: float = RADIUS) -> str:
+    d = sql.distance("e.features", "p.features")
+    shared = sql.shares_bucket("e.features", "p.features", _directions(), BUCKET_LENGTH)
+    return sql.with_ctes(*_probe_ctes()) + (
+        f"SELECT DISTINCT e.moment_id, p.moment_id AS probe_id, {d} AS distance "
+        f"FROM encoded e CROSS JOIN encoded_probes p WHERE {shared} AND {d} < {sql.dbl(radius)}"
+    )
+
+
+MATCH_PROBES_SQL = _probe_pairs_sql()
+
+PERCENTAGE_ERROR_SQL = (
+    "SELECT moment_id, probe_id, CASE WHEN distance = 0 THEN NULL ELSE abs((distance - distance) / distance) END "
+    f"AS error FROM ({MATCH_PROBES_SQL})"
+)
+
+MEAN_PERCENTAGE_ERROR_SQL = f"SELECT count(*) AS n_pairs, avg(error) AS mape FROM ({PERCENTAGE_ERROR_SQL})"
+
+
+def _recall_sql(radius: float = RADIUS) -> str:
+    d = sql.distance("e.features", "p.features")
+    shared = sql.shares_bucket("e.features", "p.features", _directions(), BUCKET_LENGTH)
+    return sql.with_ctes(*_probe_ctes()) + (
+        "SELECT n_exact, n_found, CASE WHEN n_exact = 0 THEN NULL ELSE n_found / n_exact END AS recall, "
+        "n_candidates / n_all AS candidate_share FROM ("
+        f"SELECT count(*) FILTER (WHERE {d} < {sql.dbl(radius)}) AS n_exact, "
+        f"count(*) FILTER (WHERE {d} < {sql.dbl(radius)} AND {shared}) AS n_found, "
+        f"count(*) FILTER (WHERE {shared}) AS n_candidates, count(*) AS n_all "
+        "FROM encoded e CROSS JOIN encoded_probes p)"
+    )
+
+
+RECALL_AUDIT_SQL = _recall_sql()
+
+
+def _nearest_sql(k: int = NEIGHBOURS) -> str:
+    shared = sql.shares_bucket("e.features", "q.q", _directions(), BUCKET_LENGTH)
+    return sql.with_ctes(*_QUERY_CTES) + (
+        f"SELECT e.moment_id, {sql.distance('e.features', 'q.q')} AS distance FROM encoded e CROSS JOIN query q "
+        f"WHERE {shared} ORDER BY distance, moment_id LIMIT {k}"
+    )
+
+
+NEAREST_NEIGHBORS_SQL = _nearest_sql()
+
+
+def _many_sql(k: int = NEIGHBOURS) -> str:
+    shared = sql.shares_bucket("e.features", "p.features", _directions(), BUCKET_LENGTH)
+    d = sql.distance("e.features", "p.features")
+    return sql.with_ctes(*_QUERY_CTES[:-1]) + (
+        "SELECT point_id, rank, moment_id, distance FROM ("
+        "SELECT p.point_id, CAST(row_number() OVER (PARTITION BY p.point_id ORDER BY "
+        f"{d}, e.moment_id) AS INTEGER) AS rank, e.moment_id, {d} AS distance "
+        "FROM encoded e CROSS JOIN (SELECT DISTINCT point_id, features FROM encoded_points) p "
+        f"WHERE {shared}) WHERE rank <= {k}"
+    )
+
+
+NEIGHBORS_MANY_QUERIES_SQL = _many_sql()

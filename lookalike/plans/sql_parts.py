@@ -183,3 +183,22 @@ def exact_pairs_cte(radius: float, encoded: str = "encoded", extra: Sequence[str
         f"FROM {encoded} e JOIN normal_ids n USING (moment_id) CROSS JOIN encoded_prototypes p "
         f"WHERE {d} < {dbl(radius)})"
     )
+
+
+def shares_bucket(a: str, b: str, directions: Sequence[Sequence[float]], width: float) -> str:
+    """SQL test that two list columns fall in the same bucket of at least one table."""
+    return "(" + " OR ".join(f"{bucket(a, d, width)} = {bucket(b, d, width)}" for d in directions) + ")"
+
+
+def hashed_pairs_cte(
+    radius: float, directions: Sequence[Sequence[float]], width: float, encoded: str = "encoded", extra: Sequence[str] = ()
+) -> str:
+    """``hashed_pairs``: normal rows within ``radius`` of a prototype that share a bucket with it."""
+    d = distance("e.features", "p.features")
+    cols = "".join(f", e.{c}" for c in extra)
+    return (
+        f"hashed_pairs AS (SELECT DISTINCT e.moment_id, p.cluster_id, p.prototype_no, {d} AS distance{cols} "
+        f"FROM {encoded} e JOIN normal_ids n USING (moment_id) CROSS JOIN encoded_prototypes p "
+        f"WHERE {shares_bucket('e.features', 'p.features', directions, width)} AND {d} < {dbl(radius)})"
+    )
+

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from lookalike.plans import automatic, features, hashing, scoring, similarity
+from lookalike.streaming import sessions
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = {
@@ -57,6 +58,44 @@ CASES = {
     "top_scores": (scoring.top_scores, scoring.TOP_SCORES_SQL),
     "top_anomalies": (scoring.top_anomalies, scoring.TOP_ANOMALIES_SQL),
     "scored_records": (scoring.scored_records, scoring.SCORED_RECORDS_SQL),
+    "window_median": (automatic.window_median, automatic.WINDOW_MEDIAN_SQL),
+    "match_prototypes": (automatic.match_prototypes, automatic.MATCH_PROTOTYPES_SQL),
+    "comparison_report": (automatic.comparison_report, automatic.COMPARISON_REPORT_SQL),
+    "match_probes": (similarity.match_probes, similarity.MATCH_PROBES_SQL),
+    "similarity_run": (similarity.similarity_run, similarity.MATCH_PROBES_SQL),
+    "percentage_error": (similarity.percentage_error, similarity.PERCENTAGE_ERROR_SQL),
+    "mean_percentage_error": (similarity.mean_percentage_error, similarity.MEAN_PERCENTAGE_ERROR_SQL),
+    "recall_audit": (similarity.recall_audit, similarity.RECALL_AUDIT_SQL),
+    "nearest_neighbors": (similarity.nearest_neighbors, similarity.NEAREST_NEIGHBORS_SQL),
+    "match_record": (similarity.match_record, similarity.NEAREST_NEIGHBORS_SQL),
+    "neighbors_many_queries": (similarity.neighbors_many_queries, similarity.NEIGHBORS_MANY_QUERIES_SQL),
+    "stream_encode_moments": (sessions.stream_encode_moments, features.FEATURE_ENCODING_SQL),
+    "stream_rejected_rows": (sessions.stream_rejected_rows, features.STREAM_REJECTED_ROWS_SQL),
+    "stream_match_prototypes": (sessions.stream_match_prototypes, automatic.MATCH_PROTOTYPES_SQL),
+}
+
+WIDE = 2.0
+WIDE_CASES = {
+    "match_prototypes": (
+        lambda spark, base: automatic.match_prototypes(spark, base, radius=WIDE),
+        automatic.match_prototypes_sql(WIDE),
+    ),
+    "comparison_report": (
+        lambda spark, base: automatic.comparison_report(spark, base, radius=WIDE),
+        automatic.comparison_report_sql(WIDE),
+    ),
+    "exact_radius_join": (
+        lambda spark, base: automatic.exact_radius_join(spark, base, radius=WIDE),
+        automatic.exact_pairs_sql(WIDE),
+    ),
+    "match_probes": (
+        lambda spark, base: similarity.match_probes(spark, base, radius=WIDE),
+        similarity._probe_pairs_sql(WIDE),
+    ),
+    "recall_audit": (
+        lambda spark, base: similarity.recall_audit(spark, base, radius=WIDE),
+        similarity._recall_sql(WIDE),
+    ),
 }
 
 
@@ -69,3 +108,16 @@ def test_query_matches_reference_sql(spark, data_dir, name, folder):
     columns, expected = duck_rows(base, statement)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(WIDE_CASES))
+def test_pair_queries_match_reference_sql_at_a_wide_radius(spark, data_dir, name, folder):
+    query, statement = WIDE_CASES[name]
+    base = f"{data_dir}/{folder}"
+    result = query(spark, base)
+    columns, expected = duck_rows(base, statement)
+    assert result.columns == columns
+    assert len(expected) > 0
+    assert_same_rows(result.collect(), expected)
+
