@@ -73,9 +73,14 @@ def joint_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return proto.joint_mode(counts, rec.CLUSTER, rec.CATEGORICAL)
 
 
+def _written_anomalies(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Anomaly records written once, since the median passes read them several times."""
+    return materialise(anomaly_records(spark, base_dir), f"{run_dir(spark, job)}/anomaly_records")
+
+
 def cluster_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact lower medians of the numeric features per anomaly cluster."""
-    rows = anomaly_records(spark, base_dir)
+    rows = _written_anomalies(spark, base_dir, "cluster_medians")
     return proto.cluster_medians(rows, rec.CLUSTER, rec.NUMERIC, exact=True)
 
 
@@ -86,21 +91,27 @@ def window_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_mode_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = anomaly_records(spark, base_dir)
+    rows = _written_anomalies(spark, base_dir, "join_mode_median")
     modes = proto.joint_mode(proto.category_tuple_counts(rows, rec.CLUSTER, rec.CATEGORICAL), rec.CLUSTER, rec.CATEGORICAL)
     medians = proto.cluster_medians(rows, rec.CLUSTER, rec.NUMERIC, exact=True)
     return proto.join_mode_median(modes, medians, rec.CLUSTER, rec.CATEGORICAL, rec.NUMERIC)
 
 
-def build_prototypes(inputs: Inputs, exact: bool = True) -> DataFrame:
-    rows = rec.anomaly_records(inputs.records(), inputs.scores)
+def build_prototypes(inputs: Inputs, out: str, exact: bool = True) -> DataFrame:
+    """Prototype records of the anomaly clusters.
+
+    The anomalous sessions (a session-table scan joined with the current
+    verdicts) feed the modes and both median passes, so they are written once
+    to ``<out>/anomaly_records`` and every pass reads that smaller table.
+    """
+    rows = materialise(rec.anomaly_records(inputs.records(), inputs.scores), f"{out}/anomaly_records")
     return proto.cluster_prototypes(rows, rec.CLUSTER, rec.CATEGORICAL, rec.NUMERIC, exact=exact)
 
 
 def cluster_prototypes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the prototype table and write it in replace mode; return the written rows."""
     out = run_dir(spark, "cluster_prototypes", out_dir)
-    return overwrite_table(build_prototypes(Inputs(spark, base_dir)), f"{out}/prototypes")
+    return overwrite_table(build_prototypes(Inputs(spark, base_dir), out), f"{out}/prototypes")
 
 
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,14 +168,14 @@ def match_prototypes(
     out = run_dir(spark, "match_prototypes", out_dir)
     model = stored_features(inputs, f"{out}/feature_model")
     hashes = stored_hashes(spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
-    prototypes = materialise(build_prototypes(inputs), f"{out}/prototypes")
+    prototypes = materialise(build_prototypes(inputs, out), f"{out}/prototypes")
     pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=False)
     return overwrite_table(pairs, f"{out}/pairs")
 
 
 def exact_prototype_pairs(inputs: Inputs, radius: float, keep_records: bool, out: str) -> tuple[DataFrame, DataFrame]:
     model = fit_features(inputs)
-    prototypes = materialise(build_prototypes(inputs, exact=True), f"{out}/prototypes")
+    prototypes = materialise(build_prototypes(inputs, out, exact=True), f"{out}/prototypes")
     pairs = _prototype_pairs(inputs, model, prototypes, radius, None, keep_records)
     return pairs, prototypes
 
@@ -233,7 +244,7 @@ def automatic_comparison_run(
     out = run_dir(spark, "automatic_comparison_run", out_dir)
     model = stored_features(inputs, f"{out}/feature_model")
     hashes = stored_hashes(spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
-    prototypes = overwrite_table(build_prototypes(inputs), f"{out}/prototypes")
+    prototypes = overwrite_table(build_prototypes(inputs, out), f"{out}/prototypes")
     pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=True)
     pairs = overwrite_table(pairs, f"{out}/pairs_with_records")
     overwrite_table(pairs.select(*PAIR_COLUMNS), f"{out}/pairs")

@@ -72,9 +72,16 @@ def current_scores(scores: DataFrame) -> DataFrame:
 
 
 def session_verdicts(scores: DataFrame) -> DataFrame:
-    """(moment_id, is_anomaly, cluster_id) of the current score of each session."""
-    slim = scores.select(ID, "is_anomaly", CLUSTER, "scored_at")
-    return current_scores(slim).select(ID, "is_anomaly", CLUSTER)
+    """(moment_id, is_anomaly, cluster_id) of the current score of each session.
+
+    Rows tied on (moment_id, scored_at) are copies, so each column can be taken
+    at the latest ``scored_at`` on its own; fixed-width values keep the
+    aggregation a hash aggregate with map-side partial results.
+    """
+    ts = F.col("scored_at")
+    return scores.groupBy(ID).agg(
+        F.max_by("is_anomaly", ts).alias("is_anomaly"), F.max_by(CLUSTER, ts).alias(CLUSTER)
+    )
 
 
 def anomaly_records(records: DataFrame, scores: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def stream_match_prototypes(
     except Exception:
         model = stored_features(inputs, f"{fixed}/feature_model")
         hashes = stored_hashes(spark, model.dim, f"{fixed}/hash_model", num_tables, bucket_length, seed)
-        prototypes = materialise(build_prototypes(inputs), f"{fixed}/prototypes")
+        prototypes = materialise(build_prototypes(inputs, fixed), f"{fixed}/prototypes")
         protos = materialise(encoded_prototypes(model, prototypes), f"{fixed}/prototypes_encoded")
         normal = materialise(rec.normal_session_ids(inputs.scores), f"{fixed}/normal_sessions")
     source_dir = source_dir or base_dir

@@ -17,10 +17,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _pairs(spark, data_dir, exact: bool):
+def _pairs(spark, data_dir, scratch_dir, exact: bool):
     inputs = Inputs(spark, f"{data_dir}/sf0.001")
     model = fit_features(inputs)
-    protos = encoded_prototypes(model, automatic.build_prototypes(inputs)).cache()
+    protos = encoded_prototypes(model, automatic.build_prototypes(inputs, scratch_dir)).cache()
     protos.count()
     encoded = model.encode(inputs.records())
     if exact:
@@ -30,8 +30,8 @@ def _pairs(spark, data_dir, exact: bool):
 
 
 @pytest.mark.parametrize("exact", [False, True])
-def test_radius_joins_are_broadcast_equi_joins(spark, data_dir, exact):
-    plan = _pairs(spark, data_dir, exact)
+def test_radius_joins_are_broadcast_equi_joins(spark, data_dir, scratch_dir, exact):
+    plan = _pairs(spark, data_dir, scratch_dir, exact)
     text = _plan(plan)
     assert not any(op in text for op in FORBIDDEN), text
     assert "BroadcastHashJoin" in text
