@@ -69,7 +69,7 @@ def distance_audit(
     corpus = split.where(F.col("in_corpus")).select(id_col, "features")
     probes = sample_probes(split, id_col, n_probes, seed).withColumnRenamed(id_col, "_probe_id")
     pairs = hashed_radius_join(
-        corpus, probes, model, radius, id_col, "_probe_id", keep_vectors=True, distinct=False
+        corpus, probes, model, radius, id_col, "_probe_id", keep_vectors=True, distinct=False, right_bound=n_probes
     )
     return mean_percentage_error(percentage_error(pairs, model.dim))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lookalike.functions.vectors import distance_to_point, euclidean
 from lookalike.operators.hashing import HashModel
-from lookalike.operators.sizing import small_enough
+from lookalike.operators.sizing import BROADCAST_BYTES, small_enough
 
 # Rough bytes per broadcast row besides the vector: id, keys and payload.
 _ROW_OVERHEAD = 512
@@ -38,6 +38,13 @@ def _row_bytes(dim: int, keys: int) -> int:
     return 8 * dim + 8 * keys + _ROW_OVERHEAD
 
 
+def _fits(side: DataFrame, bound: int | None, row_bytes: int) -> bool:
+    """Whether ``side`` may be broadcast: by its known row bound, else by a count."""
+    if bound is not None:
+        return bound * row_bytes <= BROADCAST_BYTES
+    return small_enough(side, row_bytes)
+
+
 def _first_shared_table(lkeys: Column, rkeys: Column, num_tables: int) -> Column:
     """Index of the first hash table where both bucket keys agree (NULL if none)."""
     expr = F.when(lkeys.getItem(0) == rkeys.getItem(0), F.lit(0))
@@ -84,6 +91,7 @@ def hashed_radius_join(
     right_keep: Sequence[str] = (),
     keep_vectors: bool = False,
     distinct: bool = True,
+    right_bound: int | None = None,
 ) -> DataFrame:
     """Pairs sharing a bucket in at least one table with distance strictly below ``radius``.
 
@@ -91,7 +99,9 @@ def hashed_radius_join(
     found in several tables is kept only at its first shared table, so every
     pair of input rows appears at most once; with ``distinct`` repeated input
     rows also collapse to one row per ``(left_id, right_id, distance)``.
-    ``radius=None`` keeps every candidate. ``right`` should be the smaller side.
+    ``radius=None`` keeps every candidate. ``right`` should be the smaller side;
+    ``right_bound``, when the caller knows it (a ``limit``), bounds its rows
+    without a count.
     """
     if left_id == right_id:
         raise ValueError("left and right id columns need distinct names")
@@ -103,7 +113,7 @@ def hashed_radius_join(
     rhs = rhs.withColumn("_r_keys", keys("_r_vec"))
     lex = lhs.select("*", F.posexplode("_l_keys").alias("_t", "_key"))
     rex = rhs.select("*", F.posexplode("_r_keys").alias("_t", "_key"))
-    if small_enough(right, _row_bytes(dim, T * model.projections) * T):
+    if _fits(right, right_bound, _row_bytes(dim, T * model.projections) * T):
         rex = F.broadcast(rex)
     joined = lex.join(rex, ["_t", "_key"], "inner")
     first = _first_shared_table(F.col("_l_keys"), F.col("_r_keys"), T)
