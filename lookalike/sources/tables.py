@@ -50,3 +50,21 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below :func:`work_root` for one job's outputs."""
     return "/".join([work_root(spark), "lookalike", *parts])
+
+
+def register_tables(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> None:
+    """Register ``<base_dir>/<name>.parquet`` as temporary views named ``name``."""
+    for name in names:
+        spark.read.parquet(table_path(base_dir, name)).createOrReplaceTempView(name)
+
+
+def sql_source(spark: SparkSession, query: str, base_dir: str | None = None, tables: tuple[str, ...] = ()) -> DataFrame:
+    """An input defined by a SELECT over registered tables.
+
+    With ``base_dir`` the named tables are registered as views first, so a
+    query such as ``SELECT * FROM moments WHERE status = 'Exitosa'`` reads the
+    data folder; filters and projections in the query reach the Parquet scan.
+    """
+    if base_dir is not None:
+        register_tables(spark, base_dir, tables)
+    return spark.sql(query)
