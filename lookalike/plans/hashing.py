@@ -27,11 +27,11 @@ def multi_projection_hashing(
     spark: SparkSession,
     base_dir: str,
     num_tables: int = NUM_TABLES,
-    projections: int = 3,
+    projections: int = 1,
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
 ) -> DataFrame:
-    """Composite bucket keys of several projections per table."""
+    """Composite bucket keys of ``projections`` projections per table (one by default)."""
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
     hashes = HashModel.random(model.dim, num_tables, bucket_length, seed, projections)
@@ -108,7 +108,7 @@ def bucket_sizes_sql(num_tables: int = NUM_TABLES, bucket_length: float = BUCKET
 
 
 def multi_projection_hashing_sql(
-    num_tables: int = NUM_TABLES, projections: int = 3, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
+    num_tables: int = NUM_TABLES, projections: int = 1, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
 ) -> str:
     model = HashModel.random(len(rec.FEATURES), num_tables, bucket_length, seed, projections)
     per_table = " UNION ALL ".join(

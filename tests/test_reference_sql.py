@@ -96,6 +96,10 @@ WIDE_CASES = {
         lambda spark, base: similarity.recall_audit(spark, base, radius=WIDE),
         similarity._recall_sql(WIDE),
     ),
+    "multi_projection_hashing": (
+        lambda spark, base: hashing.multi_projection_hashing(spark, base, projections=3),
+        hashing.multi_projection_hashing_sql(projections=3),
+    ),
 }
 
 
@@ -120,4 +124,3 @@ def test_pair_queries_match_reference_sql_at_a_wide_radius(spark, data_dir, name
     assert result.columns == columns
     assert len(expected) > 0
     assert_same_rows(result.collect(), expected)
-
