@@ -109,6 +109,71 @@ def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def _one_pass_summary(records: DataFrame, cats: list[str], nums: list[str]) -> DataFrame:
+    """``(column_name, label, n_rows, n_valid, mean, std, lo, hi)`` in one scan.
+
+    Categorical columns give one row per label (counts only); numeric columns
+    give one row with ``label`` NULL and the moments over encodable rows. The
+    aggregate is partial per task, so a hot label costs one row per task.
+    """
+    ok = [F.col(c).isNotNull() for c in cats]
+    for c in nums:
+        cond = F.col(c).isNotNull()
+        if _is_float(records, c):
+            cond = cond & ~F.isnan(F.col(c))
+        ok.append(cond)
+    valid = reduce(lambda a, b: a & b, ok) if ok else F.lit(True)
+    items = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label"), F.lit(None).cast("double").alias("value"))
+        for c in cats
+    ] + [
+        F.struct(
+            F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("label"), _numeric_value(records, c).alias("value")
+        )
+        for c in nums
+    ]
+    long = records.select(valid.alias("_ok"), F.explode(F.array(*items)).alias("_e")).select("_ok", "_e.*")
+    x = F.when(F.col("_ok"), F.col("value"))
+    return long.groupBy("column_name", "label").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_ok")).alias("n_valid"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("std"),
+        F.min(x).alias("lo"),
+        F.max(x).alias("hi"),
+    )
+
+
+def _vocabulary_from_summary(label_rows: DataFrame) -> DataFrame:
+    order = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("label").asc())
+    return label_rows.select(
+        "column_name",
+        "label",
+        (F.row_number().over(order) - 1).cast("int").alias("idx"),
+        "n_rows",
+        "n_valid",
+    )
+
+
+def _index_statistics(vocab: DataFrame) -> DataFrame:
+    """Mean, sample deviation, min and max of each category index over encodable rows,
+    from the per-label counts (deviations taken around the mean, then pooled)."""
+    idx = F.col("idx").cast("double")
+    w = F.col("n_valid")
+    mean = vocab.groupBy("column_name").agg(
+        F.sum(w).alias("n"), (F.sum(idx * w) / F.sum(w)).alias("mean")
+    )
+    joined = vocab.join(mean, "column_name")
+    dev = idx - F.col("mean")
+    used = F.when(w > 0, idx)
+    return joined.groupBy("column_name").agg(
+        F.first("mean").alias("mean"),
+        F.when(F.first("n") > 1, F.sqrt(F.sum(dev * dev * w) / (F.first("n") - 1))).alias("std"),
+        F.min(used).alias("lo"),
+        F.max(used).alias("hi"),
+    )
+
+
 def _is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
 
@@ -153,29 +218,33 @@ class FeatureModel:
 
     @classmethod
     def fit(cls, records: DataFrame, id_col: str) -> FeatureModel:
-        """Fit vocabularies on all rows and statistics on the encodable rows."""
+        """Fit vocabularies on all rows and statistics on the encodable rows, in one scan.
+
+        On its own training table every non-NULL label is in the vocabulary, so a
+        row is encodable exactly when its labels are non-NULL and its numbers are
+        neither NULL nor NaN. One grouped aggregate over the unpivoted columns
+        then yields the label counts, the encodable rows per label and the
+        moments of every numeric column; the statistics of the category indices
+        follow from the (small) vocabulary table.
+        """
         specs = select_features(records, id_col)
         cats = [s.column_name for s in specs if s.role == CATEGORICAL]
-        vocab = category_vocabulary(records, cats).cache()
+        nums = [s.column_name for s in specs if s.role == NUMERIC]
+        summary = _one_pass_summary(records, cats, nums).cache()
+        numeric = {r.column_name: r for r in summary.where(F.col("label").isNull() & F.col("column_name").isin(nums)).collect()}
+        vocab = _vocabulary_from_summary(summary.where(F.col("column_name").isin(cats) & F.col("label").isNotNull()))
+        vocab = vocab.cache()
+        index_stats = {r.column_name: r for r in _index_statistics(vocab).collect()}
         vocab_rows = vocab.count()
-        placeholder = tuple(FeatureStat(s.position, s.column_name, s.role, None, None, False) for s in specs)
-        partial = cls(id_col, placeholder, vocab, vocab_rows)
-        stats = partial._fit_statistics(records)
-        return cls(id_col, stats, vocab, vocab_rows)
-
-    def _fit_statistics(self, records: DataFrame) -> tuple[FeatureStat, ...]:
-        raw = self.raw_columns(records)
-        aggs = []
-        for s in self.stats:
-            x = F.col(f"_x{s.position}")
-            aggs += [F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)]
-        row = raw.agg(*aggs).collect()[0]
-        out = []
-        for s in self.stats:
-            mean, std, lo, hi = row[4 * s.position : 4 * s.position + 4]
-            constant = lo is not None and lo == hi
-            out.append(FeatureStat(s.position, s.column_name, s.role, mean, std, constant))
-        return tuple(out)
+        stats = []
+        for s in specs:
+            r = index_stats.get(s.column_name) if s.role == CATEGORICAL else numeric.get(s.column_name)
+            if r is None:
+                stats.append(FeatureStat(s.position, s.column_name, s.role, None, None, False))
+                continue
+            constant = r.lo is not None and r.lo == r.hi
+            stats.append(FeatureStat(s.position, s.column_name, s.role, r.mean, r.std, constant))
+        return cls(id_col, tuple(stats), vocab.drop("n_valid"), vocab_rows)
 
     def statistics_table(self, spark: SparkSession) -> DataFrame:
         schema = "position int, column_name string, mean double, std double, constant boolean"
