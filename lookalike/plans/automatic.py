@@ -199,6 +199,34 @@ def radius_calibration(
     return calibrate(pairs, radii, rec.ID, ["cluster_id", "prototype_no"])
 
 
+def prototype_coverage(spark: SparkSession, base_dir: str, radius: float = RADIUS, out_dir: str | None = None) -> DataFrame:
+    """Per prototype: how many normal sessions lie strictly within ``radius`` and how far.
+
+    Every prototype appears, with zero counts when nothing matches, so a
+    dashboard can show which typical anomalies have look-alikes. Pairs come
+    from the lossless join; the per-prototype aggregate is tiny.
+    """
+    out = run_dir(spark, "prototype_coverage", out_dir)
+    pairs, prototypes = exact_prototype_pairs(Inputs(spark, base_dir), radius, False, out)
+    stats = pairs.groupBy("cluster_id", "prototype_no").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_distinct("moment_id").alias("n_moments"),
+        F.min("distance").alias("min_distance"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+    keys = prototypes.select("cluster_id", "prototype_no")
+    return keys.join(stats, ["cluster_id", "prototype_no"], "left").select(
+        "cluster_id",
+        "prototype_no",
+        F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
+        F.coalesce("n_moments", F.lit(0)).cast("bigint").alias("n_moments"),
+        "min_distance",
+        "mean_distance",
+        "max_distance",
+    )
+
+
 def attach_prototype(spark: SparkSession, base_dir: str, radius: float = RADIUS, out_dir: str | None = None) -> DataFrame:
     """Exact prototype pairs with the prototype's features suffixed ``_b``."""
     out = run_dir(spark, "attach_prototype", out_dir)
@@ -379,3 +407,16 @@ def comparison_report_sql(
 
 MATCH_PROTOTYPES_SQL = match_prototypes_sql()
 COMPARISON_REPORT_SQL = comparison_report_sql()
+
+
+def prototype_coverage_sql(radius: float = RADIUS) -> str:
+    return sql.with_ctes(*_EXACT_BASE, sql.exact_pairs_cte(radius)) + (
+        "SELECT p.cluster_id, p.prototype_no, CAST(count(e.moment_id) AS BIGINT) AS n_pairs, "
+        "CAST(count(DISTINCT e.moment_id) AS BIGINT) AS n_moments, min(e.distance) AS min_distance, "
+        "avg(e.distance) AS mean_distance, max(e.distance) AS max_distance "
+        "FROM prototypes p LEFT JOIN exact_pairs e ON e.cluster_id = p.cluster_id AND e.prototype_no = p.prototype_no "
+        "GROUP BY p.cluster_id, p.prototype_no"
+    )
+
+
+PROTOTYPE_COVERAGE_SQL = prototype_coverage_sql()

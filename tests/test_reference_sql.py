@@ -37,6 +37,7 @@ CASES = {
     "cluster_prototypes": (automatic.cluster_prototypes, automatic.CLUSTER_PROTOTYPES_SQL),
     "exact_radius_join": (automatic.exact_radius_join, automatic.EXACT_RADIUS_JOIN_SQL),
     "radius_calibration": (automatic.radius_calibration, automatic.RADIUS_CALIBRATION_SQL),
+    "prototype_coverage": (automatic.prototype_coverage, automatic.PROTOTYPE_COVERAGE_SQL),
     "attach_prototype": (automatic.attach_prototype, automatic.ATTACH_PROTOTYPE_SQL),
     "attach_record": (automatic.attach_record, automatic.ATTACH_RECORD_SQL),
     "hash_signatures": (hashing.hash_signatures, hashing.HASH_SIGNATURES_SQL),
@@ -96,6 +97,10 @@ WIDE_CASES = {
         lambda spark, base: similarity.recall_audit(spark, base, radius=WIDE),
         similarity._recall_sql(WIDE),
     ),
+    "prototype_coverage": (
+        lambda spark, base: automatic.prototype_coverage(spark, base, radius=WIDE),
+        automatic.prototype_coverage_sql(WIDE),
+    ),
     "multi_projection_hashing": (
         lambda spark, base: hashing.multi_projection_hashing(spark, base, projections=3),
         hashing.multi_projection_hashing_sql(projections=3),
