@@ -32,6 +32,8 @@ from lookalike.operators.sizing import BROADCAST_BYTES, small_enough
 
 # Rough bytes per broadcast row besides the vector: id, keys and payload.
 _ROW_OVERHEAD = 512
+# Projections gridded by the exact join when its expanded side must shuffle.
+SHUFFLE_GRID_DIMS = 2
 
 
 def _row_bytes(dim: int, keys: int) -> int:
@@ -147,6 +149,7 @@ def exact_radius_join(
     grid_dims: int = 4,
     seed: int = 7,
     distinct: bool = True,
+    right_bound: int | None = None,
 ) -> DataFrame:
     """Every pair with Euclidean distance strictly below ``radius``; no pair is missed.
 
@@ -162,6 +165,13 @@ def exact_radius_join(
     if radius <= 0:
         empty = lhs.join(rhs.withColumn("distance", F.lit(0.0)), F.lit(False), "inner")
         return _output(empty, left_id, right_id, left_keep, right_keep, keep_vectors)
+    if not _fits(right, right_bound, _row_bytes(dim, grid_dims) * 3 ** min(grid_dims, dim)):
+        # Too large to broadcast: the expanded side will be shuffled, so keep
+        # its 3^m copies few by gridding fewer projections.
+        grid_dims = min(grid_dims, SHUFFLE_GRID_DIMS)
+        broadcastable = False
+    else:
+        broadcastable = True
     grid = grid_model(dim, radius, grid_dims, seed)
     m = grid.projections
     lcells = grid.table_buckets("_l_vec", 0)
@@ -175,7 +185,7 @@ def exact_radius_join(
     rhs = rhs.select("*", F.explode(offset_structs).alias("_o"))
     rhs = rhs.withColumns({f"_g{j}": F.col(f"_c{j}") + F.col(f"_o.o{j}") for j in range(m)})
     rhs = rhs.drop("_o", *[f"_c{j}" for j in range(m)])
-    if small_enough(right, _row_bytes(dim, m) * len(offsets)):
+    if broadcastable:
         rhs = F.broadcast(rhs)
     joined = lhs.join(rhs, [f"_g{j}" for j in range(m)], "inner")
     joined = joined.withColumn("distance", euclidean("_l_vec", "_r_vec", dim))

@@ -127,3 +127,21 @@ def test_many_queries_equal_one_query_at_a_time(spark):
         single = hashed_nearest(corpus, [float(v) for v in y], sig[f"q{j}"], model, 5, "id").collect()
         mine = sorted((r for r in many if r.qid == f"q{j}"), key=lambda r: r.rank)
         assert [r.id for r in mine] == [r.id for r in single]
+
+
+def test_exact_join_without_broadcast_still_finds_every_pair(spark, monkeypatch):
+    from lookalike.operators import search
+
+    monkeypatch.setattr(search, "small_enough", lambda *args, **kwargs: False)
+    rng = np.random.default_rng(17)
+    left = _random_vectors(rng, 150, 4)
+    right = np.vstack([left[:3], rng.normal(size=(20, 4))])
+    ldf = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(left)], "l long, features array<double>")
+    rdf = spark.createDataFrame([(j, [float(v) for v in y]) for j, y in enumerate(right)], "r long, features array<double>")
+    joined = exact_radius_join(ldf, rdf, 1.2, 4, "l", "r")
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "_g1" in plan and "_g2" not in plan
+    assert {(r.l, r.r) for r in joined.collect()} == _brute_pairs(left, right, 1.2)
+    hashed = HashModel.random(4, num_tables=3, bucket_length=1.0, seed=3)
+    found = {(r.l, r.r) for r in hashed_radius_join(ldf, rdf, hashed, 1.2, "l", "r").collect()}
+    assert found <= _brute_pairs(left, right, 1.2)
