@@ -64,11 +64,13 @@ def normal_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_tuple_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Anomalous rows per cluster and combination of product, device and status."""
     rows = anomaly_records(spark, base_dir)
     return proto.category_tuple_counts(rows, rec.CLUSTER, rec.CATEGORICAL)
 
 
 def joint_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cluster's most frequent categorical tuples, every tie kept."""
     counts = category_tuple_counts(spark, base_dir)
     return proto.joint_mode(counts, rec.CLUSTER, rec.CATEGORICAL)
 
@@ -91,6 +93,7 @@ def window_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_mode_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prototype records: each cluster's modal tuples joined with its exact medians."""
     rows = _written_anomalies(spark, base_dir, "join_mode_median")
     modes = proto.joint_mode(proto.category_tuple_counts(rows, rec.CLUSTER, rec.CATEGORICAL), rec.CLUSTER, rec.CATEGORICAL)
     medians = proto.cluster_medians(rows, rec.CLUSTER, rec.NUMERIC, exact=True)
