@@ -132,8 +132,16 @@ def _prototype_pairs(
     radius: float,
     hashes: HashModel | None,
     keep_records: bool,
+    out: str,
 ) -> DataFrame:
-    """Pairs (normal moments row, prototype) below ``radius``, hashed or exact."""
+    """Pairs (normal moments row, prototype) below ``radius``, hashed or exact.
+
+    The pairs are found first over every session row (the session table is
+    scanned once and never shuffled) and written to ``<out>/candidate_pairs``.
+    Only the scores of the paired sessions are then aggregated into verdicts:
+    the score table is semi-joined with the few paired ids (broadcast), so it
+    is filtered while scanned instead of shuffled whole.
+    """
     keep = rec.FEATURES if keep_records else ()
     encoded = model.encode(inputs.records(), keep=keep)
     protos = encoded_prototypes(model, prototypes)
@@ -148,9 +156,12 @@ def _prototype_pairs(
         pairs = exact_join(encoded, protos, radius, model.dim, **args)
     else:
         pairs = hashed_radius_join(encoded, protos, hashes, radius, **args)
-    normal = rec.normal_session_ids(inputs.scores)
-    pairs = pairs.join(normal, rec.ID, "inner")
-    return pairs.dropDuplicates(list(PAIR_COLUMNS)).select(*PAIR_COLUMNS, *keep)
+    candidates = materialise(pairs.drop("proto_key"), f"{out}/candidate_pairs")
+    paired = candidates.select(rec.ID).distinct()
+    scores = inputs.scores.join(paired, rec.ID, "left_semi")
+    normal = rec.session_verdicts(scores).where(F.col("is_anomaly") == 0).select(rec.ID)
+    matched = candidates.join(normal, rec.ID, "inner")
+    return matched.dropDuplicates(list(PAIR_COLUMNS)).select(*PAIR_COLUMNS, *keep)
 
 
 def match_prototypes(
@@ -172,14 +183,14 @@ def match_prototypes(
     model = stored_features(inputs, f"{out}/feature_model")
     hashes = stored_hashes(spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
     prototypes = materialise(build_prototypes(inputs, out), f"{out}/prototypes")
-    pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=False)
+    pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=False, out=out)
     return overwrite_table(pairs, f"{out}/pairs")
 
 
 def exact_prototype_pairs(inputs: Inputs, radius: float, keep_records: bool, out: str) -> tuple[DataFrame, DataFrame]:
     model = fit_features(inputs)
     prototypes = materialise(build_prototypes(inputs, out, exact=True), f"{out}/prototypes")
-    pairs = _prototype_pairs(inputs, model, prototypes, radius, None, keep_records)
+    pairs = _prototype_pairs(inputs, model, prototypes, radius, None, keep_records, out)
     return pairs, prototypes
 
 
@@ -276,19 +287,12 @@ def automatic_comparison_run(
     model = stored_features(inputs, f"{out}/feature_model")
     hashes = stored_hashes(spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
     prototypes = overwrite_table(build_prototypes(inputs, out), f"{out}/prototypes")
-    pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=True)
+    pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=True, out=out)
     pairs = overwrite_table(pairs, f"{out}/pairs_with_records")
     overwrite_table(pairs.select(*PAIR_COLUMNS), f"{out}/pairs")
     return overwrite_table(wide_report(pairs, prototypes, rec.FEATURES), f"{out}/report")
 
 
-def stored_prototype_pairs(
-    inputs: Inputs, model: FeatureModel, hashes: HashModel, prototypes: DataFrame, radius: float
-) -> DataFrame:
-    """Hashed prototype pairs for already fitted models (used by the streaming job)."""
-    return _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=False)
-
-
 # -- Reference SQL (DuckDB over the input tables) ----------------------------
 
 _NUM = ", ".join(rec.NUMERIC)
