@@ -75,3 +75,25 @@ def test_stream_matching_equals_batch_matching_after_a_restart(spark, data_dir,
     batch = automatic.match_prototypes(spark, base, radius=2.0, out_dir=f"{scratch_dir}/batch")
     got, expected = _multiset(streamed, cols), _multiset(batch, cols)
     assert got == expected and sum(got.values()) > 0
+
+
+def test_a_batch_replayed_after_a_crash_replaces_its_partial_output(spark, data_dir, scratch_dir):
+    base = f"{data_dir}/sf0.001"
+    staging = _split_source(spark, base, scratch_dir, parts=2)
+    source = f"{scratch_dir}/source"
+    out = f"{scratch_dir}/out"
+    model_dir = f"{scratch_dir}/models"
+    stored_features(Inputs(spark, base), f"{model_dir}/feature_model")
+    kwargs = dict(source_dir=source, pattern="*.parquet", model_dir=model_dir, max_files_per_trigger=1)
+    _arrive(spark, staging[0], source, "wave0")
+    first = sessions.stream_encode_moments(spark, base, out_dir=out, **kwargs).count()
+    # Made up for the test: rows a crashed attempt of the next batch left
+    # behind before its commit was recorded.
+    leftover = spark.createDataFrame([("crashed-attempt", [0.0] * 17)], "moment_id string, features array<double>")
+    leftover.write.parquet(f"{out}/encoded/batch=1")
+    _arrive(spark, staging[1], source, "wave1")
+    encoded = sessions.stream_encode_moments(spark, base, out_dir=out, **kwargs)
+    assert encoded.where("moment_id = 'crashed-attempt'").count() == 0
+    expected = features.feature_encoding(spark, base)
+    assert _multiset(encoded, ["moment_id", "features"]) == _multiset(expected, ["moment_id", "features"])
+    assert 0 < first < encoded.count()
