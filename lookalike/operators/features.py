@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lookalike.operators.sizing import BROADCAST_BYTES
+from lookalike.sources.tables import work_root
 
 CATEGORICAL = "categorical"
 NUMERIC = "numeric"
@@ -230,10 +231,14 @@ class FeatureModel:
         specs = select_features(records, id_col)
         cats = [s.column_name for s in specs if s.role == CATEGORICAL]
         nums = [s.column_name for s in specs if s.role == NUMERIC]
-        summary = _one_pass_summary(records, cats, nums).cache()
+        # The summary and vocabulary are small; checkpoints to the shared folder
+        # cut their lineage, so later encodes never rescan the training table
+        # and a lost executor does not lose them.
+        work_root(records.sparkSession)
+        summary = _one_pass_summary(records, cats, nums).checkpoint()
         numeric = {r.column_name: r for r in summary.where(F.col("label").isNull() & F.col("column_name").isin(nums)).collect()}
         vocab = _vocabulary_from_summary(summary.where(F.col("column_name").isin(cats) & F.col("label").isNotNull()))
-        vocab = vocab.cache()
+        vocab = vocab.checkpoint()
         index_stats = {r.column_name: r for r in _index_statistics(vocab).collect()}
         vocab_rows = vocab.count()
         stats = []

@@ -15,6 +15,7 @@ from lookalike.operators.features import load_feature_model, save_feature_model
 from lookalike.plans.common import Inputs, fit_features, run_dir
 from lookalike.sources import records as rec
 from lookalike.sources.sinks import overwrite_table
+from lookalike.sources.tables import work_root
 
 
 def moment_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category indices of the rows whose three labels are known."""
     records = Inputs(spark, base_dir).records()
-    vocab = feat.category_vocabulary(records, list(rec.CATEGORICAL)).cache()
+    work_root(spark)
+    vocab = feat.category_vocabulary(records, list(rec.CATEGORICAL)).checkpoint()
     model = feat.FeatureModel(
         rec.ID,
         tuple(
