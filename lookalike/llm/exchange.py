@@ -26,6 +26,7 @@ SHARDS_PER_BUCKET = 4
 PACKETS = "bucket int, shard int, keys binary, paths binary, owners binary"
 REPLIES = "shard int, kind int, keys binary, owners binary, forks binary"
 NO_OWNER = np.int64(2**63 - 1)
+NOTHING = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def deal(documents: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
@@ -137,3 +138,22 @@ def answers(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     forks = joined(unpack(rows.column("forks"), np.bool_), np.bool_)
     order = np.argsort(keys, kind="stable")
     return keys[order], found[order] if len(found) else found, forks[order] if len(forks) else forks
+
+
+def shard_of(table: pa.Table) -> int:
+    return table.column("shard")[0].as_py()
+
+
+def rebuilt(table: pa.Table, text_col: str, texts: pa.Array, changed: dict[int, str], **counts: np.ndarray) -> pa.Table:
+    """The documents of a shard with some texts exchanged, and one column per count."""
+    values = texts
+    if changed:
+        parts, at = [], 0
+        for i in sorted(changed):
+            parts += [texts.slice(at, i - at), pa.array([changed[i]], texts.type)]
+            at = i + 1
+        values = pa.concat_arrays([*parts, texts.slice(at)])
+    kind = table.schema.field("document").type
+    fields = [values if name.name == text_col else field(table, name.name) for name in kind]
+    document = pa.StructArray.from_arrays(fields, fields=list(kind))
+    return pa.table({"document": document} | {name: pa.array(value, pa.int64()) for name, value in counts.items()})

@@ -81,20 +81,20 @@ def remove_repeated_passages(
         ids = exchange.owners(table, id_col)
         found = [(runs.anchor, ids[a:b][runs.text]) for a, b, _, runs in each(table)]
         keys, least, most = smallest(joined([x[0] for x in found]), joined([x[1] for x in found], np.int64))
-        return exchange.packets(shard_of(table), buckets, keys, least != most)
+        return exchange.packets(exchange.shard_of(table), buckets, keys, least != most)
 
     def paths(table: pa.Table, told: pa.Table) -> pa.Table:
         if not len(table):
-            return exchange.packets(0, buckets, *empty_packet())
+            return exchange.packets(0, buckets, *exchange.NOTHING)
         anchors, keys, docs = own_paths(table, exchange.answers(told, 0)[0])
-        return exchange.packets(shard_of(table), buckets, anchors, docs, keys)
+        return exchange.packets(exchange.shard_of(table), buckets, anchors, docs, keys)
 
     def edges(table: pa.Table, told: pa.Table) -> pa.Table:
         if not len(table):
-            return exchange.packets(0, buckets, *empty_packet())
+            return exchange.packets(0, buckets, *exchange.NOTHING)
         known, _, forks = exchange.answers(told, PATHS)
         keys, docs = own_edges(table, exchange.answers(told, 0)[0], known[forks])
-        return exchange.packets(shard_of(table), buckets, keys, docs)
+        return exchange.packets(exchange.shard_of(table), buckets, keys, docs)
 
     def rewrite(table: pa.Table, told: pa.Table) -> pa.Table:
         shared = exchange.answers(told, 0)[0]
@@ -132,7 +132,7 @@ def remove_repeated_passages(
                 words = np.arange(bounds[i], bounds[i + 1])[~gone[bounds[i] : bounds[i + 1]]]
                 raw = part.data
                 changed[a + int(i)] = b" ".join([raw[s:e] for s, e in zip(starts[words].tolist(), stops[words].tolist())]).decode()
-        return rebuilt(table, text_col, texts, changed, n_words=joined(counts, np.int64), n_removed=joined(removed, np.int64))
+        return exchange.rebuilt(table, text_col, texts, changed, n_words=joined(counts, np.int64), n_removed=joined(removed, np.int64))
 
     shards = dealt.groupBy("shard")
     ask = lambda rows, answer: rows.groupBy("bucket").applyInArrow(answer, exchange.REPLIES)
@@ -142,26 +142,3 @@ def remove_repeated_passages(
     told = told.union(ask(with_told(told).applyInArrow(edges, exchange.PACKETS), exchange.find_owners(EDGES)))
     schema = StructType([dealt.schema["document"], StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return with_told(told).applyInArrow(rewrite, schema).select("document.*", "n_words", "n_removed")
-
-
-def shard_of(table: pa.Table) -> int:
-    return table.column("shard")[0].as_py()
-
-
-def empty_packet() -> tuple[np.ndarray, np.ndarray]:
-    return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-
-def rebuilt(table: pa.Table, text_col: str, texts: pa.Array, changed: dict[int, str], **counts: np.ndarray) -> pa.Table:
-    """The documents of a shard with some texts exchanged, and one column per count."""
-    values = texts
-    if changed:
-        parts, at = [], 0
-        for i in sorted(changed):
-            parts += [texts.slice(at, i - at), pa.array([changed[i]], texts.type)]
-            at = i + 1
-        values = pa.concat_arrays([*parts, texts.slice(at)])
-    kind = table.schema.field("document").type
-    fields = [values if name.name == text_col else exchange.field(table, name.name) for name in kind]
-    document = pa.StructArray.from_arrays(fields, fields=list(kind))
-    return pa.table({"document": document} | {name: pa.array(value, pa.int64()) for name, value in counts.items()})
