@@ -8,20 +8,24 @@ checksums in place of long texts.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lookalike.llm.archive import capture_histories, write_archives
 from lookalike.llm.jaccard import link_jaccard
 from lookalike.llm.lines import remove_repeated_lines
 from lookalike.llm.packing import pack_documents
 from lookalike.llm.passages import remove_repeated_passages
 from lookalike.llm.quality import fit_quality
 from lookalike.llm.substrings import remove_repeated_substrings
-from lookalike.sources.tables import table_path
+from lookalike.sources.tables import job_dir, table_path
 
 #: Share of class 1 from which a document counts as good.
 QUALITY_THRESHOLD = 0.7
+#: Pages carry no time of their own, so all records of a crawl get one date.
+CRAWL_DATE = "2026-01-01T00:00:00Z"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +73,11 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeated_passages(_read(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back and return the captures that they hold."""
+    folder = job_dir(spark, "archives", uuid4().hex)
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    archives = write_archives(_read(spark, data_dir, "pages"), folder, CRAWL_DATE)
+    return capture_histories(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
