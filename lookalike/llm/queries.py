@@ -20,6 +20,7 @@ from lookalike.llm.packing import pack_documents
 from lookalike.llm.passages import remove_repeated_passages
 from lookalike.llm.quality import fit_quality
 from lookalike.llm.substrings import remove_repeated_substrings
+from lookalike.llm.vectors import link_vectors
 from lookalike.sources.tables import job_dir, table_path
 
 #: Share of class 1 from which a document counts as good.
@@ -81,3 +82,8 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     archives = write_archives(_read(spark, data_dir, "pages"), folder, CRAWL_DATE)
     return capture_histories(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies that each embedding belongs to."""
+    return link_vectors(_read(spark, data_dir, "embeddings"))
