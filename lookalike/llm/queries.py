@@ -19,6 +19,7 @@ from lookalike.llm.lines import remove_repeated_lines
 from lookalike.llm.packing import pack_documents
 from lookalike.llm.passages import remove_repeated_passages
 from lookalike.llm.quality import fit_quality
+from lookalike.llm.segmentation import decode_pieces, encode_pieces
 from lookalike.llm.substrings import remove_repeated_substrings
 from lookalike.llm.vectors import link_vectors
 from lookalike.sources.tables import job_dir, table_path
@@ -87,3 +88,10 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies that each embedding belongs to."""
     return link_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best segmentations of every document, and a checksum of the text that each decodes to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(_read(spark, data_dir, "documents"), model, n=3).withColumn("ids_crc32", F.crc32("ids"))
+    return decode_pieces(encoded, model).withColumn("text_crc32", F.crc32("text")).drop("text")
