@@ -23,7 +23,7 @@ class SmallWorld:
 
     vectors: np.ndarray
     layers: list[np.ndarray]
-    entry: np.ndarray  # vectors of the top layer
+    entry: np.ndarray  # where searches start
     beam: int
 
     @classmethod
@@ -149,7 +149,7 @@ class SmallWorld:
 
     def search(self, queries: np.ndarray, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the vectors found nearest to each unit query, best first; -1 where there are no more."""
-        near = np.zeros((len(queries), 1), np.int64)
+        near = np.tile(self.entry.astype(np.int64), (len(queries), 1))
         for layer in range(len(self.layers) - 1, 0, -1):
             near, _ = self._search(queries, layer, near, 4, len(self.layers[layer]))
         return self._search(queries, 0, near, beam or self.beam, len(self.vectors))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lookalike.llm.archive import capture_histories, write_archives
 from lookalike.llm.jaccard import link_jaccard
 from lookalike.llm.lines import remove_repeated_lines
+from lookalike.llm.neighbours import nearest_vectors
 from lookalike.llm.packing import pack_documents
 from lookalike.llm.passages import remove_repeated_passages
 from lookalike.llm.quality import fit_quality
@@ -95,3 +96,8 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(_read(spark, data_dir, "documents"), model, n=3).withColumn("ids_crc32", F.crc32("ids"))
     return decode_pieces(encoded, model).withColumn("text_crc32", F.crc32("text")).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings to each fiftieth one, searched among all."""
+    return nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
