@@ -81,11 +81,16 @@ class Pieces:
         while heap and len(results) < n:
             estimate, _, at, behind, tail = heapq.heappop(heap)
             if not at:
-                results.append((-estimate, tail))
+                ids = []
+                while tail:
+                    ids += tail[0]
+                    tail = tail[1]
+                results.append((-estimate, tuple(ids)))
                 continue
             for a, score, ids in into[at]:
-                count += 1
-                heapq.heappush(heap, (-(best[a] + score + behind), count, a, score + behind, ids + tail))
+                # Of equal estimates the latest comes first, which follows one way to its end.
+                count -= 1
+                heapq.heappush(heap, (-(best[a] + score + behind), count, a, score + behind, (ids, tail)))
         return results
 
     def texts(self, column: pa.Array, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:

@@ -46,13 +46,16 @@ class Runs:
 def find_runs(codes: np.ndarray, text: np.ndarray, window: int, group: int) -> Runs:
     """Runs over items with the given codes; ``text`` numbers the text of each item."""
     sums = prefix_hashes(codes)
-    n = max(0, len(codes) - window + 1)
-    at = np.arange(max(0, len(codes) - group + 1))
+    n = len(codes) - window + 1
+    if n < 1:
+        none = np.zeros(0, np.int64)
+        return Runs(sums, none, none.astype(np.uint64), none, none)
+    at = np.arange(len(codes) - group + 1)
     groups = mix(span_hashes(sums, at, at + group))
     place = (sliding_minimum(groups & ~PLACE | at.astype(np.uint64), window - group + 1)[:n] & PLACE).astype(np.int64)
     new = np.ones(n, bool)
     new[1:] = (place[1:] != place[:-1]) | (text[1:n] != text[: n - 1]) | (text[window:][: n - 1] != text[window - 1 :][: n - 1])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], n) if n else first
+    last = np.append(first[1:], n)
     runs = Runs(sums, text[first], groups[place[first]], first, last)
     return runs.where(text[first] == text[first + (window - 1)])
