@@ -37,10 +37,10 @@ def holdout_split(encoded: DataFrame, id_col: str, fraction: float = 0.25, seed:
 
 
 def sample_probes(split: DataFrame, id_col: str, n: int = 5, seed: int = 42, vec_col: str = "features") -> DataFrame:
-    """``min(n, pool size)`` distinct pool rows chosen at random by ``seed``."""
+    """``min(n, pool size)`` pool rows chosen at random by ``seed``; deliveries of one id are told apart by their vectors."""
     pool = split.where(~F.col("in_corpus"))
     key = F.xxhash64(F.lit(int(seed) + 1), F.col(id_col))
-    return pool.orderBy(key, F.col(id_col)).limit(n).select(id_col, vec_col)
+    return pool.orderBy(key, F.col(id_col), F.col(vec_col)).limit(n).select(id_col, vec_col)
 
 
 def percentage_error(pairs: DataFrame, dim: int, reported: str = "distance") -> DataFrame:
@@ -69,7 +69,7 @@ def distance_audit(
     corpus = split.where(F.col("in_corpus")).select(id_col, "features")
     probes = sample_probes(split, id_col, n_probes, seed).withColumnRenamed(id_col, "_probe_id")
     pairs = hashed_radius_join(
-        corpus, probes, model, radius, id_col, "_probe_id", keep_vectors=True, distinct=False, right_bound=n_probes
+        corpus, probes, model, radius, id_col, "_probe_id", keep_vectors=True, right_bound=n_probes
     )
     return mean_percentage_error(percentage_error(pairs, model.dim))
 

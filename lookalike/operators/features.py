@@ -28,9 +28,8 @@ from lookalike.sources.tables import work_root
 CATEGORICAL = "categorical"
 NUMERIC = "numeric"
 
-# Rough in-memory bytes of one vocabulary row when broadcast: labels are short,
-# a few product codes run to thousands of characters.
-_VOCAB_ROW_BYTES = 256
+# In-memory bytes of one vocabulary row when broadcast, besides its label.
+_VOCAB_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -162,7 +161,7 @@ def _index_statistics(vocab: DataFrame) -> DataFrame:
     idx = F.col("idx").cast("double")
     w = F.col("n_valid")
     mean = vocab.groupBy("column_name").agg(
-        F.sum(w).alias("n"), (F.sum(idx * w) / F.sum(w)).alias("mean")
+        F.sum(w).alias("n"), F.try_divide(F.sum(idx * w), F.sum(w)).alias("mean")
     )
     joined = vocab.join(mean, "column_name")
     dev = idx - F.col("mean")
@@ -191,13 +190,14 @@ class FeatureModel:
     """A fitted ordinal encoding plus standardisation.
 
     ``stats`` holds one entry per feature; ``vocabulary`` is a DataFrame
-    ``(column_name, label, idx, n_rows)`` and ``vocab_rows`` its counted size.
+    ``(column_name, label, idx, n_rows)`` and ``vocab_bytes`` the measured size of
+    each column's part.
     """
 
     id_col: str
     stats: tuple[FeatureStat, ...]
     vocabulary: DataFrame
-    vocab_rows: int
+    vocab_bytes: dict[str, int]
 
     @property
     def dim(self) -> int:
@@ -240,7 +240,8 @@ class FeatureModel:
         vocab = _vocabulary_from_summary(summary.where(F.col("column_name").isin(cats) & F.col("label").isNotNull()))
         vocab = vocab.checkpoint()
         index_stats = {r.column_name: r for r in _index_statistics(vocab).collect()}
-        vocab_rows = vocab.count()
+        size = F.sum(F.octet_length("label") + F.lit(_VOCAB_ROW_BYTES)).alias("size")
+        vocab_bytes = {r.column_name: r.size for r in vocab.groupBy("column_name").agg(size).collect()}
         stats = []
         for s in specs:
             r = index_stats.get(s.column_name) if s.role == CATEGORICAL else numeric.get(s.column_name)
@@ -249,7 +250,7 @@ class FeatureModel:
                 continue
             constant = r.lo is not None and r.lo == r.hi
             stats.append(FeatureStat(s.position, s.column_name, s.role, r.mean, r.std, constant))
-        return cls(id_col, tuple(stats), vocab.drop("n_valid"), vocab_rows)
+        return cls(id_col, tuple(stats), vocab.drop("n_valid"), vocab_bytes)
 
     def statistics_table(self, spark: SparkSession) -> DataFrame:
         schema = "position int, column_name string, mean double, std double, constant boolean"
@@ -262,7 +263,7 @@ class FeatureModel:
         v = self.vocabulary.where(F.col("column_name") == F.lit(column)).select(
             F.col("label").alias(f"_label_{column}"), F.col("idx").alias(f"_idx_{column}")
         )
-        if self.vocab_rows * _VOCAB_ROW_BYTES <= BROADCAST_BYTES:
+        if self.vocab_bytes.get(column, 0) <= BROADCAST_BYTES:
             v = F.broadcast(v)
         return v
 
@@ -347,12 +348,12 @@ def save_feature_model(model: FeatureModel, path: str) -> None:
     """Write the model as two Parquet tables below ``path`` (replacing earlier ones)."""
     spark = model.vocabulary.sparkSession
     rows = [
-        (s.position, s.column_name, s.role, s.mean, s.std, s.constant, model.id_col, model.vocab_rows)
+        (s.position, s.column_name, s.role, s.mean, s.std, s.constant, model.id_col, model.vocab_bytes.get(s.column_name))
         for s in model.stats
     ]
     schema = (
         "position int, column_name string, role string, mean double, std double, "
-        "constant boolean, id_col string, vocab_rows bigint"
+        "constant boolean, id_col string, vocab_bytes bigint"
     )
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/statistics")
     model.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
@@ -365,4 +366,4 @@ def load_feature_model(spark: SparkSession, path: str) -> FeatureModel:
         FeatureStat(r.position, r.column_name, r.role, r.mean, r.std, bool(r.constant)) for r in rows
     )
     vocab = spark.read.parquet(f"{path}/vocabulary")
-    return FeatureModel(rows[0].id_col, stats, vocab, rows[0].vocab_rows)
+    return FeatureModel(rows[0].id_col, stats, vocab, {r.column_name: r.vocab_bytes or 0 for r in rows})

@@ -27,6 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lookalike.operators.sizing import maybe_broadcast
+from lookalike.sources.tables import work_root
+
 
 INF = float("inf")
 EXACT_ACCURACY = 100_000
@@ -66,11 +69,11 @@ def _sortable(rows: DataFrame, c: str) -> Column:
 def _null_safe_join(rows: DataFrame, table: DataFrame, cluster_col: str) -> DataFrame:
     """Join per-cluster values back to rows (NULL cluster matches NULL).
 
-    ``table`` is an aggregate with one row per cluster, whose size is known
-    only once it is computed: adaptive execution measures it at run time and
-    broadcasts it when small, instead of a count that would compute it twice.
+    ``table`` is an aggregate with one row per cluster. It is written once and
+    counted, so that a few clusters are broadcast and their many rows stay put.
     """
-    t = table.withColumnRenamed(cluster_col, "_cl")
+    work_root(rows.sparkSession)
+    t = maybe_broadcast(table.withColumnRenamed(cluster_col, "_cl").checkpoint(), 64 * len(table.columns))
     return rows.join(t, rows[cluster_col].eqNullSafe(t["_cl"]), "inner").drop("_cl")
 
 

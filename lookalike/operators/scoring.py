@@ -6,15 +6,13 @@ membership in a large cluster contributes little; a session's score is the
 sum of its weighted memberships. Low scores therefore mark the most *typical*
 anomalies, which make good comparison points.
 
-Cluster weights are a statistic sized by the number of clusters (the length
-of a membership vector); they are computed by one grouped count and inlined
-as literals.
+Cluster weights are a statistic sized by the number of clusters, the length of
+one membership vector. One grouped count yields them as a single row, which is
+broadcast to the score rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from lookalike.functions.memberships import parse_probabilities
 
 ID = "moment_id"
 CLUSTER = "cluster_id"
-# Upper bound on the number of clusters whose weights are inlined.
-MAX_CLUSTERS = 100_000
 
 
 def anomaly_filter(scores: DataFrame) -> DataFrame:
@@ -46,39 +42,27 @@ def cluster_weights(scores: DataFrame) -> DataFrame:
     )
 
 
-def weight_map(scores: DataFrame) -> dict[int, float]:
-    """Cluster weights collected as a small dict (bounded by :data:`MAX_CLUSTERS`)."""
-    rows = cluster_weights(scores).limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters; membership vectors cannot be that long")
-    return {int(r[CLUSTER]): float(r["weight"]) for r in rows}
-
-
-def _weights_literal(weights: dict[int, float]):
-    if not weights:
-        return F.create_map().cast("map<int,double>")
-    pairs = []
-    for c in sorted(weights):
-        pairs += [F.lit(c), F.lit(weights[c])]
-    return F.create_map(*pairs)
+def _with_weights(scores: DataFrame) -> DataFrame:
+    """Anomalous rows with the weights of all clusters, in cluster order, as ``_weights``."""
+    pair = F.struct(F.col(CLUSTER).cast("int").alias("cluster"), F.col("weight").alias("weight"))
+    weights = cluster_weights(scores).agg(F.sort_array(F.collect_list(pair)).alias("_weights"))
+    return anomaly_filter(scores).crossJoin(F.broadcast(weights))
 
 
-def weighted_memberships(scores: DataFrame, weights: dict[int, float] | None = None) -> DataFrame:
+def weighted_memberships(scores: DataFrame) -> DataFrame:
     """``weighted[i] = probs[i] * w_i`` for anomalous rows; absent clusters weigh 0."""
-    weights = weight_map(scores) if weights is None else weights
-    wmap = _weights_literal(weights)
-    probs = parse_probabilities(F.col("probability"))
+    weights = F.map_from_entries("_weights")
     weighted = F.transform(
-        probs, lambda x, i: x * F.coalesce(F.try_element_at(wmap, i.cast("int")), F.lit(0.0))
+        parse_probabilities(F.col("probability")),
+        lambda x, i: x * F.coalesce(F.try_element_at(weights, i.cast("int")), F.lit(0.0)),
     )
-    return anomaly_filter(scores).select(ID, CLUSTER, weighted.alias("weighted"))
+    return _with_weights(scores).select(ID, CLUSTER, weighted.alias("weighted"))
 
 
-def anomaly_score(scores: DataFrame, weights: dict[int, float] | None = None) -> DataFrame:
+def anomaly_score(scores: DataFrame) -> DataFrame:
     """``(moment_id, score)``: sum of the weighted memberships; one NULL item makes it NULL."""
-    w = weighted_memberships(scores, weights)
     total = F.aggregate(F.col("weighted"), F.lit(0.0), lambda acc, x: acc + x)
-    return w.select(ID, total.alias("score"))
+    return weighted_memberships(scores).select(ID, total.alias("score"))
 
 
 def distinct_scores(scored: DataFrame) -> DataFrame:
@@ -93,18 +77,17 @@ def top_scores(distinct: DataFrame, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), ID, "score")
 
 
-def present_cluster_score(scores: DataFrame, weights: dict[int, float]) -> DataFrame:
+def present_cluster_score(scores: DataFrame) -> DataFrame:
     """``(moment_id, score)`` for anomalous rows, summing ``probs[c] * w_c`` over the
     clusters ``c`` that have score rows; a NULL or missing item makes it NULL."""
-    probs = parse_probabilities(F.col("probability"))
-    terms = [F.get(probs, F.lit(c)) * F.lit(w) for c, w in sorted(weights.items())]
-    score = reduce(lambda a, b: a + b, terms) if terms else F.lit(None).cast("double")
-    return anomaly_filter(scores).select(ID, score.alias("score"))
+    weighted = _with_weights(scores).select(ID, "_weights", parse_probabilities(F.col("probability")).alias("_probs"))
+    total = F.aggregate("_weights", F.lit(0.0), lambda acc, w: acc + F.get(F.col("_probs"), w["cluster"]) * w["weight"])
+    return weighted.select(ID, F.when(F.size("_weights") > 0, total).alias("score"))
 
 
 def top_anomaly_sessions(scores: DataFrame, n: int = 5) -> DataFrame:
     """``(moment_id, score)`` of the ``n`` lowest distinct scores, one session per score."""
-    scored = present_cluster_score(scores, weight_map(scores))
+    scored = present_cluster_score(scores)
     return top_scores(distinct_scores(scored), n).select(ID, "score")
 
 

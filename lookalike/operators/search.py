@@ -104,7 +104,16 @@ def hashed_radius_join(
     ``radius=None`` keeps every candidate. ``right`` should be the smaller side;
     ``right_bound``, when the caller knows it (a ``limit``), bounds its rows
     without a count.
+
+    With a radius, the grid of :func:`exact_radius_join` finds the close pairs
+    and those without a common bucket are left out. That gives the same pairs
+    as a join on the buckets, which at useful widths hold most of all pairs.
     """
+    if radius is not None:
+        return exact_radius_join(
+            left, right, radius, model.dim, left_id, right_id, left_vec, right_vec, left_keep, right_keep,
+            keep_vectors, distinct=distinct, right_bound=right_bound, shared_bucket=model,
+        )
     if left_id == right_id:
         raise ValueError("left and right id columns need distinct names")
     dim, T = model.dim, model.num_tables
@@ -122,8 +131,6 @@ def hashed_radius_join(
     joined = joined.where(first == F.col("_t")).withColumn(
         "distance", euclidean("_l_vec", "_r_vec", dim)
     )
-    if radius is not None:
-        joined = joined.where(F.col("distance") < F.lit(float(radius)))
     out = _output(joined, left_id, right_id, left_keep, right_keep, keep_vectors)
     return out.dropDuplicates([left_id, right_id, "distance"]) if distinct else out
 
@@ -150,13 +157,15 @@ def exact_radius_join(
     seed: int = 7,
     distinct: bool = True,
     right_bound: int | None = None,
+    shared_bucket: HashModel | None = None,
 ) -> DataFrame:
     """Every pair with Euclidean distance strictly below ``radius``; no pair is missed.
 
     The left side keeps its single grid cell; each right row is expanded to the
     ``3^m`` cells around its own, so every close pair meets in exactly one cell
     and no deduplication of candidates is needed. Repeated input rows collapse
-    to one row per distinct ``(left_id, right_id, distance)``.
+    to one row per distinct ``(left_id, right_id, distance)``. With
+    ``shared_bucket``, only pairs that share one of this model's buckets stay.
     """
     if left_id == right_id:
         raise ValueError("left and right id columns need distinct names")
@@ -190,6 +199,10 @@ def exact_radius_join(
     joined = lhs.join(rhs, [f"_g{j}" for j in range(m)], "inner")
     joined = joined.withColumn("distance", euclidean("_l_vec", "_r_vec", dim))
     joined = joined.where(F.col("distance") < F.lit(float(radius)))
+    if shared_bucket is not None:
+        keys = shared_bucket.signature if shared_bucket.projections == 1 else shared_bucket.table_keys
+        joined = joined.withColumns({"_l_keys": keys("_l_vec"), "_r_keys": keys("_r_vec")})
+        joined = joined.where(_first_shared_table(F.col("_l_keys"), F.col("_r_keys"), shared_bucket.num_tables).isNotNull())
     out = _output(joined, left_id, right_id, left_keep, right_keep, keep_vectors)
     return out.dropDuplicates([left_id, right_id, "distance"]) if distinct else out
 

@@ -88,7 +88,7 @@ def cluster_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every anomalous row with its cluster's approximate medians."""
-    rows = anomaly_records(spark, base_dir)
+    rows = _written_anomalies(spark, base_dir, "window_median")
     return proto.window_median(rows, rec.ID, rec.CLUSTER, rec.NUMERIC, exact=False)
 
 

@@ -12,17 +12,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+    """Read table ``name``, stored as the file or folder ``<base_dir>/<name>.parquet``."""
+    return spark.read.parquet(table_path(base_dir, name))
 
-    A scan yields one task per Parquet row group. A large table has many and
-    is read as is; a table with fewer splits than the cluster has cores is
-    spread over the cores once, so later narrow stages run in parallel.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -34,21 +34,24 @@ from lookalike.plans.common import (
 )
 from lookalike.plans.automatic import PAIR_COLUMNS, build_prototypes
 from lookalike.sources import records as rec
-from lookalike.sources.tables import table_path
+from lookalike.sources.tables import exists, table_path
 
 
 def session_stream(
-    spark: SparkSession, source_dir: str, pattern: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema, pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files named like ``pattern`` anywhere below ``source_dir``, read as a stream.
+    """Parquet files below ``source``, or ``source`` itself if it is a file, read as a stream.
 
-    Files are looked up recursively, so each arriving batch may land as its own
-    sub-folder (as Spark writers produce them).
+    Files are looked up recursively, so a table of many part files works, and
+    each arriving batch may land as its own sub-folder. ``pattern`` narrows them
+    down by file name.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _run_available(query) -> None:
@@ -57,12 +60,11 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batch folders below ``path`` (empty with ``schema`` before the first batch)."""
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows below ``path`` with their ``batch``; none before the first batch."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path)
 
 
 def _feature_model(inputs: Inputs, out: str, model_dir: str | None) -> FeatureModel:
@@ -75,7 +77,7 @@ def stream_encode_moments(
     spark: SparkSession,
     base_dir: str,
     source_dir: str | None = None,
-    pattern: str = "moments.parquet",
+    pattern: str | None = None,
     model_dir: str | None = None,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -88,7 +90,7 @@ def stream_encode_moments(
     inputs = Inputs(spark, base_dir)
     out = run_dir(spark, "stream_encode_moments", out_dir)
     model = _feature_model(inputs, out, model_dir)
-    source_dir = source_dir or base_dir
+    source = source_dir or table_path(base_dir, "moments")
 
     def encode_batch(batch: DataFrame, batch_id: int) -> None:
         records = rec.moment_records(batch)
@@ -96,7 +98,7 @@ def stream_encode_moments(
         rejected = model.rejected(records).select(F.lit("moments").alias("source"), "record_id", "reason")
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    stream = session_stream(spark, source_dir, pattern, inputs.moments.schema, max_files_per_trigger)
+    stream = session_stream(spark, source, inputs.moments.schema, pattern, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(encode_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
@@ -104,14 +106,14 @@ def stream_encode_moments(
         .start()
     )
     _run_available(query)
-    return _read_batches(spark, f"{out}/encoded", "moment_id string, features array<double>")
+    return _read_batches(spark, f"{out}/encoded", "moment_id string, features array<double>").drop("batch")
 
 
 def stream_rejected_rows(
     spark: SparkSession,
     base_dir: str,
     source_dir: str | None = None,
-    pattern: str = "moments.parquet",
+    pattern: str | None = None,
     model_dir: str | None = None,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -120,8 +122,8 @@ def stream_rejected_rows(
     inputs = Inputs(spark, base_dir)
     out = run_dir(spark, "stream_rejected_rows", out_dir)
     model = _feature_model(inputs, out, model_dir)
-    source_dir = source_dir or base_dir
-    stream = session_stream(spark, source_dir, pattern, inputs.moments.schema, max_files_per_trigger)
+    source = source_dir or table_path(base_dir, "moments")
+    stream = session_stream(spark, source, inputs.moments.schema, pattern, max_files_per_trigger)
     rejected = model.rejected(rec.moment_records(stream)).select(
         F.lit("moments").alias("source"), "record_id", "reason"
     )
@@ -133,14 +135,14 @@ def stream_rejected_rows(
         .start(f"{out}/quarantine")
     )
     _run_available(query)
-    return spark.read.parquet(f"{out}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{out}/quarantine")
 
 
 def stream_match_prototypes(
     spark: SparkSession,
     base_dir: str,
     source_dir: str | None = None,
-    pattern: str = "moments.parquet",
+    pattern: str | None = None,
     radius: float = RADIUS,
     num_tables: int = NUM_TABLES,
     bucket_length: float = BUCKET_LENGTH,
@@ -158,18 +160,19 @@ def stream_match_prototypes(
     inputs = Inputs(spark, base_dir)
     out = run_dir(spark, "stream_match_prototypes", out_dir)
     fixed = f"{out}/fixed"
-    try:
+    # The normal sessions are written last, so their commit marks a complete set.
+    if exists(spark, f"{fixed}/normal_sessions/_SUCCESS"):
         model = load_feature_model(spark, f"{fixed}/feature_model")
         hashes = load_hash_model(spark, f"{fixed}/hash_model")
         protos = spark.read.parquet(f"{fixed}/prototypes_encoded")
         normal = spark.read.parquet(f"{fixed}/normal_sessions")
-    except Exception:
+    else:
         model = stored_features(inputs, f"{fixed}/feature_model")
         hashes = stored_hashes(spark, model.dim, f"{fixed}/hash_model", num_tables, bucket_length, seed)
         prototypes = materialise(build_prototypes(inputs, fixed), f"{fixed}/prototypes")
         protos = materialise(encoded_prototypes(model, prototypes), f"{fixed}/prototypes_encoded")
         normal = materialise(rec.normal_session_ids(inputs.scores), f"{fixed}/normal_sessions")
-    source_dir = source_dir or base_dir
+    source = source_dir or table_path(base_dir, "moments")
     pairs_path = f"{out}/pairs"
     pair_schema = "moment_id string, cluster_id int, prototype_no int, distance double"
 
@@ -180,14 +183,11 @@ def stream_match_prototypes(
             right_keep=("cluster_id", "prototype_no"), distinct=False,
         )
         pairs = pairs.join(normal, rec.ID, "inner").select(*PAIR_COLUMNS).dropDuplicates(list(PAIR_COLUMNS))
-        try:
-            earlier = spark.read.parquet(pairs_path).where(F.col("batch") < batch_id).select(*PAIR_COLUMNS)
-            pairs = pairs.join(earlier, list(PAIR_COLUMNS), "left_anti")
-        except Exception:
-            pass
+        earlier = _read_batches(spark, pairs_path, pair_schema).where(F.col("batch") < batch_id).select(*PAIR_COLUMNS)
+        pairs = pairs.join(earlier, list(PAIR_COLUMNS), "left_anti")
         pairs.write.mode("overwrite").parquet(f"{pairs_path}/batch={batch_id}")
 
-    stream = session_stream(spark, source_dir, pattern, inputs.moments.schema, max_files_per_trigger)
+    stream = session_stream(spark, source, inputs.moments.schema, pattern, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(match_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
@@ -196,10 +196,3 @@ def stream_match_prototypes(
     )
     _run_available(query)
     return _read_batches(spark, pairs_path, pair_schema).select(*PAIR_COLUMNS)
-
-
-def source_of(base_dir: str, name: str = "moments") -> tuple[str, str]:
-    """``(folder, file pattern)`` of a table stored as ``<base_dir>/<name>.parquet``."""
-    path = table_path(base_dir, name)
-    folder, _, file_name = path.rpartition("/")
-    return folder, file_name

@@ -97,3 +97,21 @@ def test_a_batch_replayed_after_a_crash_replaces_its_partial_output(spark, data_
     expected = features.feature_encoding(spark, base)
     assert _multiset(encoded, ["moment_id", "features"]) == _multiset(expected, ["moment_id", "features"])
     assert 0 < first < encoded.count()
+
+
+def test_streams_read_a_table_stored_as_a_folder_of_part_files(spark, data_dir, scratch_dir):
+    base = f"{scratch_dir}/tables"
+    for name in ("moments", "moment_scores", "reference_points"):
+        load(spark, f"{data_dir}/odd", name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    encoded = sessions.stream_encode_moments(spark, base)
+    expected = features.feature_encoding(spark, base)
+    assert encoded.count() > 0
+    assert _multiset(encoded, ["moment_id", "features"]) == _multiset(expected, ["moment_id", "features"])
+    rejected = features.rejected_rows(spark, base, out_dir=f"{scratch_dir}/rej").where("source = 'moments'")
+    streamed = sessions.stream_rejected_rows(spark, base)
+    assert streamed.count() > 0
+    assert _multiset(streamed, ["record_id", "reason"]) == _multiset(rejected, ["record_id", "reason"])
+    cols = ["moment_id", "cluster_id", "prototype_no", "distance"]
+    pairs = sessions.stream_match_prototypes(spark, base, radius=2.0)
+    assert pairs.count() > 0
+    assert _multiset(pairs, cols) == _multiset(automatic.match_prototypes(spark, base, radius=2.0), cols)
