@@ -5,13 +5,13 @@ The suffixes that matter begin where a run of windows begins (see
 suffixes under their synchronisation points, codes each by what differs from
 the one before, and sends these runs to the tasks that merge them. The merge
 gives out neighbours with the length of their common prefix: equal neighbours
-are repeated text, and suffixes that part behind the same point are looked at
-window by window.
+are repeated text. Suffixes that part behind the same point come out together,
+and only their windows are compared one by one, right there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,51 +19,90 @@ from pyspark.sql import DataFrame
 
 from lookalike.llm import exchange
 from lookalike.llm.merge import decode, front_code, merge_runs
-from lookalike.llm.text import BYTE_CODES, buffers, joined, positions, slices
+from lookalike.llm.text import BYTE_CODES, SLICE_BYTES, buffers, joined, positions, prefix_hashes, slices, span_hashes
 from lookalike.llm.windows import Runs, find_runs
 
 #: Bytes whose hash marks a synchronisation point.
 GROUP = 32
-SUFFIXES, WINDOWS = 1, 2
+SUFFIXES = 1
 RUNS = "bucket int, shard int, rests binary, shared binary, ends binary, keys binary, often binary"
 
 
-def merge_suffixes(table: pa.Table) -> pa.Table:
-    """Tell each shard which of its suffixes are repeated as a whole and which part from others."""
-    column = lambda name: [value.as_buffer() for value in table.column(name)]
-    runs = [
-        decode(rests.to_pybytes(), np.frombuffer(shared, np.int32), np.frombuffer(ends, np.int64))
-        for rests, shared, ends in zip(column("rests"), column("shared"), column("ends"))
-    ]
-    keys = exchange.unpack(table.column("keys"))
-    repeated = [often.copy() for often in exchange.unpack(table.column("often"), np.bool_)]
-    parted = [np.zeros(len(key), bool) for key in keys]
-    at = [0] * len(runs)
-    point: list[tuple[int, int]] = []
-    ways, last = 0, (0, 0, b"")
-    for run, known, string in merge_runs(runs):
-        place = (run, at[run])
-        at[run] += 1
-        if known < 8:
-            point, ways = [], 0
-        if known == len(string) == len(last[2]) and point:
-            repeated[run][place[1]] = repeated[last[0]][last[1]] = True
-        else:
-            ways += 1
-        point.append(place)
-        if ways == 2:
-            for a, b in point:
-                parted[a][b] = True
-            point = point[-1:]
-        elif ways > 2:
-            parted[run][place[1]] = True
-            point = point[-1:]
-        last = (*place, string)
-    parts = []
-    for key, whole, part in zip(keys, repeated, parted):
-        told = whole | part
-        parts.append((key[told], whole[told].astype(np.int64), part[told]))
-    return exchange.replies(SUFFIXES, table.column("shard").to_pylist(), parts)
+def repeated_windows(strings: list[bytes], weights: list[int], length: int) -> Iterator[tuple[int, int, int]]:
+    """String number and range [a, b) of windows that the distinct strings, which occur ``weights`` times, have more than once."""
+    sizes = np.array([len(x) for x in strings])
+    begins = np.cumsum(sizes) - sizes
+    counts = sizes - length + 1
+    of = np.repeat(np.arange(len(strings)), counts)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = begins[of] + place
+    sums = prefix_hashes(BYTE_CODES[np.frombuffer(b"".join(strings), np.uint8)])
+    _, back = np.unique(span_hashes(sums, start, start + length), return_inverse=True)
+    often = np.bincount(back, np.array(weights)[of])[back] > 1
+    edge = np.append(True, of[1:] != of[:-1])
+    first = np.flatnonzero(often & (edge | ~np.append(False, often[:-1])))
+    last = np.flatnonzero(often & (np.append(edge[1:], True) | ~np.append(often[1:], False)))
+    yield from zip(of[first].tolist(), place[first].tolist(), (place[last] + 1).tolist())
+
+
+def merge_suffixes(length: int) -> Callable[[pa.Table], pa.Table]:
+    """Tell each shard which windows of its suffixes are repeated, as ranges."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        column = lambda name: [value.as_buffer() for value in table.column(name)]
+        runs = [
+            decode(rests.to_pybytes(), np.frombuffer(shared, np.int32), np.frombuffer(ends, np.int64))
+            for rests, shared, ends in zip(column("rests"), column("shared"), column("ends"))
+        ]
+        keys = exchange.unpack(table.column("keys"))
+        often = exchange.unpack(table.column("often"), np.bool_)
+        told: list[list[tuple[int, int]]] = [[] for _ in runs]
+        at = [0] * len(runs)
+        # Distinct strings without their points, who has them, and how often they occur.
+        point: list[tuple[bytes, list[tuple[int, int]], int]] = []
+        parted: list[tuple[bytes, list[tuple[int, int]], int]] = []
+
+        def tell(owners: list[tuple[int, int]], a: int, b: int) -> None:
+            for run, place in owners:
+                told[run].append((int(keys[run][place]), a << 32 | b))
+
+        def compare() -> None:
+            for i, a, b in repeated_windows([x[0] for x in parted], [x[2] for x in parted], length) if parted else ():
+                tell(parted[i][1], a, b)
+            parted.clear()
+
+        def close() -> None:
+            if len(point) > 1:
+                parted.extend(point)
+            elif point and point[0][2] > 1:
+                tell(point[0][1], 0, len(point[0][0]) - length + 1)
+            point.clear()
+
+        size = 0
+        for run, known, string in merge_runs(runs):
+            if known < 8:
+                close()
+                if size > SLICE_BYTES:
+                    compare()
+                    size = 0
+            place, count = (run, at[run]), 1 + int(often[run][at[run]])
+            at[run] += 1
+            if point and known == len(string) == len(point[-1][0]) + 8:
+                same, owners, before = point[-1]
+                owners.append(place)
+                point[-1] = (same, owners, before + count)
+            else:
+                point.append((string[8:], [place], count))
+                size += len(string)
+        close()
+        compare()
+        parts = []
+        for found in told:
+            found.sort()
+            parts.append((np.array([k for k, _ in found], np.uint64), np.array([r for _, r in found], np.int64), np.zeros(0, bool)))
+        return exchange.replies(SUFFIXES, table.column("shard").to_pylist(), parts)
+
+    return merge
 
 
 def remove_repeated_substrings(
@@ -117,34 +156,18 @@ def remove_repeated_substrings(
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(rows.items(), kinds)})
 
-    def own_windows(table: pa.Table, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Windows of suffixes that part from others, and whether this shard has them more than once."""
-        known, _, parted = exchange.answers(told, SUFFIXES)
-        known = known[parted]
-        keys = [runs.where(positions(known, runs.paths(length))[1]).edges(length)[2] for *_, runs in each(table, told)]
-        keys, counts = np.unique(joined(keys), return_counts=True)
-        return keys, counts > 1
-
-    def windows(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not len(table):
-            return exchange.packets(0, buckets, np.zeros(0, np.uint64), np.zeros(0, bool))
-        return exchange.packets(table.column("shard")[0].as_py(), buckets, *own_windows(table, told))
-
     def rewrite(table: pa.Table, told: pa.Table) -> pa.Table:
-        known, whole, parted = exchange.answers(told, SUFFIXES)
-        shared = exchange.answers(told, WINDOWS)[0]
+        known, ranges, _ = exchange.answers(told, SUFFIXES)
         rows: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
         for part, offsets, runs in each(table, told):
             cover = np.zeros(len(part) + 1, np.int64)
-            at, there = positions(known, runs.paths(length))
-            repeated = there & (whole[at] > 0) if len(known) else there
-            np.add.at(cover, runs.first[repeated], 1)
-            np.add.at(cover, runs.last[repeated] + (length - 1), -1)
-            single = runs.where(there & parted[at] & ~repeated) if len(known) else runs.where(there)
-            start, _, key = single.edges(length)
-            start = start[positions(shared, key)[1]]
-            np.add.at(cover, start, 1)
-            np.add.at(cover, start + length, -1)
+            paths = runs.paths(length)
+            lowest, counts = np.searchsorted(known, paths), np.searchsorted(known, paths, "right")
+            counts -= lowest
+            run = np.repeat(np.arange(len(paths)), counts)
+            found = ranges[np.arange(len(run)) + np.repeat(lowest - np.cumsum(counts) + counts, counts)]
+            np.add.at(cover, runs.first[run] + (found >> 32), 1)
+            np.add.at(cover, runs.first[run] + (found & 0xFFFFFFFF) + (length - 1), -1)
             gone = np.cumsum(cover)[:-1] > 0
             edge = np.zeros(len(part) + 1, bool)
             edge[offsets] = True
@@ -162,8 +185,6 @@ def remove_repeated_substrings(
     shards = dealt.groupBy("shard")
     with_told = lambda told: shards.cogroup(told.groupBy("shard"))
     told = shards.applyInArrow(points, exchange.PACKETS).groupBy("bucket").applyInArrow(exchange.find_shared, exchange.REPLIES)
-    told = told.union(with_told(told).applyInArrow(suffixes, RUNS).groupBy("bucket").applyInArrow(merge_suffixes, exchange.REPLIES))
-    found = with_told(told).applyInArrow(windows, exchange.PACKETS).groupBy("bucket").applyInArrow(exchange.find_shared, exchange.REPLIES)
-    told = told.union(found.withColumn("kind", found.kind + WINDOWS))
+    told = told.union(with_told(told).applyInArrow(suffixes, RUNS).groupBy("bucket").applyInArrow(merge_suffixes(length), exchange.REPLIES))
     id_type = documents.schema[id_col].dataType.simpleString()
     return with_told(told).applyInArrow(rewrite, f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
