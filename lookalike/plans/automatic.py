@@ -357,21 +357,29 @@ def radius_calibration_sql(radii=(0.05, 0.5, 1.0, 1.5, 2.0)) -> str:
 
 RADIUS_CALIBRATION_SQL = radius_calibration_sql()
 
-ATTACH_PROTOTYPE_SQL = sql.with_ctes(*_EXACT_BASE, sql.exact_pairs_cte(RADIUS)) + (
-    "SELECT e.moment_id, e.cluster_id, e.prototype_no, e.distance, "
-    + ", ".join(f"p.{c} AS {c}_b" for c in rec.FEATURES)
-    + " FROM exact_pairs e JOIN prototypes p ON p.cluster_id = e.cluster_id AND p.prototype_no = e.prototype_no"
-)
 
-ATTACH_RECORD_SQL = sql.with_ctes(
-    *sql.ENCODING_CTES[:4],
-    sql.raw_cte("raw_kept", "records", "moment_id", keep=rec.FEATURES),
-    sql.encoded_cte("encoded_kept", "raw_kept", "moment_id", keep=rec.FEATURES),
-    *sql.PROTOTYPE_CTES,
-    *sql.ENCODED_PROTOTYPES,
-    sql.NORMAL_IDS,
-    sql.exact_pairs_cte(RADIUS, "encoded_kept", rec.FEATURES),
-) + f"SELECT moment_id, cluster_id, prototype_no, distance, {_FEATS} FROM exact_pairs"
+def attach_prototype_sql(radius: float = RADIUS) -> str:
+    return sql.with_ctes(*_EXACT_BASE, sql.exact_pairs_cte(radius)) + (
+        "SELECT e.moment_id, e.cluster_id, e.prototype_no, e.distance, "
+        + ", ".join(f"p.{c} AS {c}_b" for c in rec.FEATURES)
+        + " FROM exact_pairs e JOIN prototypes p ON p.cluster_id = e.cluster_id AND p.prototype_no = e.prototype_no"
+    )
+
+
+def attach_record_sql(radius: float = RADIUS) -> str:
+    return sql.with_ctes(
+        *sql.ENCODING_CTES[:4],
+        sql.raw_cte("raw_kept", "records", "moment_id", keep=rec.FEATURES),
+        sql.encoded_cte("encoded_kept", "raw_kept", "moment_id", keep=rec.FEATURES),
+        *sql.PROTOTYPE_CTES,
+        *sql.ENCODED_PROTOTYPES,
+        sql.NORMAL_IDS,
+        sql.exact_pairs_cte(radius, "encoded_kept", rec.FEATURES),
+    ) + f"SELECT moment_id, cluster_id, prototype_no, distance, {_FEATS} FROM exact_pairs"
+
+
+ATTACH_PROTOTYPE_SQL = attach_prototype_sql()
+ATTACH_RECORD_SQL = attach_record_sql()
 
 DISTINCT_ROWS_SQL = sql.with_ctes(sql.RECORDS) + f"SELECT DISTINCT {_RECORD_COLS} FROM records"
 

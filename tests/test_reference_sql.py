@@ -89,6 +89,18 @@ WIDE_CASES = {
         lambda spark, base: automatic.exact_radius_join(spark, base, radius=WIDE),
         automatic.exact_pairs_sql(WIDE),
     ),
+    "attach_prototype": (
+        lambda spark, base: automatic.attach_prototype(spark, base, radius=WIDE),
+        automatic.attach_prototype_sql(WIDE),
+    ),
+    "attach_record": (
+        lambda spark, base: automatic.attach_record(spark, base, radius=WIDE),
+        automatic.attach_record_sql(WIDE),
+    ),
+    "radius_join": (
+        lambda spark, base: hashing.radius_join(spark, base, radius=WIDE),
+        hashing.radius_join_sql(WIDE),
+    ),
     "match_probes": (
         lambda spark, base: similarity.match_probes(spark, base, radius=WIDE),
         similarity._probe_pairs_sql(WIDE),
