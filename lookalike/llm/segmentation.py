@@ -3,29 +3,33 @@
 A forward Viterbi pass gives the best score of every prefix. Going back from
 the end, these scores are exact estimates of what is still to come, so an A*
 search gives out segmentations in order of their score. Pieces never reach
-across the start of a word, so each distinct word is searched once, and the
-best segmentations of a text follow from those of its words.
+across the start of a word, so the best segmentations of a text follow from
+those of its words: the pass covers all distinct words of a slice at once, and
+the search runs for the words where another choice costs least.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookalike.llm.text import BYTE_CODES, buffers, prefix_hashes, slices, span_hashes
+from lookalike.llm.text import BYTE_CODES, buffers, positions, prefix_hashes, slices, span_hashes
 
 #: How much worse than the worst piece a byte of an unknown character is.
 BYTE_PENALTY = 10.0
 #: Scores below this mark pieces that a model never forms by itself.
 NEVER = -1e8
-#: Words whose segmentations a task remembers.
-REMEMBERED = 300_000
+#: Bytes of a word up to which words are searched together.
+WIDEST = 48
+LAST_BITS = np.uint64((1 << 20) - 1)
 ENCODED = "rank int, score double, n_pieces long, ids binary"
 
 
@@ -50,49 +54,133 @@ class Pieces:
             self.spelled.append(content)
         if len(self.bytes) < 256:
             raise ValueError("the model has no pieces for single bytes, so not every text could be encoded")
-        #: Every beginning of a piece, with the piece if it is one.
-        self.table: dict[bytes, tuple[int, float] | None] = {p[:k]: None for p in self.scores for k in range(1, len(p))} | self.scores
+        #: Finds all pieces within a word, in order of their ends.
+        self.matcher = ahocorasick.Automaton()
+        for content, (i, score) in self.scores.items():
+            text = content.decode()
+            self.matcher.add_word(text, (len(text), score, (i,)))
+        self.matcher.make_automaton()
+        self.characters = {text for text in self.matcher.keys() if len(text) == 1}
         self.unknown = min((score for _, score in self.scores.values() if score > NEVER), default=0.0) - BYTE_PENALTY
-        self.known: dict[int, list[tuple[float, tuple[int, ...]]]] = {}
+        # The same pieces by hash; a one-byte character that the model lacks counts as a piece too.
+        table = {bytes([x]): (self.bytes[x], self.unknown) for x in range(128)} | self.scores
+        text = np.frombuffer(b"".join(table), np.uint8)
+        ends = np.cumsum([len(content) for content in table])
+        hashes = span_hashes(prefix_hashes(BYTE_CODES[text]), np.append(0, ends[:-1]), ends)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids, self.weights = (np.array(column)[order] for column in zip(*table.values()))
+        self.longest = max(len(content) for content in table)
+        #: Whether any piece has these last bits of a hash, which settles most lookups.
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[self.hashes & LAST_BITS] = True
 
     def segment(self, word: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations with their scores, best first; ties in a fixed order."""
-        end, scores, table = len(word), self.scores, self.table
-        best = [0.0] + [-np.inf] * end
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(end + 1)]
-        for a in range(end):
-            if best[a] == -np.inf:
-                continue
-            lead, so_far = word[a], best[a]
-            width = 1 if lead < 0xC0 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4
-            for b in range(a + 1, end + 1):
-                found = table.get(word[a:b], False)
-                if found:
-                    into[b].append((a, found[1], found[:1]))
-                    if so_far + found[1] > best[b]:
-                        best[b] = so_far + found[1]
-                elif found is False:
-                    break
-            if word[a : a + width] not in scores:
-                b, cost = a + width, self.unknown * width
-                into[b].append((a, cost, tuple(self.bytes[x] for x in word[a:b])))
-                best[b] = max(best[b], best[a] + cost)
-        heap, results, count = [(-best[end], 0, end, 0.0, ())], [], 0
+        text = word.decode("utf-8", "surrogateescape")
+        matches = self.matcher.iter(text)
+        lacking = set(text) - self.characters
+        if lacking:
+            spelled = {c: c.encode("utf-8", "surrogateescape") for c in lacking}
+            bytewise = [(i, (1, self.unknown * len(spelled[c]), tuple(self.bytes[x] for x in spelled[c]))) for i, c in enumerate(text) if c in lacking]
+            matches = sorted([*matches, *bytewise], key=itemgetter(0))
+        #: Best score up to each place, and the pieces that end there: their length, score and ids.
+        best = [0.0] + [-np.inf] * len(text)
+        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in best]
+        for last, piece in matches:
+            b = last + 1
+            into[b].append(piece)
+            score = best[b - piece[0]] + piece[1]
+            if score > best[b]:
+                best[b] = score
+        heap, results, count = [(-best[-1], 0, len(text), 0.0, ())], [], 0
         while heap and len(results) < n:
             estimate, _, at, behind, tail = heapq.heappop(heap)
-            if not at:
-                ids = []
-                while tail:
-                    ids += tail[0]
-                    tail = tail[1]
-                results.append((-estimate, tuple(ids)))
-                continue
-            for a, score, ids in into[at]:
-                # Of equal estimates the latest comes first, which follows one way to its end.
-                count -= 1
-                heapq.heappush(heap, (-(best[a] + score + behind), count, a, score + behind, (ids, tail)))
+            # The best way on keeps the estimate, so it would come out next: follow it, and queue only the others.
+            while at:
+                ways = into[at]
+                way = ways[0]
+                if len(ways) > 1:
+                    totals = [best[at - size] + score for size, score, _ in ways]
+                    chosen = totals.index(max(totals))
+                    way = ways[chosen]
+                    for i, (size, score, ids) in enumerate(ways):
+                        if i != chosen:
+                            count += 1
+                            heapq.heappush(heap, (-(totals[i] + behind), count, at - size, score + behind, (ids, tail)))
+                at -= way[0]
+                behind += way[1]
+                tail = (way[2], tail)
+            found = []
+            while tail:
+                found += tail[0]
+                tail = tail[1]
+            results.append((-estimate, tuple(found)))
         return results
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes belong to pieces, and to which."""
+        where = np.flatnonzero(self.likely[hashes & LAST_BITS])
+        at, known = positions(self.hashes, hashes[where])
+        return where[known], at[known]
+
+    def best(self, part: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Best segmentation of many words at once.
+
+        Gives each word's score, what its second best loses against it, and how
+        many ids it has, followed by the ids of all words.
+        """
+        sums, widths = prefix_hashes(BYTE_CODES[part]), stops - starts
+        # Words that are very long or hold a longer character that the model lacks are searched one by one.
+        leads = np.flatnonzero(part >= 0xC0)
+        chars = leads + 2 + (part[leads] >= 0xE0) + (part[leads] >= 0xF0)
+        fits = chars <= len(part)
+        lacking = np.zeros(len(part) + 1, np.int64)
+        lacking[leads + 1] = 1
+        lacking[leads[fits][self._find(span_hashes(sums, leads[fits], chars[fits]))[0]] + 1] = 0
+        lacking = np.cumsum(lacking)
+        alone = (widths > WIDEST) | (lacking[stops] > lacking[starts])
+        order = np.flatnonzero(~alone)
+        order = order[np.argsort(-widths[order], kind="stable")]
+        begin, width = starts[order], widths[order]
+        widest = int(width[0]) if len(width) else 0
+        first = np.full((widest + 1, len(order)), -np.inf)
+        first[0] = 0
+        second, piece, back = np.full_like(first, -np.inf), np.zeros(first.shape, np.int64), np.zeros(first.shape, np.int64)
+        for end in range(1, widest + 1):
+            reach = begin[: np.searchsorted(-width, -end, "right")] + end
+            for size in range(1, min(end, self.longest) + 1):
+                i, at = self._find(span_hashes(sums, reach - size, reach))
+                score, other = first[end - size, i] + self.weights[at], second[end - size, i] + self.weights[at]
+                so_far = first[end, i]
+                second[end, i] = np.maximum(np.maximum(second[end, i], other), np.minimum(so_far, score))
+                better = score > so_far
+                i, at = i[better], at[better]
+                first[end, i], piece[end, i], back[end, i] = score[better], self.ids[at], size
+        top, loss, sizes = np.zeros(len(starts)), np.full(len(starts), np.inf), np.zeros(len(starts), np.int64)
+        every = np.arange(len(order))
+        top[order] = first[width, every]
+        loss[order] = top[order] - second[width, every]
+        at, steps = width.copy(), []
+        while len(every):
+            steps.append((order[every], piece[at[every], every]))
+            sizes[order[every]] += 1
+            at[every] -= back[at[every], every]
+            every = every[at[every] > 0]
+        single = {}
+        for i in np.flatnonzero(alone).tolist():
+            found = self.segment(part[starts[i] : stops[i]].tobytes(), 2)
+            top[i], single[i], sizes[i] = *found[0], len(found[0][1])
+            if len(found) > 1:
+                loss[i] = top[i] - found[1][0]
+        ends = np.cumsum(sizes)
+        ids = np.zeros(int(sizes.sum()), np.uint32)
+        for k, (words, chosen) in enumerate(steps, 1):
+            ids[ends[words] - k] = chosen
+        for i, chosen in single.items():
+            ids[ends[i] - sizes[i] : ends[i]] = chosen
+        return top, loss, sizes, ids
+
     def texts(self, column: pa.Array, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """The ``n`` best segmentations of each text."""
         data, offsets = buffers(column)
@@ -106,48 +194,34 @@ class Pieces:
             edge[ends] = True
             starts = np.flatnonzero(edge[:-1] | space & ~np.append(False, space[:-1]))
             stops = np.append(starts[1:], len(part))[: len(starts)]
-            keys, first, back = np.unique(span_hashes(prefix_hashes(BYTE_CODES[part]), starts, stops), return_index=True, return_inverse=True)
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            words = []
-            for key, lo, hi in zip(keys.tolist(), starts[first].tolist(), stops[first].tolist()):
-                found = self.known.get(key)
-                if found is None:
-                    found = self.known[key] = self.segment(part[lo:hi].tobytes(), n)
-                words.append(found)
-            if not words:
-                yield from ([(0.0, np.zeros(0, np.uint32))] for _ in range(b - a))
-                continue
-            top = np.array([w[0][0] for w in words])[back]
-            loss = np.array([w[0][0] - w[1][0] if len(w) > 1 else np.inf for w in words])[back]
-            sizes = np.array([len(w[0][1]) for w in words])
-            pool = np.fromiter((i for w in words for i in w[0][1]), np.uint32, int(sizes.sum()))
+            _, first, back = np.unique(span_hashes(prefix_hashes(BYTE_CODES[part]), starts, stops), return_index=True, return_inverse=True)
+            top, loss, sizes, pool = self.best(part, starts[first], stops[first])
+            top, loss = top[back], loss[back]
             total = np.append(0, np.cumsum(sizes[back]))
             ids = pool[np.arange(total[-1]) + np.repeat((np.cumsum(sizes) - sizes)[back] - total[:-1], sizes[back])]
             bounds = np.searchsorted(starts, ends)
             for lo, hi in zip(bounds.tolist(), bounds[1:].tolist()):
-                own = ids[total[lo] : total[hi]]
-                results = [(float(top[lo:hi].sum()), own)]
-                for cost, chosen in self._others(words, back[lo:hi], loss[lo:hi], n):
+                own, score, results = ids[total[lo] : total[hi]], float(top[lo:hi].sum()), []
+                # The next best segmentations differ from the best in the words where that costs least.
+                where = np.argpartition(loss[lo:hi], n - 2)[: n - 1] if hi - lo >= n > 1 else np.arange(hi - lo if n > 1 else 0)
+                where = lo + np.sort(where[np.isfinite(loss[lo:hi][where])])
+                words = {i: self.segment(part[starts[i] : stops[i]].tobytes(), n) for i in where.tolist()}
+                for cost, chosen in self._choices(words, n):
                     parts, at = [], 0
-                    for i, k in sorted(chosen):
-                        parts += [own[at : total[lo + i] - total[lo]], np.array(words[back[lo + i]][k][1], np.uint32)]
-                        at = total[lo + i + 1] - total[lo]
-                    results.append((results[0][0] - cost, np.concatenate([*parts, own[at:]])))
+                    for i, ids_of_word in chosen:
+                        parts += [own[at : total[i] - total[lo]], np.array(ids_of_word, np.uint32)]
+                        at = total[i + 1] - total[lo]
+                    results.append((score - cost, np.concatenate([*parts, own[at:]])))
                 yield results
 
     @staticmethod
-    def _others(words: list, of: np.ndarray, loss: np.ndarray, n: int) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
-        """What the next best choices over all words cost; they differ from the best where that costs least."""
-        if n < 2 or not len(loss):
-            return []
-        where = np.argpartition(loss, n - 2)[: n - 1] if len(loss) >= n else np.arange(len(loss))
-        choices: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for i in np.sort(where[np.isfinite(loss[where])]).tolist():
-            word = words[of[i]]
-            more = [(cost + word[0][0] - word[k][0], (*chosen, (i, k)) if k else chosen) for cost, chosen in choices for k in range(len(word))]
-            choices = heapq.nsmallest(n, more)
-        return choices[1:]
+    def _choices(words: dict[int, list[tuple[float, tuple[int, ...]]]], n: int) -> list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]]:
+        """The ``n`` cheapest ways to choose one segmentation for each of the words, and what they cost."""
+        choices: list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]] = [(0.0, ())]
+        for i, found in words.items():
+            more = [(cost + found[0][0] - score, (*chosen, (i, ids))) for cost, chosen in choices for score, ids in found]
+            choices = heapq.nsmallest(n, more, key=itemgetter(0))
+        return choices
 
 
 _models: dict[str, Pieces] = {}
