@@ -29,29 +29,41 @@ BYTE_PENALTY = 10.0
 NEVER = -1e8
 #: Bytes of a word up to which words are searched together.
 WIDEST = 48
+#: Bytes of results that a task gathers before it passes them on.
+BATCH_BYTES = 1 << 22
 LAST_BITS = np.uint64((1 << 20) - 1)
 ENCODED = "rank int, score double, n_pieces long, ids binary"
 
 
+def _processor(model: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model)
+
+
+def spellings(model: str) -> list[bytes]:
+    """The bytes that each id stands for; control pieces stand for none."""
+    processor = _processor(model)
+
+    def spelling(i: int) -> bytes:
+        piece = processor.id_to_piece(i)
+        if processor.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        return b"" if processor.is_control(i) or processor.is_unknown(i) else piece.replace("▁", " ").encode()
+
+    return [spelling(i) for i in range(processor.get_piece_size())]
+
+
 class Pieces:
     """Pieces of a model as bytes, with a space in place of the model's word mark."""
 
     def __init__(self, model: str):
-        processor = sentencepiece.SentencePieceProcessor(model_file=model)
-        self.spelled: list[bytes] = []
         self.scores: dict[bytes, tuple[int, float]] = {}
         self.bytes: dict[int, int] = {}
-        for i in range(processor.get_piece_size()):
-            piece = processor.id_to_piece(i)
-            content = piece.replace("▁", " ").encode()
+        processor = _processor(model)
+        for i, content in enumerate(spellings(model)):
             if processor.is_byte(i):
-                content = bytes([int(piece[3:5], 16)])
                 self.bytes[content[0]] = i
-            elif processor.is_control(i) or processor.is_unknown(i):
-                content = b""
-            elif b" " not in content.lstrip(b" "):
+            elif content and b" " not in content.lstrip(b" "):
                 self.scores[content] = (i, processor.get_score(i))
-            self.spelled.append(content)
         if len(self.bytes) < 256:
             raise ValueError("the model has no pieces for single bytes, so not every text could be encoded")
         #: Finds all pieces within a word, in order of their ends.
@@ -70,7 +82,7 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.ids, self.weights = (np.array(column)[order] for column in zip(*table.values()))
-        self.longest = max(len(content) for content in table)
+        self.longest = min(WIDEST, max(len(content) for content in table))
         #: Whether any piece has these last bits of a hash, which settles most lookups.
         self.likely = np.zeros(1 << 20, bool)
         self.likely[self.hashes & LAST_BITS] = True
@@ -146,7 +158,7 @@ class Pieces:
         widest = int(width[0]) if len(width) else 0
         first = np.full((widest + 1, len(order)), -np.inf)
         first[0] = 0
-        second, piece, back = np.full_like(first, -np.inf), np.zeros(first.shape, np.int64), np.zeros(first.shape, np.int64)
+        second, piece, back = np.full_like(first, -np.inf), np.zeros(first.shape, np.int32), np.zeros(first.shape, np.uint8)
         for end in range(1, widest + 1):
             reach = begin[: np.searchsorted(-width, -end, "right")] + end
             for size in range(1, min(end, self.longest) + 1):
@@ -257,7 +269,7 @@ def encode_pieces(documents: DataFrame, model: str, n: int = 1, id_col: str = "d
                 for rank, (score, ids) in enumerate(found, 1):
                     rows.append((i, rank, score, ids.astype("<u4").tobytes()))
                     size += 4 * len(ids)
-                if size > 1 << 22:
+                if size > BATCH_BYTES:
                     yield flush()
                     rows, size = [], 0
             yield flush()
@@ -271,16 +283,25 @@ def decode_pieces(encoded: DataFrame, model: str, ids_col: str = "ids", text_col
     kept = [name for name in encoded.columns if name not in (ids_col, text_col)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = _pieces(model).spelled
+        spelled = spellings(model)
         sizes = np.array([len(x) for x in spelled], np.int64)
         pool, begins = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(sizes) - sizes
+
+        def rows(batch: pa.RecordBatch, first: int, texts: list[str | None]) -> pa.RecordBatch:
+            part = batch.slice(first, len(texts))
+            return pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), pa.array(texts, pa.string())], names=[*kept, text_col])
+
         for batch in batches:
-            texts = []
+            first, texts, held = 0, [], 0
             for value in batch.column(ids_col):
                 ids = np.frombuffer(value.as_buffer(), "<u4") if value.is_valid else np.zeros(0, np.uint32)
                 long = sizes[ids]
                 at = np.arange(long.sum()) + np.repeat(begins[ids] - (np.cumsum(long) - long), long)
                 texts.append(pool[at][1:].tobytes().decode() if value.is_valid else None)
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(texts, pa.string())], names=[*kept, text_col])
+                held += len(at)
+                if held > BATCH_BYTES:
+                    yield rows(batch, first, texts)
+                    first, texts, held = first + len(texts), [], 0
+            yield rows(batch, first, texts)
 
     return encoded.mapInArrow(decode, encoded.select(kept).schema.add(text_col, "string"))

@@ -17,7 +17,7 @@ from lookalike.llm.merge import decode, front_code, merge_runs
 from lookalike.llm.neighbours import nearest_vectors
 from lookalike.llm.packing import pack_documents
 from lookalike.llm.quality import fit_quality
-from lookalike.llm.segmentation import Pieces, decode_pieces, encode_pieces
+from lookalike.llm.segmentation import Pieces, decode_pieces, encode_pieces, spellings
 from lookalike.llm.vectors import link_vectors
 
 # Made-up texts with spaces of all kinds, markup, several scripts, and nothing at all.
@@ -63,7 +63,7 @@ def test_packing_keeps_every_token_once(spark):
 
 def test_pieces_are_the_best_and_decode_exactly(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = Pieces(model)
+    pieces, spelled = Pieces(model), spellings(model)
 
     def every(word: bytes) -> list[float]:
         if not word:
@@ -74,7 +74,7 @@ def test_pieces_are_the_best_and_decode_exactly(spark):
     for word in (b" there", b" abcab", b" the"):
         found = pieces.segment(word, 6)
         assert [s for s, _ in found] == pytest.approx(every(word)[:6])
-        assert all(b"".join(pieces.spelled[i] for i in ids) == word for _, ids in found)
+        assert all(b"".join(spelled[i] for i in ids) == word for _, ids in found)
     documents = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     rows = decode_pieces(encode_pieces(documents, model, n=3), model).collect()
     assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
