@@ -36,9 +36,8 @@ from lookalike.plans.common import (
     encoded_prototypes,
     fit_features,
     materialise,
+    models_for,
     run_dir,
-    stored_features,
-    stored_hashes,
 )
 from lookalike.sources import records as rec
 from lookalike.sources.sinks import overwrite_table
@@ -172,16 +171,17 @@ def match_prototypes(
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
     out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Normal sessions within ``radius`` of an anomaly-cluster prototype (hashed search).
 
     Fits and saves the feature and hash models, reloads them, matches, and
-    writes the pair table in replace mode; returns the written pairs.
+    writes the pair table in replace mode; returns the written pairs. With
+    ``model_dir``, the models saved there by the training job are used instead.
     """
     inputs = Inputs(spark, base_dir)
     out = run_dir(spark, "match_prototypes", out_dir)
-    model = stored_features(inputs, f"{out}/feature_model")
-    hashes = stored_hashes(spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
+    model, hashes = models_for(inputs, out, model_dir, num_tables, bucket_length, seed)
     prototypes = materialise(build_prototypes(inputs, out), f"{out}/prototypes")
     pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=False, out=out)
     return overwrite_table(pairs, f"{out}/pairs")
@@ -263,9 +263,18 @@ def comparison_report(
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
     out_dir: str | None = None,
+    model_dir: str | None = None,
+    run_folder: str | None = None,
 ) -> DataFrame:
-    """One wide row per hashed prototype match, written in replace mode."""
-    return automatic_comparison_run(spark, base_dir, radius, num_tables, bucket_length, seed, out_dir)
+    """One wide row per hashed prototype match, written in replace mode.
+
+    ``run_folder`` names the folder of an earlier :func:`automatic_comparison_run`;
+    the report then comes from the tables written there, without matching again.
+    """
+    if run_folder is None:
+        return automatic_comparison_run(spark, base_dir, radius, num_tables, bucket_length, seed, out_dir, model_dir)
+    pairs, prototypes = (spark.read.parquet(f"{run_folder}/{name}") for name in ("pairs_with_records", "prototypes"))
+    return overwrite_table(wide_report(pairs, prototypes, rec.FEATURES), f"{run_dir(spark, 'comparison_report', out_dir)}/report")
 
 
 def automatic_comparison_run(
@@ -276,16 +285,17 @@ def automatic_comparison_run(
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
     out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Prototypes, pairs and report, each written as a table; returns the report.
 
     Every step continues from the table written by the step before it, so the
-    three tables agree and a rerun replaces all of them.
+    three tables agree and a rerun replaces all of them. With ``model_dir``, the
+    models saved there are used instead of fitting new ones.
     """
     inputs = Inputs(spark, base_dir)
     out = run_dir(spark, "automatic_comparison_run", out_dir)
-    model = stored_features(inputs, f"{out}/feature_model")
-    hashes = stored_hashes(spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
+    model, hashes = models_for(inputs, out, model_dir, num_tables, bucket_length, seed)
     prototypes = overwrite_table(build_prototypes(inputs, out), f"{out}/prototypes")
     pairs = _prototype_pairs(inputs, model, prototypes, radius, hashes, keep_records=True, out=out)
     pairs = overwrite_table(pairs, f"{out}/pairs_with_records")

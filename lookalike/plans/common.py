@@ -54,8 +54,8 @@ class Inputs:
     def records(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return rec.moment_records(self.moments, extra)
 
-    def point_records(self) -> DataFrame:
-        return rec.reference_records(self.points)
+    def point_records(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        return rec.reference_records(self.points, extra)
 
 
 def fit_features(inputs: Inputs) -> FeatureModel:
@@ -82,6 +82,21 @@ def stored_hashes(
     return load_hash_model(spark, path)
 
 
+def load_models(spark: SparkSession, model_dir: str) -> tuple[FeatureModel, HashModel]:
+    """The ``feature_model`` and ``hash_model`` that a training job saved below ``model_dir``."""
+    return load_feature_model(spark, f"{model_dir}/feature_model"), load_hash_model(spark, f"{model_dir}/hash_model")
+
+
+def models_for(
+    inputs: Inputs, out: str, model_dir: str | None, num_tables: int, bucket_length: float, seed: int
+) -> tuple[FeatureModel, HashModel]:
+    """Saved models if ``model_dir`` is given; else both are fitted, saved below ``out`` and loaded back."""
+    if model_dir is not None:
+        return load_models(inputs.spark, model_dir)
+    model = stored_features(inputs, f"{out}/feature_model")
+    return model, stored_hashes(inputs.spark, model.dim, f"{out}/hash_model", num_tables, bucket_length, seed)
+
+
 def encoded_prototypes(model: FeatureModel, prototypes: DataFrame) -> DataFrame:
     """``(proto_key, features, cluster_id, prototype_no)`` of the encodable prototypes."""
     keyed = prototypes.withColumn(
@@ -93,17 +108,17 @@ def encoded_prototypes(model: FeatureModel, prototypes: DataFrame) -> DataFrame:
 def query_point(model: FeatureModel, inputs: Inputs, hashes: HashModel | None = None):
     """The encoded reference point with the smallest ``point_id`` (features and buckets).
 
-    Only this one row, sized by the feature count, reaches the driver.
+    Of a point submitted more than once, the latest encodable row counts. Only this one row, sized by the feature count, reaches the driver.
     """
-    points = inputs.point_records()
+    points = inputs.point_records(extra=("submitted_at",))
     first_id = points.agg(F.min("point_id")).collect()[0][0]
     if first_id is None:
         raise ValueError("reference_points is empty: there is no query point")
-    enc = model.encode(points.where(F.col("point_id") == F.lit(first_id)), id_col="point_id")
+    enc = model.encode(points.where(F.col("point_id") == F.lit(first_id)), id_col="point_id", keep=("submitted_at",))
     cols = [F.col("features")]
     if hashes is not None:
         cols.append(hashes.signature("features").alias("hashes"))
-    row = enc.select(*cols).limit(1).collect()
+    row = enc.orderBy(F.col("submitted_at").desc_nulls_last(), F.col("features").desc()).select(*cols).limit(1).collect()
     if not row:
         raise ValueError(f"query point {first_id} cannot be encoded (NULL, NaN or unseen value)")
     feats = list(row[0]["features"])

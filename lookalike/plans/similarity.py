@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lookalike.operators import audit
 from lookalike.operators import search
-from lookalike.operators.features import FeatureModel, load_feature_model
-from lookalike.operators.hashing import HashModel, load_hash_model
+from lookalike.operators.features import FeatureModel
+from lookalike.operators.hashing import HashModel
 from lookalike.plans import sql_parts as sql
 from lookalike.plans.common import (
     BUCKET_LENGTH,
@@ -26,6 +26,7 @@ from lookalike.plans.common import (
     SEED,
     Inputs,
     fit_features,
+    load_models,
     materialise,
     query_point,
     run_dir,
@@ -121,8 +122,7 @@ def similarity_run(
 
         model_dir = f"{out}/models"
         train_models(inputs, model_dir)
-    model = load_feature_model(spark, f"{model_dir}/feature_model")
-    hashes = load_hash_model(spark, f"{model_dir}/hash_model")
+    model, hashes = load_models(spark, model_dir)
     pairs = _probe_pairs(inputs, model, hashes, value, n, radius, out)
     return overwrite_table(pairs, f"{out}/pairs")
 
@@ -170,9 +170,12 @@ def recall_audit(
     return audit.recall_audit(encoded, probes, hashes, radius, rec.ID, "probe_id")
 
 
-def _hashed_query(inputs: Inputs, num_tables: int, bucket_length: float, seed: int):
-    model = fit_features(inputs)
-    hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+def _hashed_query(inputs: Inputs, num_tables: int, bucket_length: float, seed: int, model_dir: str | None):
+    if model_dir is None:
+        model = fit_features(inputs)
+        hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+    else:
+        model, hashes = load_models(inputs.spark, model_dir)
     point, point_hashes = query_point(model, inputs, hashes)
     return model, hashes, point, point_hashes
 
@@ -184,10 +187,14 @@ def nearest_neighbors(
     num_tables: int = NUM_TABLES,
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The ``k`` nearest sessions among those sharing a bucket with the query point."""
+    """The ``k`` nearest sessions among those sharing a bucket with the query point.
+
+    With ``model_dir``, the models saved there are used instead of fitting new ones.
+    """
     inputs = Inputs(spark, base_dir)
-    model, hashes, point, point_hashes = _hashed_query(inputs, num_tables, bucket_length, seed)
+    model, hashes, point, point_hashes = _hashed_query(inputs, num_tables, bucket_length, seed, model_dir)
     encoded = model.encode(inputs.records())
     return search.hashed_nearest(encoded, point, point_hashes, hashes, k, rec.ID)
 
@@ -200,9 +207,10 @@ def match_record(
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
     out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Neighbour mode: the ``k`` sessions nearest to the query point; the table is replaced."""
-    result = nearest_neighbors(spark, base_dir, k, num_tables, bucket_length, seed)
+    result = nearest_neighbors(spark, base_dir, k, num_tables, bucket_length, seed, model_dir)
     return overwrite_table(result, f"{run_dir(spark, 'match_record', out_dir)}/neighbours")
 
 
@@ -230,11 +238,16 @@ def neighbors_many_queries(
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
 ) -> DataFrame:
-    """The ``k`` hashed nearest sessions for every encodable reference point at once."""
+    """The ``k`` hashed nearest sessions for every encodable reference point at once.
+
+    Of a point submitted more than once, the latest encodable row counts.
+    """
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
     hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
-    queries = model.encode(inputs.point_records(), id_col="point_id").dropDuplicates(["point_id"])
+    points = model.encode(inputs.point_records(extra=("submitted_at",)), id_col="point_id", keep=("submitted_at",))
+    latest = F.max(F.struct("submitted_at", "features"))["features"]
+    queries = points.groupBy("point_id").agg(latest.alias("features"))
     queries = materialise(queries, f"{run_dir(spark, 'neighbors_many_queries')}/queries")
     encoded = model.encode(inputs.records())
     return search.hashed_nearest_many(encoded, queries, hashes, k, rec.ID, "point_id")

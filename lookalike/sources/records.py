@@ -54,9 +54,9 @@ def moment_records(moments: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     return record_rows(moments, ID, extra)
 
 
-def reference_records(points: DataFrame) -> DataFrame:
+def reference_records(points: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Analyst-given comparison points in record shape, keyed by ``point_id``."""
-    return record_rows(points, "point_id")
+    return record_rows(points, "point_id", extra)
 
 
 def current_scores(scores: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lookalike.operators.search import exact_radius_join as exact_join
-from lookalike.plans import automatic, similarity, training
+from lookalike.operators.features import FeatureModel
+from lookalike.plans import automatic, similarity, tables, training
 from lookalike.plans.common import Inputs, fit_features
 from lookalike.sources.tables import load
 
@@ -83,3 +86,58 @@ def test_training_appends_one_metric_row(spark, data_dir, scratch_dir):
     assert sorted(map(tuple, after.exceptAll(spark.createDataFrame(row, after.schema)).collect())) == sorted(
         map(tuple, earlier.collect())
     )
+
+
+def test_jobs_continue_from_saved_models_and_tables(spark, data_dir, scratch_dir, monkeypatch):
+    base, models = f"{data_dir}/sf0.001", f"{scratch_dir}/models"
+    training.train_models(Inputs(spark, base), models)
+    fitted = _keys(automatic.match_prototypes(spark, base, radius=2.0), KEY)
+    neighbours = similarity.match_record(spark, base).collect()
+
+    def refit(*_):
+        raise AssertionError("saved models must not be fitted again")
+
+    monkeypatch.setattr(FeatureModel, "fit", refit)
+    assert _keys(automatic.match_prototypes(spark, base, radius=2.0, model_dir=models), KEY) == fitted
+    assert similarity.match_record(spark, base, model_dir=models).collect() == neighbours
+    run = automatic.automatic_comparison_run(spark, base, radius=2.0, model_dir=models, out_dir=f"{scratch_dir}/run")
+    monkeypatch.setattr(automatic, "_prototype_pairs", refit)
+    report = automatic.comparison_report(spark, base, run_folder=f"{scratch_dir}/run")
+    assert report.columns == run.columns and report.count() > 0
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, run.collect()))
+
+
+def test_a_point_submitted_again_counts_with_its_latest_values(spark, data_dir, scratch_dir):
+    # Made up: the first point is submitted again a day later with the values of another one.
+    base = f"{data_dir}/sf0.001"
+    points = load(spark, base, "reference_points")
+    model = fit_features(Inputs(spark, base))
+    good = model.encode(Inputs(spark, base).point_records(), id_col="point_id").orderBy("point_id").collect()
+    first, other = good[0].point_id, good[-1].point_id
+    later = F.lit("2030-01-01").cast(points.schema["submitted_at"].dataType)
+    again = points.where(F.col("point_id") == other).withColumns({"point_id": F.lit(first), "submitted_at": later})
+    points.where(F.col("point_id").isin(first, other)).unionByName(again).write.parquet(f"{scratch_dir}/reference_points.parquet")
+    load(spark, base, "moments").write.parquet(f"{scratch_dir}/moments.parquet")
+    found = {}
+    for r in similarity.neighbors_many_queries(spark, scratch_dir, k=5).orderBy("point_id", "rank").collect():
+        found.setdefault(r.point_id, []).append((r.moment_id, r.distance))
+    assert found[first] == found[other]
+    nearest = similarity.match_record(spark, scratch_dir, k=5).orderBy("distance", "moment_id").collect()
+    assert [r.moment_id for r in nearest] == [i for i, _ in found[first]]
+    assert [r.distance for r in nearest] == pytest.approx([d for _, d in found[first]])
+
+
+def test_similarity_of_any_select_finds_every_pair(spark, data_dir):
+    base, radius = f"{data_dir}/sf0.001", 0.3
+    found = tables.sql_similarity_run(spark, base, radius=radius).collect()
+    turned = "SELECT order_year, o_totalprice, order_day, o_orderkey, order_month, o_orderpriority, order_hour, o_orderstatus FROM ({})"
+    same = tables.sql_similarity_run(spark, base, turned.format(tables.ORDERS), turned.format(tables.FINISHED_ORDERS), radius=radius).collect()
+    assert sorted(found) == sorted(same)
+    rows = spark.sql(tables.ORDERS)
+    encoded = FeatureModel.fit(rows, "o_orderkey").encode(rows).join(rows.select("o_orderkey", "o_orderstatus"), "o_orderkey").collect()
+    ids, x = np.array([r.o_orderkey for r in encoded]), np.array([r.features for r in encoded])
+    probes = np.flatnonzero([r.o_orderstatus == "F" for r in encoded])
+    near = np.sqrt(((x[:, None] - x[None, probes]) ** 2).sum(2)) < radius
+    expected = {(int(ids[a]), int(ids[probes[b]])) for a, b in zip(*np.nonzero(near))}
+    assert len(expected) > len(probes)
+    assert {(r.id_a, r.id_b) for r in found} == expected
