@@ -80,8 +80,12 @@ def replies(kind: int, shards: list[int], parts: list[tuple[np.ndarray, ...]]) -
     })
 
 
-def find_shared(table: pa.Table) -> pa.Table:
-    """Tell each shard which of its keys stand in other shards too, or more than once in one."""
+def find_shared(table: pa.Table, *, kind: int = 0, bound: int = 0) -> pa.Table:
+    """Tell each shard which of its keys stand in other shards too, or more than once in one.
+
+    Keys may bring weights as their paths; those that weigh more than ``bound``
+    in all shards together are marked as forks.
+    """
     parts, often = unpack(table.column("keys")), unpack(table.column("owners"), np.bool_)
     keys, often = joined(parts), joined(often, np.bool_)
     order = np.argsort(keys, kind="stable")
@@ -90,9 +94,12 @@ def find_shared(table: pa.Table) -> pa.Table:
     shared = np.empty(len(keys), bool)
     shared[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(often[order], firsts), sizes)
     ends = np.cumsum([0, *map(len, parts)])
-    kept = [part[shared[a:b]] for part, a, b in zip(parts, ends, ends[1:])]
-    none = keys[:0]
-    return replies(0, table.column("shard").to_pylist(), [(part, none, none) for part in kept])
+    heavy = np.zeros(0, bool)
+    if "paths" in table.column_names and len(weights := joined(unpack(table.column("paths"), np.int64), np.int64)):
+        heavy = np.empty(len(keys), bool)
+        heavy[order] = np.repeat(np.add.reduceat(weights[order], firsts) > bound, sizes)
+    kept = [(part[shared[a:b]], keys[:0], heavy[a:b][shared[a:b]] if len(heavy) else heavy) for part, a, b in zip(parts, ends, ends[1:])]
+    return replies(kind, table.column("shard").to_pylist(), kept)
 
 
 def find_owners(kind: int) -> Callable[[pa.Table], pa.Table]:

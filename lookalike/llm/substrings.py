@@ -7,6 +7,10 @@ the one before, and sends these runs to the tasks that merge them. The merge
 gives out neighbours with the length of their common prefix: equal neighbours
 are repeated text. Suffixes that part behind the same point come out together,
 and only their windows are compared one by one, right there.
+
+A phrase that stands in many different texts puts all their suffixes behind one
+point. Points with more suffixes than a task should hold are left out of the
+merge: the hashes of their windows are compared instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +28,10 @@ from lookalike.llm.windows import Runs, find_runs
 
 #: Bytes whose hash marks a synchronisation point.
 GROUP = 32
+#: Bytes of different suffixes behind one point, above which their windows are spread.
+POINT_BYTES = 2 << 20
 SUFFIXES = 1
+WINDOWS = 2
 RUNS = "bucket int, shard int, rests binary, shared binary, ends binary, keys binary, often binary"
 
 
@@ -49,6 +56,8 @@ def merge_suffixes(length: int) -> Callable[[pa.Table], pa.Table]:
     """Tell each shard which windows of its suffixes are repeated, as ranges."""
 
     def merge(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() < 0:
+            return exchange.find_shared(table.select(["shard", "keys", "often"]).rename_columns(["shard", "keys", "owners"]), kind=WINDOWS)
         column = lambda name: [value.as_buffer() for value in table.column(name)]
         runs = [
             decode(rests.to_pybytes(), np.frombuffer(shared, np.int32), np.frombuffer(ends, np.int64))
@@ -118,23 +127,37 @@ def remove_repeated_substrings(
     """
     dealt, buckets = exchange.deal(documents.select(id_col, text_col), id_col, text_col)
 
-    def each(table: pa.Table, told: pa.Table | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, Runs]]:
+    bound = POINT_BYTES
+
+    def each(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, Runs]]:
         data, offsets = buffers(exchange.field(table, text_col))
-        shared = None if told is None else exchange.answers(told, 0)[0]
         for a, b in slices(offsets):
             part = data[offsets[a] : offsets[b]]
             text = np.repeat(np.arange(b - a, dtype=np.int32), np.diff(offsets[a : b + 1]))
-            runs = find_runs(BYTE_CODES[part], text, length, GROUP)
-            yield part, offsets[a : b + 1] - offsets[a], runs if shared is None else runs.where(positions(shared, runs.anchor)[1])
+            yield part, offsets[a : b + 1] - offsets[a], find_runs(BYTE_CODES[part], text, length, GROUP)
+
+    def split(table: pa.Table, told: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, Runs, Runs]]:
+        """Runs at shared points: those to merge, and those whose windows are spread."""
+        common, _, heavy = exchange.answers(told, 0)
+        for part, offsets, runs in each(table):
+            at, known = positions(common, runs.anchor)
+            spread = known & heavy[at] if len(heavy) else known
+            yield part, offsets, runs.where(known & ~spread), runs.where(spread)
 
     def points(table: pa.Table) -> pa.Table:
-        keys, counts = np.unique(joined([runs.anchor for *_, runs in each(table)]), return_counts=True)
-        return exchange.packets(table.column("shard")[0].as_py(), buckets, keys, counts > 1)
+        found = [(runs.anchor, runs.paths(length), runs.last - runs.first + (length - 1)) for *_, runs in each(table)]
+        anchors, paths, sizes = joined([x[0] for x in found]), joined([x[1] for x in found]), joined([x[2] for x in found], np.int64)
+        keys, of, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+        _, once = np.unique(paths, return_index=True)
+        weights = np.bincount(of[once], sizes[once], len(keys)).astype(np.int64)
+        return exchange.packets(table.column("shard")[0].as_py(), buckets, keys, counts > 1, weights)
 
     def suffixes(table: pa.Table, told: pa.Table) -> pa.Table:
         counts: dict[bytes, int] = {}
         keys: dict[bytes, int] = {}
-        for part, _, runs in each(table, told):
+        windows = []
+        for part, _, runs, spread in split(table, told):
+            windows.append(spread.edges(length)[2])
             raw, paths = part.tobytes(), runs.paths(length)
             for path, point, a, b in zip(paths.tolist(), runs.anchor.astype(">u8"), runs.first.tolist(), runs.last.tolist()):
                 string = point.tobytes() + raw[a : b + length - 1]
@@ -153,13 +176,20 @@ def remove_repeated_substrings(
                           np.array([counts[s] > 1 for s in strings[a:b]]).tobytes())
                 for name, value in zip(rows, values):
                     rows[name].append(value)
+        # Negative buckets compare windows; there is one per shard, as all text may lie behind such points.
+        hashes, often = np.unique(joined(windows), return_counts=True)
+        packed = exchange.packets(table.column("shard")[0].as_py(), buckets * exchange.SHARDS_PER_BUCKET, hashes, often > 1)
+        for row in packed.to_pylist():
+            for name, value in zip(rows, (~row["bucket"], row["shard"], b"", b"", b"", row["keys"], row["owners"])):
+                rows[name].append(value)
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(rows.items(), kinds)})
 
     def rewrite(table: pa.Table, told: pa.Table) -> pa.Table:
         known, ranges, _ = exchange.answers(told, SUFFIXES)
+        repeated = exchange.answers(told, WINDOWS)[0]
         rows: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-        for part, offsets, runs in each(table, told):
+        for part, offsets, runs, spread in split(table, told):
             cover = np.zeros(len(part) + 1, np.int64)
             paths = runs.paths(length)
             lowest, counts = np.searchsorted(known, paths), np.searchsorted(known, paths, "right")
@@ -168,6 +198,10 @@ def remove_repeated_substrings(
             found = ranges[np.arange(len(run)) + np.repeat(lowest - np.cumsum(counts) + counts, counts)]
             np.add.at(cover, runs.first[run] + (found >> 32), 1)
             np.add.at(cover, runs.first[run] + (found & 0xFFFFFFFF) + (length - 1), -1)
+            start, _, hashes = spread.edges(length)
+            start = start[positions(repeated, hashes)[1]]
+            cover[start] += 1
+            cover[start + length] -= 1
             gone = np.cumsum(cover)[:-1] > 0
             edge = np.zeros(len(part) + 1, bool)
             edge[offsets] = True
@@ -184,7 +218,9 @@ def remove_repeated_substrings(
 
     shards = dealt.groupBy("shard")
     with_told = lambda told: shards.cogroup(told.groupBy("shard"))
-    told = shards.applyInArrow(points, exchange.PACKETS).groupBy("bucket").applyInArrow(exchange.find_shared, exchange.REPLIES)
+    told = shards.applyInArrow(points, exchange.PACKETS).groupBy("bucket").applyInArrow(
+        lambda table: exchange.find_shared(table, bound=bound), exchange.REPLIES
+    )
     told = told.union(with_told(told).applyInArrow(suffixes, RUNS).groupBy("bucket").applyInArrow(merge_suffixes(length), exchange.REPLIES))
     id_type = documents.schema[id_col].dataType.simpleString()
     return with_told(told).applyInArrow(rewrite, f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from lookalike.llm import exchange
+from lookalike.llm import exchange, substrings
 from lookalike.llm.jaccard import link_jaccard
 from lookalike.llm.lines import remove_repeated_lines
 from lookalike.llm.passages import remove_repeated_passages
@@ -101,6 +101,32 @@ def test_substrings(documents, texts, shard_bytes):
         assert bytes(row.kept) == bytes(x for x, g in zip(b, gone) if not g)
 
 
+def test_substrings_behind_a_common_phrase(spark, monkeypatch):
+    # Made-up texts that differ but for one phrase; every 40th one stands twice.
+    draw = random.Random(12)  # gives a phrase whose hash is the smallest of most windows around it
+    phrase = draw.randbytes(60).hex()
+    data = [draw.randbytes(300).hex() + phrase + draw.randbytes(300).hex() for _ in range(6000)]
+    data += data[::40]
+    whole = substrings.merge_suffixes
+
+    def bounded(length):
+        merge = whole(length)
+
+        def check(table):
+            held = sum(len(x.as_py()) for x in table.column("rests"))
+            assert held < 2 << 20, f"one task merges {held} bytes of suffixes"
+            return merge(table)
+
+        return check
+
+    monkeypatch.setattr(substrings, "merge_suffixes", bounded)
+    rows = remove_repeated_substrings(spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")).collect()
+    copied = {text for text, n in Counter(data).items() if n > 1}
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == {
+        i: (len(text), b"") if text in copied else (0, text.encode()) for i, text in enumerate(data)
+    }
+
+
 def test_similarity_join(documents, texts, shard_bytes):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
