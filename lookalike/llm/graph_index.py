@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ import numpy as np
 BATCH = 512
 #: Places of the beam whose neighbours are looked at in one step.
 STEP = 4
+#: Queries whose matches are followed together, and places that they are compared with at once.
+CREW = 64
+BLOCK = 1 << 13
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -154,37 +158,37 @@ class SmallWorld:
             near, _ = self._search(queries, layer, near, 4, len(self.layers[layer]))
         return self._search(queries, 0, near, beam or self.beam, len(self.vectors))
 
-    def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (query, place) that the search finds with a cosine of at least ``least``.
+    def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Queries, places and their cosines, in blocks that hold each pair found with a cosine of at least ``least`` once.
 
         Behind the beam, the neighbours of every match are followed until no new
-        match turns up, however many there are.
+        match turns up, however many there are. A beam as wide as the graph
+        compares all places without a search.
         """
-        found, score = self.search(queries)
-        seen = np.zeros((len(queries), len(self.vectors)), bool)
-        row, column = np.nonzero((found >= 0) & (score >= least))
-        place = found[row, column]
-        seen[row, place] = True
-        matches = [(row, place)]
-        checked = seen.copy()
-        while len(row):
-            next_ = self.layers[0][place]
-            row = np.repeat(row, next_.shape[1])[next_.ravel() >= 0]
-            place = next_.ravel()[next_.ravel() >= 0].astype(np.int64)
-            code = np.unique(row[~checked[row, place]] * len(self.vectors) + place[~checked[row, place]])
-            row, place = code // len(self.vectors), code % len(self.vectors)
-            checked[row, place] = True
-            hit = np.zeros(len(row), bool)
-            for a in range(0, len(row), 1 << 16):
-                part = slice(a, a + (1 << 16))
-                hit[part] = np.einsum("kd,kd->k", queries[row[part]], self.vectors[place[part]]) >= least
-            row, place = row[hit], place[hit]
-            matches.append((row, place))
-        return np.concatenate([r for r, _ in matches]), np.concatenate([p for _, p in matches])
+        table, every = self.layers[0], self.beam >= len(self.vectors)
+        found, score = (None, None) if every else self.search(queries)
+        for a in range(0, len(queries), CREW):
+            crew = slice(a, a + CREW)
+            todo = np.arange(len(self.vectors)) if every else np.unique(found[crew][(found[crew] >= 0) & (score[crew] >= least)])
+            seen = np.full(len(self.vectors), every)
+            seen[todo] = True
+            while len(todo):
+                block, todo = todo[:BLOCK], todo[BLOCK:]
+                near = queries[crew] @ self.vectors[block].T
+                yield crew, block, near
+                if not every:
+                    next_ = table[block[(near >= least).any(0)]].ravel()
+                    next_ = next_[next_ >= 0]
+                    next_ = np.unique(next_[~seen[next_]])
+                    seen[next_] = True
+                    todo = np.concatenate([todo, next_])
 
     def audit(self, least: float, recall: float = 0.995, queries: int = 256, seed: int = 2) -> float:
         """Double the beam until pairs at the threshold are found; return the recall reached.
 
+        Where a wider beam would look at as many places as there are, it takes
+        in the whole graph, and nothing is missed.
+
         Each query is a vector of the graph turned away until their cosine is
         ``least``, the hardest pair to find, and is compared with all vectors.
         """
@@ -197,10 +201,12 @@ class SmallWorld:
         turned = unit(chosen * least + np.sqrt(1 - least**2) * side / np.where(length > 1e-6, length, 1)).astype(np.float32)
         true = turned @ self.vectors.T >= least - 2e-4
         while True:
-            row, place = self.within(turned, least - 2e-4)
             hits = np.zeros_like(true)
-            hits[row, place] = True
+            for crew, place, near in self.within(turned, least - 2e-4):
+                hits[crew, place] = near >= least - 2e-4
             reached = (hits & true).sum() / max(1, true.sum())
             if reached >= recall or self.beam >= len(self.vectors):
                 return float(reached)
             self.beam *= 2
+            if self.beam * self.layers[0].shape[1] >= len(self.vectors):
+                self.beam = len(self.vectors)

@@ -13,6 +13,10 @@ from lookalike.llm.graph_index import BATCH, SmallWorld, unit
 #: Vectors of one graph at most, on average, and graphs at least, so that they are built side by side.
 SHARD_VECTORS = 100_000
 LEAST_SHARDS = 4
+#: Cosines in single precision that are nearer to the threshold are computed again in double precision.
+MARGIN = 1e-5
+#: Linked pairs that a search holds before it reduces them.
+PAIRS = 1 << 20
 
 
 def usable(vector: str) -> Column:
@@ -34,12 +38,23 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("kd,kd->k", a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of linked places; ``root`` names the first place of each one's group."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root != (up := root[root])).any():
+            root[:] = up
+
+
 def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``similarity``.
 
     Each vector searches every shard's graph, whose beam is widened until an
-    audit against all vectors of the shard finds the links at the threshold. A
-    link counts only if the cosine of the original vectors confirms it. Returns
+    audit against all vectors of the shard finds the links at the threshold.
+    Close calls are decided by the cosine of the original vectors. Returns
     the id, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable) and ``kept`` for each row. Vectors that are NULL,
     zero or hold NULL or non-finite components link with nothing, nor do
@@ -75,29 +90,29 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "
         others, copies = np.frombuffer(part["vertices"], np.int64), np.frombuffer(part["copies"], np.int64)
         theirs = np.frombuffer(part["vectors"], np.float64).reshape(len(others), -1)
         own, vectors = queries.column("vertex").to_numpy(), matrix(queries.column("vector"))
-        links, left, right = np.zeros(len(own), np.int64), own.copy(), others.copy()
-        pairs = []
+        # Of the linked pairs, only the groups that they form are kept.
+        ends, links = np.concatenate([own, others]), np.zeros(len(own), np.int64)
+        root, pairs = np.arange(len(ends)), []
         for a in range(0, len(own), BATCH):
-            query, place = graph.within(unit(vectors[a : a + BATCH]), similarity - 1e-5)
-            query += a
-            true = np.zeros(len(query), bool)
-            for b in range(0, len(query), 1 << 15):
-                some = slice(b, b + (1 << 15))
-                true[some] = cosines(vectors[query[some]], theirs[place[some]]) >= similarity
-            true &= own[query] != others[place]
-            query, place = query[true], place[true]
-            np.add.at(links, query, copies[place])
-            pairs.append(np.stack([query, place]).astype(np.int32))
-        query, place = np.hstack(pairs)
-        while len(query):
-            before = left[query].sum(dtype=np.float64) + right[place].sum(dtype=np.float64)
-            np.minimum.at(right, place, left[query])
-            np.minimum.at(left, query, right[place])
-            if left[query].sum(dtype=np.float64) + right[place].sum(dtype=np.float64) == before:
-                break
-        joined, met = left != own, right != others
-        a, b = np.concatenate([own[joined], others[met], own]), np.concatenate([left[joined], right[met], own])
-        n = np.concatenate([np.zeros(joined.sum() + met.sum(), np.int64), links])
+            for crew, place, near in graph.within(unit(vectors[a : a + BATCH]), similarity - MARGIN):
+                query = np.arange(a, len(own))[:BATCH][crew]
+                hit = near >= similarity + MARGIN
+                row, column = np.nonzero(~hit & (near >= similarity - MARGIN))
+                for b in range(0, len(row), 1 << 15):
+                    i, j = row[b : b + (1 << 15)], column[b : b + (1 << 15)]
+                    hit[i, j] = cosines(vectors[query[i]], theirs[place[j]]) >= similarity
+                hit &= own[query][:, None] != others[place]
+                links[query] += hit @ copies[place]
+                row, column = np.nonzero(hit & (root[query][:, None] != root[place + len(own)]))
+                pairs.append((query[row], place[column] + len(own)))
+                if sum(len(x) for x, _ in pairs) > PAIRS:
+                    unite(root, *map(np.concatenate, zip(*pairs)))
+                    pairs.clear()
+        if pairs:
+            unite(root, *map(np.concatenate, zip(*pairs)))
+        moved = ends != ends[root]
+        a, b = np.concatenate([ends[moved], own]), np.concatenate([ends[root][moved], own])
+        n = np.concatenate([np.zeros(moved.sum(), np.int64), links])
         return pa.table({"a": a, "b": b, "links": n})
 
     graphs = cut_lineage(distinct.groupBy("length", "own").applyInArrow(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lookalike.llm.archive import capture_histories, write_archives
+from lookalike.llm.graph_index import SmallWorld, unit
 from lookalike.llm.merge import decode, front_code, merge_runs
 from lookalike.llm.neighbours import nearest_vectors
 from lookalike.llm.packing import pack_documents
 from lookalike.llm.quality import fit_quality
 from lookalike.llm.segmentation import Pieces, decode_pieces, encode_pieces, spellings
-from lookalike.llm.vectors import link_vectors
+from lookalike.llm.vectors import link_vectors, unite
 
 # Made-up texts with spaces of all kinds, markup, several scripts, and nothing at all.
 TEXTS = [None, "", " ", "a", "it's  two   spaces\n\n\nand\tlines \n x", "naïve  café  —x\x1c y", "𝄞▁ ▁▁b 漢字かな", "<|endoftext|> 12345 ...",
@@ -140,6 +142,32 @@ def test_linked_vectors(vectors):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies_is_searched_in_bounded_memory():
+    draw = np.random.default_rng(6)
+    copies = unit(1 + 0.05 * draw.normal(size=(4000, 16)))
+    graph = SmallWorld.build(copies)
+    tracemalloc.start()
+    for _ in graph.within(copies[:512], 0.9):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    assert sum(int((near >= 0.9).sum()) for *_, near in graph.within(copies[:512], 0.9)) == 512 * 4000
+
+
+def test_uniting_linked_places():
+    draw = np.random.default_rng(8)
+    a, b = draw.integers(0, 300, (2, 200))
+    expected = np.arange(300)
+    for _ in range(300):
+        for x, y in zip(a, b):
+            expected[x] = expected[y] = min(expected[x], expected[y])
+    root = np.arange(300)
+    for k in range(0, 200, 50):
+        unite(root, a[k : k + 50], b[k : k + 50])
+    assert (root == expected).all()
+
+
 def test_nearest_vectors(vectors):
     rows, table = vectors
     ids, near = _cosines(rows)
