@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookalike.llm.components import cut_lineage
-from lookalike.llm.graph_index import BATCH, SmallWorld, unit
+from lookalike.llm.graph_index import BATCH, CREW, SmallWorld, unit
 from lookalike.llm.vectors import LEAST_SHARDS, SHARD_VECTORS, cosines, matrix, usable
 
 #: Neighbours that a vector keeps, and rounds of the descent.
@@ -94,6 +94,15 @@ def build_graph(packed: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = R
     return graph
 
 
+def _reach(graph: SmallWorld, queries: np.ndarray, width: int) -> np.ndarray:
+    """Places of the ``width`` nearest vectors; a beam as wide as the graph compares all instead of walking."""
+    if graph.beam < len(graph.vectors):
+        return graph.search(queries)[0][:, :width]
+    width = min(width, len(graph.vectors))
+    parts = (queries[a : a + CREW] for a in range(0, len(queries), CREW))
+    return np.concatenate([np.argpartition(-(part @ graph.vectors.T), width - 1, axis=1)[:, :width] for part in parts])
+
+
 def nearest_vectors(
     embeddings: DataFrame, is_query: Column, k: int = 5, recall: float = 0.97, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -102,7 +111,8 @@ def nearest_vectors(
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the
     cosine of the original vectors in double precision; ties go to smaller ids.
     The search is approximate: each shard's beam is widened until a sample of
-    its vectors finds the share ``recall`` of its true neighbours. Vectors that
+    its vectors finds the share ``recall`` of its true neighbours, or, if walks
+    don't reach them, all its vectors are compared. Vectors that
     are NULL, zero or hold NULL or non-finite components take no part, and only
     vectors of one length are compared. Rows with a NULL id are left out.
     """
@@ -142,6 +152,8 @@ def nearest_vectors(
             if np.mean([np.isin(a, b).mean() for a, b in zip(true, found)]) >= recall:
                 break
             graph.beam *= 2
+            if graph.beam * links.shape[1] >= len(vectors):  # as much work as comparing all
+                graph.beam = len(vectors)
         return shard.append_column("graph", pa.array([graph.to_bytes()], pa.binary()))
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -152,7 +164,7 @@ def nearest_vectors(
         vectors, own = matrix(asked.column("vector")), asked.column("id").to_numpy()
         results = []
         for a in range(0, len(own), BATCH):
-            found = graph.search(unit(vectors[a : a + BATCH]))[0][:, : 2 * k + 2]
+            found = _reach(graph, unit(vectors[a : a + BATCH]), 2 * k + 2)
             row, column = np.nonzero(found >= 0)
             place = found[row, column]
             score = cosines(vectors[a + row], others[place])

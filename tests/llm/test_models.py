@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lookalike.llm import neighbours
 from lookalike.llm.archive import capture_histories, write_archives
 from lookalike.llm.graph_index import SmallWorld, unit
 from lookalike.llm.merge import decode, front_code, merge_runs
@@ -183,3 +184,14 @@ def test_nearest_vectors(vectors):
         assert len(answer) == 5 and [s for _, s in answer] == sorted((s for _, s in answer), reverse=True)
     assert hits >= 0.9 * 5 * len(found)
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_nearest_vectors_in_islands(spark, monkeypatch):
+    # Made-up groups, each larger than a neighbour list, so that no way leads from one to another.
+    monkeypatch.setattr(neighbours, "LEAST_SHARDS", 1)
+    draw = np.random.default_rng(9)
+    x = np.repeat(draw.normal(size=(250, 16)), 25, axis=0) + 0.01 * draw.normal(size=(6250, 16))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 25 == 0).collect()
+    assert len(found) == 250 * 5
+    assert all(r.vec_id // 25 == r.query_id // 25 for r in found)
