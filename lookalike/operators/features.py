@@ -174,6 +174,12 @@ def _index_statistics(vocab: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_bytes(vocab: DataFrame) -> dict[str, int]:
+    """Estimated in-memory size of each column's part of a vocabulary."""
+    size = F.sum(F.octet_length("label") + F.lit(_VOCAB_ROW_BYTES)).alias("size")
+    return {r.column_name: r.size for r in vocab.groupBy("column_name").agg(size).collect()}
+
+
 def _is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
 
@@ -240,8 +246,6 @@ class FeatureModel:
         vocab = _vocabulary_from_summary(summary.where(F.col("column_name").isin(cats) & F.col("label").isNotNull()))
         vocab = vocab.checkpoint()
         index_stats = {r.column_name: r for r in _index_statistics(vocab).collect()}
-        size = F.sum(F.octet_length("label") + F.lit(_VOCAB_ROW_BYTES)).alias("size")
-        vocab_bytes = {r.column_name: r.size for r in vocab.groupBy("column_name").agg(size).collect()}
         stats = []
         for s in specs:
             r = index_stats.get(s.column_name) if s.role == CATEGORICAL else numeric.get(s.column_name)
@@ -250,7 +254,7 @@ class FeatureModel:
                 continue
             constant = r.lo is not None and r.lo == r.hi
             stats.append(FeatureStat(s.position, s.column_name, s.role, r.mean, r.std, constant))
-        return cls(id_col, tuple(stats), vocab.drop("n_valid"), vocab_bytes)
+        return cls(id_col, tuple(stats), vocab.drop("n_valid"), vocabulary_bytes(vocab))
 
     def statistics_table(self, spark: SparkSession) -> DataFrame:
         schema = "position int, column_name string, mean double, std double, constant boolean"

@@ -13,7 +13,7 @@ broadcast to the score rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookalike.functions.memberships import parse_probabilities
@@ -65,9 +65,14 @@ def anomaly_score(scores: DataFrame) -> DataFrame:
     return weighted_memberships(scores).select(ID, total.alias("score"))
 
 
+def nine_digits(score: Column) -> Column:
+    """``score`` rounded to 9 significant digits, so that only rounding noise is merged however small scores are."""
+    return F.when(score.isNotNull(), F.format_string("%.8e", score).cast("double"))
+
+
 def distinct_scores(scored: DataFrame) -> DataFrame:
-    """One session per score rounded to 6 places (NULL is one group), the smallest id."""
-    return scored.groupBy(F.round("score", 6).alias("score")).agg(F.min(ID).alias(ID))
+    """One session per score of 9 significant digits (all NULLs are one group, all NaNs another), the smallest id."""
+    return scored.groupBy(nine_digits(F.col("score")).alias("score")).agg(F.min(ID).alias(ID))
 
 
 def top_scores(distinct: DataFrame, n: int = 5) -> DataFrame:
@@ -85,10 +90,15 @@ def present_cluster_score(scores: DataFrame) -> DataFrame:
     return weighted.select(ID, F.when(F.size("_weights") > 0, total).alias("score"))
 
 
-def top_anomaly_sessions(scores: DataFrame, n: int = 5) -> DataFrame:
-    """``(moment_id, score)`` of the ``n`` lowest distinct scores, one session per score."""
-    scored = present_cluster_score(scores)
-    return top_scores(distinct_scores(scored), n).select(ID, "score")
+def top_anomaly_sessions(scores: DataFrame, sessions: DataFrame, n: int = 5) -> DataFrame:
+    """``(moment_id, score)`` of the ``n`` lowest distinct scores among ``sessions``, one session per score.
+
+    Scores are told apart by 9 significant digits and returned unrounded. NaN
+    comes after all numbers and NULL last.
+    """
+    scored = present_cluster_score(scores).join(sessions.select(ID), ID, "left_semi")
+    groups = scored.groupBy(nine_digits(F.col("score")).alias("_group")).agg(F.min(F.struct(ID, "score")).alias("_first"))
+    return groups.orderBy(F.col("_group").asc_nulls_last()).limit(n).select("_first.*")
 
 
 def invalid_memberships(scores: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
             for i, c in enumerate(rec.CATEGORICAL)
         ),
         vocab,
-        vocab.count(),
+        feat.vocabulary_bytes(vocab),
     )
     indexed = model.with_indices(records)
     known = F.col("_idx_product").isNotNull() & F.col("_idx_device").isNotNull() & F.col("_idx_status").isNotNull()

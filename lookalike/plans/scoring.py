@@ -46,7 +46,7 @@ def anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One anomalous session per distinct rounded score."""
+    """One anomalous session per distinct score of 9 significant digits."""
     return sc.distinct_scores(sc.anomaly_score(Inputs(spark, base_dir).scores)).select("score", rec.ID)
 
 
@@ -63,7 +63,7 @@ def top_anomalies(spark: SparkSession, base_dir: str, n: int = TOP_N, out_dir: s
     join with the session records.
     """
     inputs = Inputs(spark, base_dir)
-    chosen = sc.top_anomaly_sessions(inputs.scores, n)
+    chosen = sc.top_anomaly_sessions(inputs.scores, inputs.moments, n)
     rows = inputs.records().join(F.broadcast(chosen), rec.ID, "inner")
     result = rows.select(rec.ID, "score", *rec.FEATURES)
     return overwrite_table(result, f"{run_dir(spark, 'top_anomalies', out_dir)}/comparison_points")
@@ -96,7 +96,8 @@ _WEIGHTED = """weighted AS (
 
 _SCORED = "scored AS (SELECT moment_id, list_reduce(weighted, lambda a, b: a + b) AS score FROM weighted)"
 
-_DISTINCT = "distinct_scores AS (SELECT round(score, 6) AS score, min(moment_id) AS moment_id FROM scored GROUP BY round(score, 6))"
+_NINE_DIGITS = "CAST(printf('%.8e', score) AS DOUBLE)"
+_DISTINCT = f"distinct_scores AS (SELECT {_NINE_DIGITS} AS score, min(moment_id) AS moment_id FROM scored GROUP BY {_NINE_DIGITS})"
 
 ANOMALY_FILTER_SQL = "SELECT * FROM moment_scores WHERE is_anomaly = 1"
 
@@ -136,6 +137,7 @@ _PRESENT = """present AS (
 
 TOP_ANOMALIES_SQL = sql.with_ctes(sql.RECORDS, _PARSED, _WEIGHTS, _PRESENT) + (
     "SELECT r.moment_id, t.score, " + ", ".join(f"r.{c}" for c in rec.FEATURES) + " FROM records r JOIN ("
-    "SELECT round(score, 6) AS score, min(moment_id) AS moment_id FROM present GROUP BY round(score, 6) "
-    f"ORDER BY score NULLS LAST, moment_id LIMIT {TOP_N}) t USING (moment_id)"
+    "SELECT arg_min(score, moment_id) AS score, min(moment_id) AS moment_id FROM present "
+    f"WHERE moment_id IN (SELECT moment_id FROM records) GROUP BY {_NINE_DIGITS} "
+    f"ORDER BY {_NINE_DIGITS} NULLS LAST LIMIT {TOP_N}) t USING (moment_id)"
 )

@@ -43,6 +43,13 @@ def run_time() -> str:
     return datetime.now(timezone.utc).strftime("%Y/%m/%d %H:%M:%S")
 
 
+def copied_history(inputs: Inputs, job: str) -> str:
+    """Copy the data folder's ``model_metrics`` into a fresh folder of ``job``, to which rows can be appended."""
+    path = f"{run_dir(inputs.spark, job)}/model_metrics"
+    inputs.table("model_metrics").write.parquet(path)
+    return path
+
+
 def append_metric(
     spark: SparkSession,
     history_path: str,
@@ -59,10 +66,30 @@ def append_metric(
     return append_table(row, history_path)
 
 
+def append_metric_history(
+    spark: SparkSession,
+    base_dir: str,
+    measured_at: str | None = None,
+    project: str = PROJECT,
+    model: str = MODEL,
+    metric_id: int = 10,
+    metric_name: str = "MAPE",
+    run_no: int = 1,
+    metric_value: float | None = 0.0,
+    history_path: str | None = None,
+) -> DataFrame:
+    """Append one metric row, measured now unless ``measured_at`` is given; return the whole history.
+
+    Without ``history_path``, the history is a copy of the data folder's ``model_metrics``.
+    """
+    history_path = history_path or copied_history(Inputs(spark, base_dir), "append_metric_history")
+    return append_metric(spark, history_path, measured_at or run_time(), project, model, metric_id, metric_name, run_no, metric_value)
+
+
 def train_index(
     spark: SparkSession,
     base_dir: str,
-    history_path: str,
+    history_path: str | None = None,
     project: str = PROJECT,
     model: str = MODEL,
     run_no: int = 1,
@@ -73,8 +100,13 @@ def train_index(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save the models, run the distance audit, append its MAPE to the
-    metric history at ``history_path``; return the appended row."""
+    metric history at ``history_path``; return the appended row.
+
+    Without ``history_path``, the history continues the data folder's
+    ``model_metrics`` in the run's own folder, since input tables are never written.
+    """
     inputs = Inputs(spark, base_dir)
+    history_path = history_path or copied_history(inputs, "train_index")
     model_dir = model_dir or f"{run_dir(spark, 'train_index')}/models"
     features, hashes = train_models(inputs, model_dir, num_tables, bucket_length, seed)
     encoded = features.encode(inputs.records())

@@ -96,7 +96,7 @@ def test_scores_weight_by_inverse_cluster_size_and_keep_one_session_per_score(sp
     assert kept == {"a", "d", "e"}
     top = top_scores(distinct_scores(anomaly_score(scores)), 2).collect()
     assert [(r.rank, r.moment_id) for r in top] == [(1, "d"), (2, "a")]
-    assert [r.moment_id for r in top_anomaly_sessions(scores, 2).collect()] == ["d", "a"]
+    assert [r.moment_id for r in top_anomaly_sessions(scores, scores, 2).collect()] == ["d", "a"]
 
 
 def test_probability_text_parsing(spark):
@@ -145,3 +145,18 @@ def test_holdout_split_is_repeatable_and_independent_of_partitioning(spark):
     probes = audit.sample_probes(a, "moment_id", 5, 7).collect()
     assert len({r.moment_id for r in probes}) == 5
     assert not any(sa[r.moment_id] for r in probes)
+
+
+def test_top_anomalies_tell_apart_scores_by_nine_digits_among_known_sessions(spark):
+    # Six rows share cluster 0, so a probability p scores p / 6.
+    rows = [
+        ("m1", 1, "[0.60000006]", 0), ("m2", 1, "[0.60000000]", 0), ("m3", 1, "[0.6000000000006]", 0),
+        ("m0", 1, "[0.1]", 0), ("m4", 1, "[NaN]", 0), ("m5", 1, "[]", 0),
+    ]
+    scores = spark.createDataFrame(rows, "moment_id string, is_anomaly int, probability string, cluster_id int")
+    sessions = spark.createDataFrame([(f"m{i}",) for i in range(1, 6)], "moment_id string")  # m0 was never delivered
+    found = [(r.moment_id, r.score) for r in top_anomaly_sessions(scores, sessions, 5).collect()]
+    assert [m for m, _ in found] == ["m2", "m1", "m4", "m5"]
+    assert found[0][1] == 0.6 * (1 / 6) and found[1][1] == 0.60000006 * (1 / 6)
+    assert found[2][1] != found[2][1] and found[3][1] is None
+    assert [r.moment_id for r in top_anomaly_sessions(scores, sessions, 2).collect()] == ["m2", "m1"]
