@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.llm.archive import capture_histories, write_archives
+from lookalike.llm.contamination import find_contamination
 from lookalike.llm.jaccard import link_jaccard
 from lookalike.llm.lines import remove_repeated_lines
 from lookalike.llm.neighbours import nearest_vectors
@@ -101,3 +102,12 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings to each fiftieth one, searched among all."""
     return nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of the benchmark, and the items behind them."""
+    found = find_contamination(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
