@@ -22,10 +22,7 @@ from pyspark.sql import functions as F
 
 from lookalike.operators.sizing import BROADCAST_BYTES
 
-#: Characters of a word in lower-cased text: all but ASCII control characters, space, punctuation and capitals.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-#: The same for text as it is, and what stands between words.
-ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+#: What stands between words: ASCII control characters, space and punctuation.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Words of a document whose passages are held at once.
 SEGMENT = 256
@@ -39,7 +36,7 @@ def _words(text: Column) -> Column:
     lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(f"({WORD}+)"), F.lit(1))
+    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), f"{BETWEEN}+"), "")
 
 
 def _passages(words: Column, count: Column, width: Column) -> Column:
@@ -145,10 +142,11 @@ def remove_contamination(found: DataFrame, drop_share: float = 0.5, text_col: st
     word. Texts without hits stay as they are.
     """
     text, spans, n = F.col(text_col), F.col("spans"), F.col("n_words").cast("int")
-    words = F.regexp_extract_all(text, F.lit(f"({ANY_CASE}+{BETWEEN}*)"), F.lit(1))
+    # Parts begin where a word does, but for a first one that may hold only what stands before all words.
+    parts, before = F.split(text, f"(?<={BETWEEN})(?!{BETWEEN})"), text.rlike(f"^{BETWEEN}").cast("int")
     ends = F.concat(spans, F.array(F.struct((n + 1).alias("first"), (n + 1).alias("after"))))
     since = lambda i: F.when(i == 0, 1).otherwise(F.get(spans, i - 1)["after"])
-    kept = F.transform(ends, lambda span, i: F.array_join(F.slice(words, since(i), span["first"] - since(i)), ""))
-    cut = F.concat(F.regexp_extract(text, f"^{BETWEEN}*", 0), F.array_join(kept, ""))
+    kept = F.transform(ends, lambda span, i: F.array_join(F.slice(parts, since(i) + before, span["first"] - since(i)), ""))
+    cut = F.concat(F.when(before == 1, parts[0]).otherwise(""), F.array_join(kept, ""))
     left = found.where(F.col("n_hit") <= F.col("n_words") * F.lit(drop_share))
     return left.withColumn(text_col, F.when(F.col("n_hit") > 0, cut).otherwise(text)).select(found.columns)
