@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,8 @@ from lookalike.sources.tables import work_root
 CATEGORICAL = "categorical"
 NUMERIC = "numeric"
 
+_NUMBERS = "array<struct<mean:double,squares:double,lo:double,hi:double>>"
+
 # In-memory bytes of one vocabulary row when broadcast, besides its label.
 _VOCAB_ROW_BYTES = 64
 
@@ -109,69 +111,61 @@ def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _one_pass_summary(records: DataFrame, cats: list[str], nums: list[str]) -> DataFrame:
-    """``(column_name, label, n_rows, n_valid, mean, std, lo, hi)`` in one scan.
+def summarise(records: DataFrame, id_col: str) -> DataFrame:
+    """Partial statistics of a record table: one row per combination of categories.
 
-    Categorical columns give one row per label (counts only); numeric columns
-    give one row with ``label`` NULL and the moments over encodable rows. The
-    aggregate is partial per task, so a hot label costs one row per task.
+    ``labels`` holds the combination, ``n_rows`` all its rows and ``n_valid``
+    those without a missing value. ``numbers`` has the mean, the squared
+    deviations from it, the minimum and the maximum of every numeric feature over the
+    valid rows. Summaries of parts of a table are merged by a plain union, and
+    :meth:`FeatureModel.from_summary` fits on them what it would fit on all rows.
+    One aggregate in one scan gives all of it, without a copy of any row.
     """
+    specs = select_features(records, id_col)
+    cats = [s.column_name for s in specs if s.role == CATEGORICAL]
+    nums = [s.column_name for s in specs if s.role == NUMERIC]
     ok = [F.col(c).isNotNull() for c in cats]
+    ok += [F.col(c).isNotNull() & ~F.isnan(c) if _is_float(records, c) else F.col(c).isNotNull() for c in nums]
+    rows = records.select(*cats, reduce(lambda a, b: a & b, ok, F.lit(True)).alias("_ok"), *[_numeric_value(records, c).alias(c) for c in nums])
+    n_valid = F.count_if("_ok")
+    numbers = []
     for c in nums:
-        cond = F.col(c).isNotNull()
-        if _is_float(records, c):
-            cond = cond & ~F.isnan(F.col(c))
-        ok.append(cond)
-    valid = reduce(lambda a, b: a & b, ok) if ok else F.lit(True)
-    items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label"), F.lit(None).cast("double").alias("value"))
-        for c in cats
-    ] + [
-        F.struct(
-            F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("label"), _numeric_value(records, c).alias("value")
-        )
-        for c in nums
-    ]
-    long = records.select(valid.alias("_ok"), F.explode(F.array(*items)).alias("_e")).select("_ok", "_e.*")
-    x = F.when(F.col("_ok"), F.col("value"))
-    return long.groupBy("column_name", "label").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("_ok")).alias("n_valid"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
+        x = F.when(F.col("_ok"), F.col(c))
+        numbers.append(F.struct(F.avg(x).alias("mean"), (F.var_pop(x) * n_valid).alias("squares"), F.min(x).alias("lo"), F.max(x).alias("hi")))
+    grouped = rows.groupBy(*cats).agg(
+        F.count("*").alias("n_rows"), n_valid.alias("n_valid"), F.array(*numbers).cast(_NUMBERS).alias("numbers")
     )
+    return grouped.select(F.array(*cats).cast("array<string>").alias("labels"), "n_rows", "n_valid", "numbers")
 
 
-def _vocabulary_from_summary(label_rows: DataFrame) -> DataFrame:
+def _vocabulary(summary: DataFrame, cats: list[str]) -> DataFrame:
+    """``(column_name, label, idx, n_rows, n_valid)`` from a summary."""
+    names = F.array(*[F.lit(c) for c in cats]).cast("array<string>")
+    long = summary.select("n_rows", "n_valid", F.posexplode("labels").alias("_at", "label")).where(F.col("label").isNotNull())
+    counts = long.groupBy(F.get(names, F.col("_at")).alias("column_name"), "label").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_valid").alias("n_valid"))
     order = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("label").asc())
-    return label_rows.select(
-        "column_name",
-        "label",
-        (F.row_number().over(order) - 1).cast("int").alias("idx"),
-        "n_rows",
-        "n_valid",
-    )
+    return counts.select("column_name", "label", (F.row_number().over(order) - 1).cast("int").alias("idx"), "n_rows", "n_valid")
 
 
-def _index_statistics(vocab: DataFrame) -> DataFrame:
-    """Mean, sample deviation, min and max of each category index over encodable rows,
-    from the per-label counts (deviations taken around the mean, then pooled)."""
+def _pooled_statistics(summary: DataFrame, vocab: DataFrame, cats: list[str], nums: list[str]) -> dict[str, Row]:
+    """``n, mean, std, lo, hi`` of every feature over the valid rows, category indices included.
+
+    Means are pooled first, then the deviations around them, which stays exact
+    for large values.
+    """
+    names = F.array(*[F.lit(c) for c in nums]).cast("array<string>")
+    parts = summary.where("n_valid > 0").select(F.col("n_valid").alias("n"), F.posexplode("numbers").alias("_at", "_x"))
+    parts = parts.select(F.get(names, F.col("_at")).alias("column_name"), "n", "_x.*")
     idx = F.col("idx").cast("double")
-    w = F.col("n_valid")
-    mean = vocab.groupBy("column_name").agg(
-        F.sum(w).alias("n"), F.try_divide(F.sum(idx * w), F.sum(w)).alias("mean")
-    )
-    joined = vocab.join(mean, "column_name")
-    dev = idx - F.col("mean")
-    used = F.when(w > 0, idx)
-    return joined.groupBy("column_name").agg(
-        F.first("mean").alias("mean"),
-        F.when(F.first("n") > 1, F.sqrt(F.sum(dev * dev * w) / (F.first("n") - 1))).alias("std"),
-        F.min(used).alias("lo"),
-        F.max(used).alias("hi"),
+    labels = vocab.where("n_valid > 0").select("column_name", F.col("n_valid").alias("n"), idx.alias("mean"), F.lit(0.0).alias("squares"), idx.alias("lo"), idx.alias("hi"))
+    parts = parts.union(labels)
+    means = parts.groupBy("column_name").agg(F.sum("n").alias("total"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("pooled"))
+    off = F.col("mean") - F.col("pooled")
+    squares = F.sum(F.col("squares") + F.col("n") * off * off)
+    pooled = parts.join(F.broadcast(means), "column_name").groupBy("column_name", "total", "pooled").agg(
+        F.when(F.col("total") > 1, F.sqrt(squares / (F.col("total") - 1))).alias("std"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
+    return {row.column_name: row for row in pooled.collect()}
 
 
 def vocabulary_bytes(vocab: DataFrame) -> dict[str, int]:
@@ -229,31 +223,27 @@ class FeatureModel:
 
         On its own training table every non-NULL label is in the vocabulary, so a
         row is encodable exactly when its labels are non-NULL and its numbers are
-        neither NULL nor NaN. One grouped aggregate over the unpivoted columns
-        then yields the label counts, the encodable rows per label and the
-        moments of every numeric column; the statistics of the category indices
-        follow from the (small) vocabulary table.
+        neither NULL nor NaN.
         """
-        specs = select_features(records, id_col)
+        # Written once to the shared folder, so that later steps never rescan
+        # the training table and a lost executor loses nothing.
+        work_root(records.sparkSession)
+        return cls.from_summary(summarise(records, id_col).checkpoint(), select_features(records, id_col), id_col)
+
+    @classmethod
+    def from_summary(cls, summary: DataFrame, specs: list[FeatureSpec], id_col: str) -> FeatureModel:
+        """Fit on the partial statistics of :func:`summarise`, or on a union of several."""
         cats = [s.column_name for s in specs if s.role == CATEGORICAL]
         nums = [s.column_name for s in specs if s.role == NUMERIC]
-        # The summary and vocabulary are small; checkpoints to the shared folder
-        # cut their lineage, so later encodes never rescan the training table
-        # and a lost executor does not lose them.
-        work_root(records.sparkSession)
-        summary = _one_pass_summary(records, cats, nums).checkpoint()
-        numeric = {r.column_name: r for r in summary.where(F.col("label").isNull() & F.col("column_name").isin(nums)).collect()}
-        vocab = _vocabulary_from_summary(summary.where(F.col("column_name").isin(cats) & F.col("label").isNotNull()))
-        vocab = vocab.checkpoint()
-        index_stats = {r.column_name: r for r in _index_statistics(vocab).collect()}
+        work_root(summary.sparkSession)
+        vocab = _vocabulary(summary, cats).checkpoint()
+        pooled = _pooled_statistics(summary, vocab, cats, nums)
         stats = []
         for s in specs:
-            r = index_stats.get(s.column_name) if s.role == CATEGORICAL else numeric.get(s.column_name)
-            if r is None:
-                stats.append(FeatureStat(s.position, s.column_name, s.role, None, None, False))
-                continue
-            constant = r.lo is not None and r.lo == r.hi
-            stats.append(FeatureStat(s.position, s.column_name, s.role, r.mean, r.std, constant))
+            r = pooled.get(s.column_name)
+            constant = r is not None and r.lo == r.hi
+            mean, std = (None, None) if r is None else (r.pooled, r.std)
+            stats.append(FeatureStat(s.position, s.column_name, s.role, mean, 0.0 if constant and std is not None else std, constant))
         return cls(id_col, tuple(stats), vocab.drop("n_valid"), vocabulary_bytes(vocab))
 
     def statistics_table(self, spark: SparkSession) -> DataFrame:
