@@ -14,13 +14,15 @@ Cartesian product:
   bucket with each query; :func:`exact_nearest` ranks all rows.
 
 The smaller side of a join (prototypes, probes, reference points) is broadcast
-after its size has been counted; otherwise both sides shuffle on the bucket
-key and adaptive execution splits skewed buckets.
+after its size has been counted. Two large sides shuffle on their grid cell;
+:func:`split_cells` counts the cells first and splits crowded ones until no key
+compares more than a set number of pairs.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,12 +30,20 @@ from pyspark.sql import functions as F
 
 from lookalike.functions.vectors import distance_to_point, euclidean
 from lookalike.operators.hashing import HashModel
-from lookalike.operators.sizing import BROADCAST_BYTES, small_enough
+from lookalike.operators.sizing import BROADCAST_BYTES, maybe_broadcast, small_enough
+from lookalike.sources.tables import work_root
 
 # Rough bytes per broadcast row besides the vector: id, keys and payload.
 _ROW_OVERHEAD = 512
-# Projections gridded by the exact join when its expanded side must shuffle.
-SHUFFLE_GRID_DIMS = 2
+# When both sides are shuffled: projections that every row is gridded by, and
+# the most that rows of crowded cells are.
+SPLIT_FROM, SPLIT_TO = 2, 8
+# Pairs of rows that one key of such a join compares.
+MAX_PAIRS = 4_000_000
+# Every so many rows are compared with all queries to bound how far each one's neighbours are.
+SAMPLE_STEP = 16
+# Most combinations of few-valued features that a neighbour search tells apart.
+COMBINATIONS = 10_000
 
 
 def _row_bytes(dim: int, keys: int) -> int:
@@ -141,6 +151,79 @@ def grid_model(dim: int, radius: float, grid_dims: int = 4, seed: int = 7) -> Ha
     return HashModel.random(dim, num_tables=1, bucket_length=width, seed=seed, projections=min(grid_dims, dim))
 
 
+def _broadcast_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> DataFrame:
+    """Pairs of the same or adjacent cells in all projections, with the right side broadcast."""
+    m = grid.projections
+    lcells = grid.table_buckets("_l_vec", 0)
+    rcells = grid.table_buckets("_r_vec", 0)
+    lhs = lhs.withColumns({f"_g{j}": lcells[j] for j in range(m)})
+    offsets = list(itertools.product((-1, 0, 1), repeat=m))
+    offset_structs = F.array(
+        *[F.struct(*[F.lit(o[j]).cast("bigint").alias(f"o{j}") for j in range(m)]) for o in offsets]
+    )
+    rhs = rhs.withColumns({f"_c{j}": rcells[j] for j in range(m)})
+    rhs = rhs.select("*", F.explode(offset_structs).alias("_o"))
+    rhs = rhs.withColumns({f"_g{j}": F.col(f"_c{j}") + F.col(f"_o.o{j}") for j in range(m)})
+    rhs = rhs.drop("_o", *[f"_c{j}" for j in range(m)])
+    return lhs.join(F.broadcast(rhs), [f"_g{j}" for j in range(m)], "inner")
+
+
+def split_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a ``_key`` under which each pair of the same or adjacent cells meets once, and a number of tasks.
+
+    Rows start in cells of :data:`SPLIT_FROM` projections. The rows of each cell
+    are counted, and a cell with more than :data:`MAX_PAIRS` pairs is split by
+    the next projection, which triples its right rows only. What is still crowded
+    after the last one consists of rows that nearly all match each other. Such a
+    cell is dealt into blocks, so that every pair of blocks is a key of its own.
+    """
+    empty = F.array().cast("array<bigint>")
+    left, right = lhs.withColumn("_key", empty), rhs.withColumn("_key", empty)
+    lcells, rcells = grid.table_buckets("_l_vec", 0), grid.table_buckets("_r_vec", 0)
+    work_root(lhs.sparkSession)
+    crowded, total = None, 0
+    for j, (lcell, rcell) in enumerate(zip(lcells, rcells)):
+        split = F.lit(True)
+        if crowded is not None:
+            left, right = (side.join(maybe_broadcast(crowded, 256), "_key", "left") for side in (left, right))
+            split = F.col("_n_l").isNotNull()
+        left = left.withColumn("_key", F.when(split, F.concat("_key", F.array(lcell))).otherwise(F.col("_key")))
+        steps = F.when(split, F.array(*[rcell + o for o in (-1, 0, 1)])).otherwise(F.array(F.lit(0).cast("bigint")))
+        right = right.withColumn("_split", split).withColumn("_step", F.explode(steps))
+        right = right.withColumn("_key", F.when(F.col("_split"), F.concat("_key", F.array("_step"))).otherwise(F.col("_key")))
+        left, right = left.drop("_n_l", "_n_r"), right.drop("_n_l", "_n_r", "_split", "_step")
+        if j + 1 < min(SPLIT_FROM, grid.projections):
+            continue
+        count = lambda side, name: side.where(F.size("_key") == j + 1).groupBy("_key").agg(F.count("*").alias(name))
+        sizes = count(left, "_n_l").join(count(right, "_n_r"), "_key").checkpoint()
+        pairs = F.col("_n_l") * F.col("_n_r")
+        crowded = sizes.where(pairs > MAX_PAIRS)
+        known = sizes.agg(F.sum(F.when(pairs <= MAX_PAIRS, pairs)).alias("light"), F.sum(F.when(pairs > MAX_PAIRS, pairs)).alias("heavy")).first()
+        total += known.light or 0
+        if not known.heavy:
+            break
+    else:
+        total += known.heavy
+        left, right = _dealt_blocks(left, right, crowded)
+    default = int(lhs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left, right, max(default, total // MAX_PAIRS + 1)
+
+
+def _dealt_blocks(left: DataFrame, right: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of crowded cells under one key for each pair of a left and a right block."""
+    block = math.isqrt(MAX_PAIRS)
+    blocks = crowded.select("_key", *[F.ceil(F.col(n) / block).cast("int").alias(n) for n in ("_n_l", "_n_r")])
+    sides = []
+    for side, own, other, row in ((left, "_n_l", "_n_r", ("_l_id", "_l_vec")), (right, "_n_r", "_n_l", ("_r_id", "_r_vec"))):
+        side = side.join(maybe_broadcast(blocks, 256), "_key", "left")
+        mine = F.pmod(F.xxhash64(*row), F.col(own))
+        side = side.withColumn("_mine", mine).withColumn("_met", F.explode(F.coalesce(F.sequence(F.lit(0), F.col(other) - 1), F.array(F.lit(0)))))
+        pair = ["_mine", "_met"] if own == "_n_l" else ["_met", "_mine"]
+        keyed = F.when(F.col(own).isNotNull(), F.concat("_key", F.array(*[F.col(c).cast("bigint") for c in pair])))
+        sides.append(side.withColumn("_key", F.coalesce(keyed, "_key")).drop("_mine", "_met", "_n_l", "_n_r"))
+    return sides[0], sides[1]
+
+
 def exact_radius_join(
     left: DataFrame,
     right: DataFrame,
@@ -163,7 +246,8 @@ def exact_radius_join(
 
     The left side keeps its single grid cell; each right row is expanded to the
     ``3^m`` cells around its own, so every close pair meets in exactly one cell
-    and no deduplication of candidates is needed. Repeated input rows collapse
+    and no deduplication of candidates is needed. Where the expanded side is too
+    large to broadcast, :func:`split_cells` gives the cells. Repeated input rows collapse
     to one row per distinct ``(left_id, right_id, distance)``. With
     ``shared_bucket``, only pairs that share one of this model's buckets stay.
     """
@@ -174,29 +258,11 @@ def exact_radius_join(
     if radius <= 0:
         empty = lhs.join(rhs.withColumn("distance", F.lit(0.0)), F.lit(False), "inner")
         return _output(empty, left_id, right_id, left_keep, right_keep, keep_vectors)
-    if not _fits(right, right_bound, _row_bytes(dim, grid_dims) * 3 ** min(grid_dims, dim)):
-        # Too large to broadcast: the expanded side will be shuffled, so keep
-        # its 3^m copies few by gridding fewer projections.
-        grid_dims = min(grid_dims, SHUFFLE_GRID_DIMS)
-        broadcastable = False
+    if _fits(right, right_bound, _row_bytes(dim, grid_dims) * 3 ** min(grid_dims, dim)):
+        joined = _broadcast_cells(lhs, rhs, grid_model(dim, radius, grid_dims, seed))
     else:
-        broadcastable = True
-    grid = grid_model(dim, radius, grid_dims, seed)
-    m = grid.projections
-    lcells = grid.table_buckets("_l_vec", 0)
-    rcells = grid.table_buckets("_r_vec", 0)
-    lhs = lhs.withColumns({f"_g{j}": lcells[j] for j in range(m)})
-    offsets = list(itertools.product((-1, 0, 1), repeat=m))
-    offset_structs = F.array(
-        *[F.struct(*[F.lit(o[j]).cast("bigint").alias(f"o{j}") for j in range(m)]) for o in offsets]
-    )
-    rhs = rhs.withColumns({f"_c{j}": rcells[j] for j in range(m)})
-    rhs = rhs.select("*", F.explode(offset_structs).alias("_o"))
-    rhs = rhs.withColumns({f"_g{j}": F.col(f"_c{j}") + F.col(f"_o.o{j}") for j in range(m)})
-    rhs = rhs.drop("_o", *[f"_c{j}" for j in range(m)])
-    if broadcastable:
-        rhs = F.broadcast(rhs)
-    joined = lhs.join(rhs, [f"_g{j}" for j in range(m)], "inner")
+        lhs, rhs, tasks = split_cells(lhs, rhs, grid_model(dim, radius, SPLIT_TO, seed))
+        joined = lhs.repartition(tasks, "_key").join(rhs.repartition(tasks, "_key"), "_key")
     joined = joined.withColumn("distance", euclidean("_l_vec", "_r_vec", dim))
     joined = joined.where(F.col("distance") < F.lit(float(radius)))
     if shared_bucket is not None:
@@ -259,27 +325,56 @@ def hashed_nearest_many(
 ) -> DataFrame:
     """``(query_id, rank, id, distance)``: per query the ``k`` nearest bucket-sharing rows.
 
-    Candidates come from an equi-join on ``(table, bucket)`` with the counted,
-    broadcast query side, kept at their first shared table. The per-query rank
-    filter plans as a partial group limit before the shuffle, so at most ``k``
-    rows per query and task are exchanged.
+    A sixteenth of the rows, chosen by a hash of the id, is ranked first. Its
+    ``k``-th distance bounds the true one from above. Features with few values,
+    such as categories and flags, then tell which combinations of them can lie
+    within a query's bound at all; rows meet only the queries that their
+    combination can reach. If there are too many queries to broadcast these,
+    both sides meet in their buckets instead. The rank filter plans as a partial
+    group limit, so at most ``k`` rows per query and task are exchanged.
     """
-    dim, T = model.dim, model.num_tables
-    lhs = _prefixed(corpus, id_col, vec_col, (), "l").withColumn("_l_keys", model.signature("_l_vec"))
-    rhs = _prefixed(queries, query_id, query_vec, (), "r").withColumn(
-        "_r_keys", model.signature("_r_vec")
-    )
-    lex = lhs.select("*", F.posexplode("_l_keys").alias("_t", "_key"))
-    rex = rhs.select("*", F.posexplode("_r_keys").alias("_t", "_key"))
-    if small_enough(queries, _row_bytes(dim, T) * T):
-        rex = F.broadcast(rex)
-    joined = lex.join(rex, ["_t", "_key"], "inner")
-    joined = joined.where(_first_shared_table(F.col("_l_keys"), F.col("_r_keys"), T) == F.col("_t"))
-    joined = joined.select(
-        F.col("_r_id").alias(query_id),
-        F.col("_l_id").alias(id_col),
-        euclidean("_l_vec", "_r_vec", dim).alias("distance"),
-    )
     order = Window.partitionBy(query_id).orderBy("distance", id_col)
-    ranked = joined.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(query_id, "rank", id_col, "distance")
+    work_root(corpus.sparkSession)
+    lhs = _prefixed(corpus, id_col, vec_col, (), "l")
+    rhs = _prefixed(queries, query_id, query_vec, (), "r").withColumn("_reach", F.lit(float("inf")))
+    sample = lhs.where(F.pmod(F.xxhash64("_l_id"), F.lit(SAMPLE_STEP)) == 0).checkpoint()
+    coarse = few_valued(sample, "_l_vec", model.dim)
+
+    def nearest(rows: DataFrame, queries: DataFrame) -> DataFrame:
+        pairs = reachable_pairs(rows, queries, model, coarse).withColumn("distance", euclidean("_l_vec", "_r_vec", model.dim))
+        pairs = pairs.where(F.col("distance") <= F.col("_reach"))
+        shared = _first_shared_table(model.signature("_l_vec"), model.signature("_r_vec"), model.num_tables)
+        pairs = pairs.where(shared.isNotNull())
+        pairs = pairs.select(F.col("_r_id").alias(query_id), F.col("_l_id").alias(id_col), "distance")
+        return pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+
+    reach = nearest(sample, rhs).where(F.col("rank") == k).select(F.col(query_id).alias("_r_id"), F.col("distance").alias("_known"))
+    bounded = rhs.join(reach, "_r_id", "left").withColumn("_reach", F.coalesce("_known", "_reach")).drop("_known").checkpoint()
+    return nearest(lhs, bounded).select(query_id, "rank", id_col, "distance")
+
+
+def few_valued(sample: DataFrame, vec: str, dim: int) -> list[int]:
+    """Positions with the fewest values in a sample, as long as these combine in at most :data:`COMBINATIONS` ways."""
+    counts = sample.agg(*[F.approx_count_distinct(F.col(vec)[i]).alias(str(i)) for i in range(dim)]).first()
+    chosen, ways = [], 1
+    for n, i in sorted((n, i) for i, n in enumerate(counts)):
+        ways *= max(n, 1)
+        if ways > COMBINATIONS:
+            break
+        chosen.append(i)
+    return sorted(chosen)
+
+
+def reachable_pairs(rows: DataFrame, queries: DataFrame, model: HashModel, coarse: list[int]) -> DataFrame:
+    """Rows with the queries whose ``_reach`` covers what already lies between them in the ``coarse`` positions."""
+    part = lambda vec: F.array(*[F.col(vec)[i] for i in coarse]).cast("array<double>")
+    rows = rows.withColumn("_part", part("_l_vec"))
+    combinations = rows.select("_part").distinct()
+    apart = F.aggregate(F.zip_with("_part", part("_r_vec"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
+    # A little is added, since the squares are summed in another order than in the distance.
+    reached = combinations.join(queries, F.sqrt(apart) <= F.col("_reach") * (1 + 1e-9)).checkpoint()
+    if small_enough(reached, _row_bytes(model.dim, len(coarse))):
+        return rows.join(F.broadcast(reached), "_part")
+    keyed = lambda side, keys: side.withColumn(f"{keys}s", model.signature("_l_vec" if keys == "_l_key" else "_r_vec")).select("*", F.posexplode(f"{keys}s").alias("_t", "_key"))
+    joined = keyed(rows.drop("_part"), "_l_key").join(keyed(queries, "_r_key"), ["_t", "_key"])
+    return joined.where(_first_shared_table(F.col("_l_keys"), F.col("_r_keys"), model.num_tables) == F.col("_t"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lookalike.operators import search
 from lookalike.operators.hashing import HashModel
 from lookalike.operators.search import (
     exact_nearest,
@@ -140,8 +141,54 @@ def test_exact_join_without_broadcast_still_finds_every_pair(spark, monkeypatch)
     rdf = spark.createDataFrame([(j, [float(v) for v in y]) for j, y in enumerate(right)], "r long, features array<double>")
     joined = exact_radius_join(ldf, rdf, 1.2, 4, "l", "r")
     plan = joined._jdf.queryExecution().sparkPlan().toString()
-    assert "_g1" in plan and "_g2" not in plan
+    assert "_key" in plan and "Broadcast" not in plan
     assert {(r.l, r.r) for r in joined.collect()} == _brute_pairs(left, right, 1.2)
     hashed = HashModel.random(4, num_tables=3, bucket_length=1.0, seed=3)
     found = {(r.l, r.r) for r in hashed_radius_join(ldf, rdf, hashed, 1.2, "l", "r").collect()}
     assert found <= _brute_pairs(left, right, 1.2)
+
+
+def test_two_large_sides_meet_in_keys_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_PAIRS", 2500)
+    monkeypatch.setattr(search, "_fits", lambda *_: False)
+    rng = np.random.default_rng(11)
+    left, right = rng.normal(size=(900, 4)), rng.normal(size=(700, 4))
+    left[:300], right[:250] = 0.5, 0.5 + rng.normal(size=(250, 4)) * 0.01  # a third of all rows in one place
+    ldf = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(left)], "l long, features array<double>")
+    rdf = spark.createDataFrame([(j, [float(v) for v in y]) for j, y in enumerate(right)], "r long, features array<double>")
+    for radius in (0.4, 3.0):
+        got = [(r.l, r.r) for r in exact_radius_join(ldf, rdf, radius, 4, "l", "r", distinct=False).collect()]
+        assert len(got) == len(set(got)) and set(got) == _brute_pairs(left, right, radius)
+        sides = [search._prefixed(df, name, "features", (), side) for df, name, side in ((ldf, "l", "l"), (rdf, "r", "r"))]
+        keyed_l, keyed_r, tasks = search.split_cells(*sides, search.grid_model(4, radius, search.SPLIT_TO))
+        counts = keyed_l.groupBy("_key").count().withColumnRenamed("count", "n").join(keyed_r.groupBy("_key").count(), "_key")
+        pairs = [r.n * r["count"] for r in counts.collect()]
+        # Blocks are dealt by hash, so their sizes vary a little around the bound.
+        assert max(pairs) <= 2 * 2500 and sum(pairs) <= 2500 * tasks
+
+
+def test_neighbours_of_many_queries_equal_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    corpus, queries = rng.normal(size=(3000, 4)), rng.normal(size=(9, 4))
+    corpus[:, 3], queries[:, 3] = rng.integers(0, 3, 3000) * 2, rng.integers(0, 3, 9) * 2  # a feature with few values
+    corpus[:1000] = corpus[0]
+    model = HashModel.random(4, num_tables=3, bucket_length=0.5, seed=2)
+    directions = np.array([t[0] for t in model.directions])
+    cells, near = np.floor(corpus @ directions.T / 0.5), np.floor(queries @ directions.T / 0.5)
+    cdf = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(corpus)], "id long, features array<double>")
+    qdf = spark.createDataFrame([(j, [float(v) for v in y]) for j, y in enumerate(queries)], "q long, features array<double>")
+    expected = set()
+    for j, y in enumerate(queries):
+        distance = np.sqrt(((corpus - y) ** 2).sum(1))
+        shared = np.flatnonzero((cells == near[j]).any(1))
+        top = sorted(shared, key=lambda i: (round(distance[i], 9), i))[:20]
+        expected |= {(j, rank + 1, int(i)) for rank, i in enumerate(top)}
+    for small in (True, False):
+        monkeypatch.setattr(search, "small_enough", lambda *_: small)
+        got = {(r.q, r["rank"], r.id) for r in hashed_nearest_many(cdf, qdf, model, 20, "id", "q").collect()}
+        assert got == expected
+    sides = [search._prefixed(df, name, "features", (), side) for df, name, side in ((cdf, "id", "l"), (qdf, "q", "r"))]
+    assert 3 in search.few_valued(sides[0], "_l_vec", 4)
+    monkeypatch.setattr(search, "small_enough", lambda *_: True)
+    met = search.reachable_pairs(sides[0], sides[1].selectExpr("*", "1.0D AS _reach"), model, [3]).count()
+    assert met == (corpus[:, None, 3] == queries[None, :, 3]).sum() < 0.5 * len(corpus) * len(queries)
