@@ -13,7 +13,8 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _utc_date(ts: Column) -> Column:
+def utc_date(ts: Column) -> Column:
+    """UTC calendar day of ``ts``."""
     micros = F.unix_micros(ts)
     days = F.floor(micros / F.lit(_MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))
@@ -25,15 +26,20 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_day(ts: Column) -> Column:
-    return F.dayofmonth(_utc_date(ts)).cast("int")
+    return F.dayofmonth(utc_date(ts)).cast("int")
 
 
 def utc_month(ts: Column) -> Column:
-    return F.month(_utc_date(ts)).cast("int")
+    return F.month(utc_date(ts)).cast("int")
 
 
 def utc_year(ts: Column) -> Column:
-    return F.year(_utc_date(ts)).cast("int")
+    return F.year(utc_date(ts)).cast("int")
+
+
+def month_start(ts: Column) -> Column:
+    """First day of the UTC month of ``ts``."""
+    return F.trunc(utc_date(ts), "month")
 
 
 def calendar_columns(ts: Column, prefix: str = "start") -> dict[str, Column]:

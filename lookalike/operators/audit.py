@@ -14,8 +14,10 @@ same seed and input regardless of partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,3 +160,53 @@ def metric_record(
     )
     row = (measured_at, project, model, int(metric_id), metric_name, int(run_no), metric_value)
     return spark.createDataFrame([row], schema)
+
+
+#: What :func:`sweep_counts` gives for each setting.
+SWEEP_COUNTS = "bucket_width double, projections bigint, radius double, n_pairs bigint, n_candidates bigint, n_exact bigint, n_found bigint"
+
+
+def _dots(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Products of all vectors and directions, each summed from the first element on."""
+    total = np.zeros((len(vectors), len(directions)))
+    for i in range(vectors.shape[1]):
+        total += vectors[:, i, None] * directions[None, :, i]
+    return total
+
+
+def sweep_counts(
+    points: Sequence[Sequence[float]],
+    dirs: Sequence[Sequence[Sequence[float]]],
+    widths: Sequence[float],
+    projections: Sequence[int],
+    radii: Sequence[float],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count pairs of vectors and ``points`` for ``mapInArrow``: all, those that share a bucket, those within a radius, and both.
+
+    One row per bucket width, number of projections and radius leaves a batch of
+    vectors; the pairs themselves never do.
+    """
+    points, tables = np.array(points, float), len(dirs)
+    directions = np.array([d for table in dirs for d in table[: max(projections)]], float)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _dots(points, directions)
+        for batch in batches:
+            vectors = batch.column(0).flatten().to_numpy().reshape(-1, points.shape[1])
+            for start in range(0, len(vectors), 1024):
+                x = vectors[start : start + 1024]
+                squares = sum((x[:, i, None] - points[None, :, i]) ** 2 for i in range(points.shape[1]))
+                distance, near, rows = np.sqrt(squares), _dots(x, directions), []
+                for width in widths:
+                    same = np.floor(near / width)[:, None] == np.floor(places / width)[None]
+                    same = same.reshape(len(x), len(points), tables, -1)
+                    for m in projections:
+                        shared = same[..., :m].all(3).any(2)
+                        for radius in radii:
+                            close = distance < radius
+                            counts = [close.size, shared.sum(), close.sum(), (close & shared).sum()]
+                            rows.append((float(width), m, float(radius), *map(int, counts)))
+                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
+
+    names = ["bucket_width", "projections", "radius", "n_pairs", "n_candidates", "n_exact", "n_found"]
+    return compared

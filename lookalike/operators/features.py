@@ -337,6 +337,29 @@ class FeatureModel:
             .where(F.col("reason").isNotNull())
         )
 
+    def drift(self, records: DataFrame, period: Column) -> DataFrame:
+        """``(period, column_name, n_rows, n_missing, n_unseen, mean_shift, deviation)`` of records that the model was not fitted on.
+
+        ``n_missing`` counts NULL and NaN values, ``n_unseen`` labels that are not
+        in the vocabulary. Mean and deviation are those of the standardised
+        values of rows that the model can encode.
+        """
+        indexed = self.with_indices(records)
+        indexed = indexed.withColumns({"_ok": self._valid(indexed), "_period": period})
+        figures = []
+        for s in self.stats:
+            c = F.col(s.column_name)
+            missing = c.isNull() | F.isnan(c) if _is_float(indexed, s.column_name) else c.isNull()
+            unseen = c.isNotNull() & F.col(f"_idx_{s.column_name}").isNull() if s.role == CATEGORICAL else F.lit(False)
+            x = F.when(F.col("_ok"), self._standardised(indexed, s))
+            figures.append(F.struct(
+                F.lit(s.column_name).alias("column_name"), F.count("*").alias("n_rows"), F.count_if(missing).alias("n_missing"),
+                F.count_if(unseen).alias("n_unseen"), F.avg(x).alias("mean_shift"), F.stddev_samp(x).alias("deviation"),
+            ))
+        name = indexed.select(period).columns[0]
+        months = indexed.groupBy(F.col("_period").alias(name)).agg(F.array(*figures).alias("_figures"))
+        return months.select(name, F.explode("_figures").alias("_f")).select(name, "_f.*")
+
 
 def save_feature_model(model: FeatureModel, path: str) -> None:
     """Write the model as two Parquet tables below ``path`` (replacing earlier ones)."""

@@ -378,3 +378,22 @@ def reachable_pairs(rows: DataFrame, queries: DataFrame, model: HashModel, coars
     keyed = lambda side, keys: side.withColumn(f"{keys}s", model.signature("_l_vec" if keys == "_l_key" else "_r_vec")).select("*", F.posexplode(f"{keys}s").alias("_t", "_key"))
     joined = keyed(rows.drop("_part"), "_l_key").join(keyed(queries, "_r_key"), ["_t", "_key"])
     return joined.where(_first_shared_table(F.col("_l_keys"), F.col("_r_keys"), model.num_tables) == F.col("_t"))
+
+
+def nearest_of_few(rows: DataFrame, points: DataFrame, dim: int, names: Sequence[str], vec_col: str = "features") -> DataFrame:
+    """Add ``nearest``, the ``(distance, *names)`` of the closest of some points, whatever its distance; NULL without points.
+
+    Distances equal to 9 decimals are a tie, which goes to the smallest names.
+    Points are packed a thousand to a row and compared inside each row, so no
+    pairs are made. With more packs, every row appears once per pack.
+    """
+    pack = F.struct(F.col(vec_col).alias("vector"), *names)
+    packs = points.withColumn("_pack", F.floor(F.monotonically_increasing_id() % 2**33 / 1000)).groupBy("_pack", F.spark_partition_id())
+    packs = packs.agg(F.collect_list(pack).alias("_points")).select("_points")
+    work_root(rows.sparkSession)
+    packs = maybe_broadcast(packs.checkpoint(), 1000 * _row_bytes(dim, len(names)))
+    squares = lambda p: F.zip_with(vec_col, p["vector"], lambda a, b: (a - b) * (a - b))
+    distance = lambda p: F.sqrt(F.aggregate(squares(p), F.lit(0.0), lambda total, x: total + x))
+    scored = F.transform("_points", lambda p: F.struct(distance(p).alias("distance"), *[p[n].alias(n) for n in names]))
+    ranked = F.transform(scored, lambda s: F.struct(F.round(s["distance"], 9).alias("_near"), *[s[n].alias(n) for n in names], s["distance"].alias("distance")))
+    return rows.join(packs, F.lit(True), "left").withColumn("nearest", F.array_min(ranked)).drop("_points")

@@ -71,7 +71,8 @@ VOCAB = """vocab AS (
         WHERE label IS NOT NULL GROUP BY column_name, label))"""
 
 
-def _valid(alias: str) -> str:
+def valid_numbers(alias: str) -> str:
+    """Test that no numeric feature is NULL or NaN."""
     conds = [f"{alias}.{c} IS NOT NULL" for c in NUMERIC]
     conds += [f"NOT {is_nan(f'{alias}.{c}')}" for c in FLOAT_COLUMNS]
     return " AND ".join(conds)
@@ -94,7 +95,7 @@ def raw_cte(name: str, source: str, id_col: str, keep: Sequence[str] = ()) -> st
     extra = "".join(f", s.{k}" for k in keep)
     return (
         f"{name} AS (SELECT s.{id_col}, {_raw_list('s')} AS raw{extra} FROM {source} s "
-        f"{_vocab_joins('s')} WHERE {_valid('s')})"
+        f"{_vocab_joins('s')} WHERE {valid_numbers('s')})"
     )
 
 
@@ -131,9 +132,12 @@ def distance_to(a: str, point: Sequence[float]) -> str:
     return f"sqrt({' + '.join(terms)})"
 
 
+def dot(vec: str, direction: Sequence[float]) -> str:
+    return "(" + " + ".join(f"({vec}[{i + 1}] * {dbl(r)})" for i, r in enumerate(direction)) + ")"
+
+
 def bucket(vec: str, direction: Sequence[float], width: float) -> str:
-    dot = " + ".join(f"({vec}[{i + 1}] * {dbl(r)})" for i, r in enumerate(direction))
-    return f"CAST(floor(({dot}) / {dbl(width)}) AS BIGINT)"
+    return f"CAST(floor({dot(vec, direction)} / {dbl(width)}) AS BIGINT)"
 
 
 def with_ctes(*ctes: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from lookalike.plans import automatic, features, hashing, scoring, similarity
+from lookalike.plans import automatic, features, hashing, scoring, screening, similarity, upkeep
 from lookalike.streaming import sessions
 from tests.compare import assert_same_rows, duck_rows
 
@@ -70,6 +70,11 @@ CASES = {
     "nearest_neighbors": (similarity.nearest_neighbors, similarity.NEAREST_NEIGHBORS_SQL),
     "match_record": (similarity.match_record, similarity.NEAREST_NEIGHBORS_SQL),
     "neighbors_many_queries": (similarity.neighbors_many_queries, similarity.NEIGHBORS_MANY_QUERIES_SQL),
+    "update_feature_model": (upkeep.update_feature_model, upkeep.UPDATE_FEATURE_MODEL_SQL),
+    "feature_drift": (upkeep.feature_drift, upkeep.FEATURE_DRIFT_SQL),
+    "screen_new_moments": (screening.screen_new_moments, screening.SCREEN_NEW_MOMENTS_SQL),
+    "lookalike_backtest": (screening.lookalike_backtest, screening.LOOKALIKE_BACKTEST_SQL),
+    "bucket_width_sweep": (screening.bucket_width_sweep, screening.BUCKET_WIDTH_SWEEP_SQL),
     "stream_encode_moments": (sessions.stream_encode_moments, features.FEATURE_ENCODING_SQL),
     "stream_rejected_rows": (sessions.stream_rejected_rows, features.STREAM_REJECTED_ROWS_SQL),
     "stream_match_prototypes": (sessions.stream_match_prototypes, automatic.MATCH_PROTOTYPES_SQL),
