@@ -40,7 +40,7 @@ from lookalike.plans.common import (
     run_dir,
 )
 from lookalike.sources import records as rec
-from lookalike.sources.sinks import overwrite_table
+from lookalike.sources.sinks import overwrite_table, read_table
 
 PAIR_COLUMNS = ("moment_id", "cluster_id", "prototype_no", "distance")
 
@@ -273,7 +273,7 @@ def comparison_report(
     """
     if run_folder is None:
         return automatic_comparison_run(spark, base_dir, radius, num_tables, bucket_length, seed, out_dir, model_dir)
-    pairs, prototypes = (spark.read.parquet(f"{run_folder}/{name}") for name in ("pairs_with_records", "prototypes"))
+    pairs, prototypes = (read_table(spark, f"{run_folder}/{name}") for name in ("pairs_with_records", "prototypes"))
     return overwrite_table(wide_report(pairs, prototypes, rec.FEATURES), f"{run_dir(spark, 'comparison_report', out_dir)}/report")
 
 

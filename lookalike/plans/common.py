@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from lookalike.operators.features import FeatureModel, load_feature_model, save_feature_model
 from lookalike.operators.hashing import HashModel, load_hash_model, save_hash_model
 from lookalike.sources import records as rec
-from lookalike.sources.sinks import overwrite_table
 from lookalike.sources.tables import job_dir, load
 
 # Defaults of the similarity search.
@@ -82,6 +82,17 @@ def stored_hashes(
     return load_hash_model(spark, path)
 
 
+def hash_model(
+    dim: int,
+    num_tables: int = NUM_TABLES,
+    bucket_length: float = BUCKET_LENGTH,
+    seed: int = SEED,
+    dirs: Sequence[Sequence[float]] | None = None,
+) -> HashModel:
+    """One projection per table: the unit vectors ``dirs``, or ``num_tables`` random ones by ``seed``."""
+    return HashModel.random(dim, num_tables, bucket_length, seed) if dirs is None else HashModel.single(dirs, bucket_length)
+
+
 def load_models(spark: SparkSession, model_dir: str) -> tuple[FeatureModel, HashModel]:
     """The ``feature_model`` and ``hash_model`` that a training job saved below ``model_dir``."""
     return load_feature_model(spark, f"{model_dir}/feature_model"), load_hash_model(spark, f"{model_dir}/hash_model")
@@ -126,5 +137,6 @@ def query_point(model: FeatureModel, inputs: Inputs, hashes: HashModel | None =
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a table and continue from the written copy (cuts lineage)."""
-    return overwrite_table(df, path)
+    """Write ``df`` as an intermediate table of a run and continue from the written copy (cuts lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,18 @@ from lookalike.operators import hashing as hs
 from lookalike.operators.hashing import HashModel
 from lookalike.operators.search import hashed_radius_join
 from lookalike.plans import sql_parts as sql
-from lookalike.plans.common import BUCKET_LENGTH, NUM_TABLES, RADIUS, SEED, Inputs, fit_features, run_dir, stored_hashes
+from lookalike.plans.common import BUCKET_LENGTH, NUM_TABLES, RADIUS, SEED, Inputs, fit_features, hash_model, run_dir, stored_hashes
 from lookalike.sources import records as rec
 
 
 def hash_signatures(
-    spark: SparkSession, base_dir: str, num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
+    spark: SparkSession, base_dir: str, num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """One bucket per hash table for every encoded session row."""
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
-    hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+    hashes = hash_model(model.dim, num_tables, bucket_length, seed, dirs)
     return hs.hash_signatures(model.encode(inputs.records()), hashes, rec.ID)
 
 
@@ -30,19 +33,27 @@ def multi_projection_hashing(
     projections: int = 1,
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
+    dirs: Sequence[Sequence[Sequence[float]]] | None = None,
 ) -> DataFrame:
-    """Composite bucket keys of ``projections`` projections per table (one by default)."""
+    """Composite bucket keys of ``projections`` projections per table (one by default).
+
+    ``dirs`` gives each table's unit vectors, in place of random ones by ``seed``.
+    """
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
-    hashes = HashModel.random(model.dim, num_tables, bucket_length, seed, projections)
+    if dirs is None:
+        hashes = HashModel.random(model.dim, num_tables, bucket_length, seed, projections)
+    else:
+        hashes = HashModel(tuple(tuple(map(tuple, table)) for table in dirs), bucket_length)
     return hs.multi_projection_buckets(model.encode(inputs.records()), hashes, rec.ID)
 
 
 def bucket_sizes(
-    spark: SparkSession, base_dir: str, num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
+    spark: SparkSession, base_dir: str, num_tables: int = NUM_TABLES, bucket_length: float = BUCKET_LENGTH, seed: int = SEED,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """Rows per (table, bucket) and their share of the encoded rows."""
-    return hs.bucket_sizes(hash_signatures(spark, base_dir, num_tables, bucket_length, seed))
+    return hs.bucket_sizes(hash_signatures(spark, base_dir, num_tables, bucket_length, seed, dirs))
 
 
 def hash_model_roundtrip(
@@ -68,11 +79,12 @@ def radius_join(
     num_tables: int = NUM_TABLES,
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """Hashed radius join of encoded sessions against the encoded reference points."""
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
-    hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+    hashes = hash_model(model.dim, num_tables, bucket_length, seed, dirs)
     moments = model.encode(inputs.records())
     points = model.encode(inputs.point_records(), id_col="point_id")
     pairs = hashed_radius_join(moments, points, hashes, radius, rec.ID, "point_id")

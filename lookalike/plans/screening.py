@@ -41,7 +41,7 @@ def train_screening(inputs: Inputs, model_dir: str, cutoff: datetime = CUTOFF) -
     past = rec.moment_records(inputs.moments.where(loaded_before(cutoff)))
     save_feature_model(FeatureModel.fit(past, rec.ID), f"{model_dir}/feature_model")
     rows = materialise(rec.anomaly_records(past, inputs.scores), f"{model_dir}/anomaly_records")
-    overwrite_table(proto.cluster_prototypes(rows, rec.CLUSTER, rec.CATEGORICAL, rec.NUMERIC), f"{model_dir}/prototypes")
+    materialise(proto.cluster_prototypes(rows, rec.CLUSTER, rec.CATEGORICAL, rec.NUMERIC), f"{model_dir}/prototypes")
 
 
 def screen_new_moments(
@@ -81,7 +81,7 @@ def screen_new_moments(
     writer.partitionBy("loaded_day").parquet(f"{out}/screening")
     found = {row[0] for row in screened.select("loaded_day").distinct().collect()}
     for empty in set(days or ()) - found:  # nothing is normal any more on such a day
-        overwrite_table(screened.limit(0).drop("loaded_day"), f"{out}/screening/loaded_day={empty}")
+        materialise(screened.limit(0).drop("loaded_day"), f"{out}/screening/loaded_day={empty}")
     table = spark.read.schema(screened.schema).parquet(f"{out}/screening").drop("loaded_day")
     overwrite_table(attach_prototype(table.where("matched"), prototypes, rec.FEATURES), f"{out}/report")
     return table

@@ -8,6 +8,8 @@ table is scanned once and never shuffled before the pairs are found.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from lookalike.plans.common import (
     SEED,
     Inputs,
     fit_features,
+    hash_model,
     load_models,
     materialise,
     query_point,
@@ -160,20 +163,21 @@ def recall_audit(
     num_tables: int = NUM_TABLES,
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """How many exact probe pairs the hashing finds, and its candidate share."""
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
-    hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+    hashes = hash_model(model.dim, num_tables, bucket_length, seed, dirs)
     encoded = model.encode(inputs.records())
     probes = _encoded_probes(inputs, model, value, n, run_dir(spark, "recall_audit"))
     return audit.recall_audit(encoded, probes, hashes, radius, rec.ID, "probe_id")
 
 
-def _hashed_query(inputs: Inputs, num_tables: int, bucket_length: float, seed: int, model_dir: str | None):
+def _hashed_query(inputs: Inputs, num_tables: int, bucket_length: float, seed: int, model_dir: str | None, dirs: Sequence[Sequence[float]] | None):
     if model_dir is None:
         model = fit_features(inputs)
-        hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+        hashes = hash_model(model.dim, num_tables, bucket_length, seed, dirs)
     else:
         model, hashes = load_models(inputs.spark, model_dir)
     point, point_hashes = query_point(model, inputs, hashes)
@@ -188,13 +192,14 @@ def nearest_neighbors(
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
     model_dir: str | None = None,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """The ``k`` nearest sessions among those sharing a bucket with the query point.
 
     With ``model_dir``, the models saved there are used instead of fitting new ones.
     """
     inputs = Inputs(spark, base_dir)
-    model, hashes, point, point_hashes = _hashed_query(inputs, num_tables, bucket_length, seed, model_dir)
+    model, hashes, point, point_hashes = _hashed_query(inputs, num_tables, bucket_length, seed, model_dir, dirs)
     encoded = model.encode(inputs.records())
     return search.hashed_nearest(encoded, point, point_hashes, hashes, k, rec.ID)
 
@@ -208,9 +213,10 @@ def match_record(
     seed: int = SEED,
     out_dir: str | None = None,
     model_dir: str | None = None,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """Neighbour mode: the ``k`` sessions nearest to the query point; the table is replaced."""
-    result = nearest_neighbors(spark, base_dir, k, num_tables, bucket_length, seed, model_dir)
+    result = nearest_neighbors(spark, base_dir, k, num_tables, bucket_length, seed, model_dir, dirs)
     return overwrite_table(result, f"{run_dir(spark, 'match_record', out_dir)}/neighbours")
 
 
@@ -237,6 +243,7 @@ def neighbors_many_queries(
     num_tables: int = NUM_TABLES,
     bucket_length: float = BUCKET_LENGTH,
     seed: int = SEED,
+    dirs: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """The ``k`` hashed nearest sessions for every encodable reference point at once.
 
@@ -244,7 +251,7 @@ def neighbors_many_queries(
     """
     inputs = Inputs(spark, base_dir)
     model = fit_features(inputs)
-    hashes = HashModel.random(model.dim, num_tables, bucket_length, seed)
+    hashes = hash_model(model.dim, num_tables, bucket_length, seed, dirs)
     points = model.encode(inputs.point_records(extra=("submitted_at",)), id_col="point_id", keep=("submitted_at",))
     latest = F.max(F.struct("submitted_at", "features"))["features"]
     queries = points.groupBy("point_id").agg(latest.alias("features"))

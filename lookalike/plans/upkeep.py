@@ -14,7 +14,7 @@ from lookalike.operators.features import FeatureModel, save_feature_model
 from lookalike.plans import sql_parts as sql
 from lookalike.plans.common import Inputs, run_dir
 from lookalike.sources import records as rec
-from lookalike.sources.sinks import overwrite_table
+from lookalike.sources.sinks import current_version, overwrite_table, read_table
 
 #: Deliveries from this time on are new to the models that jobs fit on the past.
 CUTOFF = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -37,22 +37,18 @@ def delivery_months(inputs: Inputs) -> list[date]:
 
 
 def add_month(inputs: Inputs, month: date, store: str) -> None:
-    """Put one month's deliveries into the model kept at ``store``, replacing what the month gave before.
+    """Save the summary of one month's deliveries at ``store``, replacing what the month gave before.
 
-    Only that month's rows are read. Their summary is saved beside those of
-    other months, and the model is fitted on the summaries.
+    Only that month's rows are read.
     """
     records = rec.moment_records(inputs.moments.where(_in_month(month)))
-    overwrite_table(feat.summarise(records, rec.ID), f"{store}/summaries/loaded_month={month}")
-    save_feature_model(model_until(inputs, None, store), f"{store}/feature_model")
+    feat.summarise(records, rec.ID).write.mode("overwrite").parquet(f"{store}/summaries/loaded_month={month}")
 
 
-def model_until(inputs: Inputs, month: date | None, store: str) -> FeatureModel:
-    """The model of all summaries at ``store``, or of those up to ``month``."""
+def model_until(inputs: Inputs, month: date, store: str) -> FeatureModel:
+    """The model of the summaries at ``store`` up to ``month``."""
     summaries = inputs.spark.read.schema(f"{SUMMARY}, loaded_month date").parquet(f"{store}/summaries")
-    if month is not None:
-        summaries = summaries.where(F.col("loaded_month") <= F.lit(month))
-    return FeatureModel.from_summary(summaries, feat.select_features(inputs.records(), rec.ID), rec.ID)
+    return FeatureModel.from_summary(summaries.where(F.col("loaded_month") <= F.lit(month)), feat.select_features(inputs.records(), rec.ID), rec.ID)
 
 
 def update_feature_model(
@@ -66,20 +62,23 @@ def update_feature_model(
     and a month added again replaces its earlier rows.
     """
     inputs, store = Inputs(spark, base_dir), run_dir(spark, "update_feature_model", out_dir)
-    for month in delivery_months(inputs) if months is None else months:
+    months = delivery_months(inputs) if months is None else sorted(months)
+    for month in months:
         add_month(inputs, month, store)
     summaries = spark.read.schema(f"{SUMMARY}, loaded_month date").parquet(f"{store}/summaries")
     kept = {row.loaded_month: row.n for row in summaries.groupBy("loaded_month").agg(F.sum("n_valid").alias("n")).collect()}
-    rows, total = [], 0
-    for month in sorted(kept):
-        total += kept[month]
+    path, rows = f"{store}/history", []
+    if current_version(spark, path):  # months before the first one added are as they were
+        rows = [tuple(row) for row in read_table(spark, path).collect() if row.loaded_month < months[0]]
+    for month in sorted(m for m in kept if m >= months[0]):
         model = model_until(inputs, month, store)
+        save_feature_model(model, f"{store}/feature_model")
         labels = {row.column_name: row["count"] for row in model.vocabulary.groupBy("column_name").count().collect()}
         for s in model.stats:
             n_labels = labels.get(s.column_name, 0) if s.role == feat.CATEGORICAL else None
-            rows.append((month, s.column_name, total, n_labels, s.mean, s.std))
+            rows.append((month, s.column_name, sum(n for m, n in kept.items() if m <= month), n_labels, s.mean, s.std))
     schema = "loaded_month date, column_name string, n_rows bigint, n_labels bigint, mean double, deviation double"
-    return overwrite_table(spark.createDataFrame(rows, schema).coalesce(1), f"{store}/history")
+    return overwrite_table(spark.createDataFrame(rows, schema).coalesce(1), path)
 
 
 def feature_drift(spark: SparkSession, base_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on any file system that Spark reads; none if it does not exist."""
+    if not exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [status.getPath().getName() for status in target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)]
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for result tables, models and stream checkpoints.
 

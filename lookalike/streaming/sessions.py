@@ -154,8 +154,9 @@ def stream_match_prototypes(
 
     Prototypes, models and the normal-session list are written as tables
     before the stream starts (a rerun with the same ``out_dir`` reuses them).
-    Each batch keeps only pairs not written by an earlier batch, so a session
-    delivered twice, or late, still yields each pair exactly once.
+    Pairs already written are remembered in the stream's state store, so a
+    session delivered twice, or late, still yields each pair exactly once, and a
+    batch takes no longer the more batches came before it.
     """
     inputs = Inputs(spark, base_dir)
     out = run_dir(spark, "stream_match_prototypes", out_dir)
@@ -174,25 +175,18 @@ def stream_match_prototypes(
         normal = materialise(rec.normal_session_ids(inputs.scores), f"{fixed}/normal_sessions")
     source = source_dir or table_path(base_dir, "moments")
     pairs_path = f"{out}/pairs"
-    pair_schema = "moment_id string, cluster_id int, prototype_no int, distance double"
-
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        encoded = model.encode(rec.moment_records(batch))
-        pairs = hashed_radius_join(
-            encoded, protos, hashes, radius, rec.ID, "proto_key",
-            right_keep=("cluster_id", "prototype_no"), distinct=False,
-        )
-        pairs = pairs.join(normal, rec.ID, "inner").select(*PAIR_COLUMNS).dropDuplicates(list(PAIR_COLUMNS))
-        earlier = _read_batches(spark, pairs_path, pair_schema).where(F.col("batch") < batch_id).select(*PAIR_COLUMNS)
-        pairs = pairs.join(earlier, list(PAIR_COLUMNS), "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{pairs_path}/batch={batch_id}")
-
     stream = session_stream(spark, source, inputs.moments.schema, pattern, max_files_per_trigger)
+    pairs = hashed_radius_join(
+        model.encode(rec.moment_records(stream)), protos, hashes, radius, rec.ID, "proto_key",
+        right_keep=("cluster_id", "prototype_no"), distinct=False,
+    )
+    pairs = pairs.join(normal, rec.ID).select(*PAIR_COLUMNS).dropDuplicates(list(PAIR_COLUMNS))
     query = (
-        stream.writeStream.foreachBatch(match_batch)
+        pairs.writeStream.format("parquet")
         .option("checkpointLocation", f"{out}/checkpoint")
+        .outputMode("append")
         .trigger(availableNow=True)
-        .start()
+        .start(pairs_path)
     )
     _run_available(query)
-    return _read_batches(spark, pairs_path, pair_schema).select(*PAIR_COLUMNS)
+    return spark.read.schema(pairs.schema).parquet(pairs_path)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from lookalike.operators.search import exact_radius_join as exact_join
 from lookalike.operators.features import FeatureModel
-from lookalike.plans import automatic, similarity, tables, training
+from lookalike.operators.hashing import HashModel
+from lookalike.plans import automatic, hashing, similarity, tables, training
 from lookalike.plans.common import Inputs, fit_features
+from lookalike.sources.sinks import overwrite_table, read_table
 from lookalike.sources.tables import load
 
 KEY = ["moment_id", "cluster_id", "prototype_no", "distance"]
@@ -38,8 +40,8 @@ def test_automatic_run_writes_three_agreeing_tables_and_reruns_cleanly(spark, da
     first = automatic.automatic_comparison_run(spark, base, radius=2.0, out_dir=out).collect()
     report = automatic.automatic_comparison_run(spark, base, radius=2.0, out_dir=out)
     assert sorted(map(tuple, first)) == sorted(map(tuple, report.collect()))
-    pairs = spark.read.parquet(f"{out}/pairs")
-    protos = spark.read.parquet(f"{out}/prototypes")
+    pairs = read_table(spark, f"{out}/pairs")
+    protos = read_table(spark, f"{out}/prototypes")
     assert report.count() == pairs.count() == len(_keys(pairs, KEY)) > 0
     assert _keys(report, KEY) == _keys(pairs, KEY)
     assert _keys(pairs, ["cluster_id", "prototype_no"]) <= _keys(protos, ["cluster_id", "prototype_no"])
@@ -141,3 +143,24 @@ def test_similarity_of_any_select_finds_every_pair(spark, data_dir):
     expected = {(int(ids[a]), int(ids[probes[b]])) for a, b in zip(*np.nonzero(near))}
     assert len(expected) > len(probes)
     assert {(r.id_a, r.id_b) for r in found} == expected
+
+
+def test_a_stopped_write_leaves_the_earlier_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path)
+    assert overwrite_table(spark.range(5), path).count() == 5
+    # Made up: the second write fails in one of its tasks.
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_table(broken, path)
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [0, 1, 2, 3, 4]
+    assert overwrite_table(spark.range(2), path).count() == read_table(spark, path).count() == 2
+
+
+def test_given_directions_take_the_place_of_random_ones(spark, data_dir):
+    base = f"{data_dir}/odd"
+    dirs = [t[0] for t in HashModel.random(17, 3, seed=5).directions]
+    given = hashing.hash_signatures(spark, base, dirs=dirs).collect()
+    assert sorted(given) == sorted(hashing.hash_signatures(spark, base, num_tables=3, seed=5).collect())
+    assert similarity.nearest_neighbors(spark, base, dirs=dirs).collect() == similarity.nearest_neighbors(spark, base, num_tables=3, seed=5).collect()

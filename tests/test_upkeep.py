@@ -11,6 +11,7 @@ from lookalike.functions.calendar import utc_date
 from lookalike.operators.features import load_feature_model
 from lookalike.plans import screening, upkeep
 from lookalike.plans.common import Inputs, fit_features
+from lookalike.sources.sinks import read_table
 from lookalike.sources.tables import load
 
 
@@ -49,12 +50,12 @@ def test_screening_day_by_day_equals_screening_all_at_once(spark, data_dir, scra
     base = f"{data_dir}/sf0.001"
     inputs = Inputs(spark, base)
     screening.train_screening(inputs, f"{scratch_dir}/models")
-    given = dict(radius=2.0, model_dir=f"{scratch_dir}/models")
+    given = dict(radius=3.5, model_dir=f"{scratch_dir}/models")
     once = rows(screening.screen_new_moments(spark, base, **given))
     new = inputs.moments.where(~upkeep.loaded_before(upkeep.CUTOFF))
     days = sorted(r[0] for r in new.select(utc_date(F.col("loaded_at"))).distinct().collect())
     for some in (days[10:], days[:12]):
         table = screening.screen_new_moments(spark, base, days=some, out_dir=f"{scratch_dir}/run", **given)
     assert rows(table) == once and any(r[-1] for r in once)
-    report = spark.read.parquet(f"{scratch_dir}/run/report")
+    report = read_table(spark, f"{scratch_dir}/run/report")
     assert report.count() == sum(r[-1] for r in once) and "product_b" in report.columns
