@@ -29,15 +29,21 @@ SETS = "doc_id long, n_shingles int, signature long, linkable boolean, shingles
 
 
 def narrow(keys: np.ndarray, width: int) -> bytes:
-    """The leading ``width`` bytes of each key."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """The leading ``width`` bytes of sorted keys, as the gaps between them.
+
+    Gaps are small, so with equal places of all gaps side by side, the leading
+    ones are zeros that vanish when Spark compresses what it shuffles.
+    """
+    gaps = np.diff(keys >> np.uint64(64 - 8 * width), prepend=np.uint64(0))
+    return gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def widen(data: pa.Buffer, width: int) -> np.ndarray:
-    part = np.frombuffer(data, np.uint8).reshape(-1, width)
-    whole = np.zeros((len(part), 8), np.uint8)
-    whole[:, :width] = part
-    return whole.view(">u8").ravel().astype(np.uint64)
+    """The keys that :func:`narrow` packed, with zeros in place of the bytes left out."""
+    part = np.frombuffer(data, np.uint8).reshape(width, -1)
+    whole = np.zeros((part.shape[1], 8), np.uint8)
+    whole[:, :width] = part.T
+    return np.cumsum(whole.view("<u8").ravel(), dtype=np.uint64) << np.uint64(64 - 8 * width)
 
 
 def count_documents(table: pa.Table) -> pa.Table:

@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lookalike.llm import exchange, substrings
-from lookalike.llm.jaccard import link_jaccard
+from lookalike.llm.jaccard import link_jaccard, narrow, widen
 from lookalike.llm.lines import remove_repeated_lines
 from lookalike.llm.passages import remove_repeated_passages
 from lookalike.llm.substrings import remove_repeated_substrings
@@ -150,3 +152,13 @@ def test_empty_tables_and_missing_ids(spark, operator):
     odd = [(None, "a b\nc d\ne f " * 90, "", 1, ""), (None, None, None, None, None), (7, "a b\nc d\ne f " * 90, "", 1, ""), (7, "a b\nc d\ne f " * 90, "", 1, "")]
     count = operator(spark.createDataFrame(odd, SCHEMA)).count()
     assert count == (2 if operator is link_jaccard else 4)
+
+
+def test_packed_keys_come_back_without_their_last_bytes():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 5000, np.uint64, endpoint=False))
+    keys[-1] = 2**64 - 1
+    for width in (1, 5, 8):
+        cut = np.uint64(64 - 8 * width)
+        packed = narrow(keys, width)
+        assert len(packed) == width * len(keys) and (widen(pa.py_buffer(packed), width) == keys >> cut << cut).all()
+    assert len(widen(pa.py_buffer(narrow(keys[:0], 5)), 5)) == 0
