@@ -11,7 +11,9 @@ a few places of a sequence empty.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +43,11 @@ class Encoder:
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in own]
         alphabet = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
-        special = {token["content"] for token in content.get("added_tokens", [])}
+        special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
         ranks = {bytes(alphabet[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
-        self.encode = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.encode, self.encode_whole = encoding.encode_ordinary, partial(encoding.encode, allowed_special="all")
+        self.special = [token.encode() for token in special]
         self.known: dict[int, np.ndarray] = {}
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,11 +87,13 @@ class Encoder:
             odd = (part >= 0x1C) & (part <= 0x1F)
             for lead, seconds in WIDE_SPACES.items():
                 odd[:-1] |= (part[:-1] == lead) & np.isin(part[1:], seconds)
+            for token in self.special:
+                odd[[found.start() for found in re.finditer(re.escape(token), part.data)]] = True
             odd = np.append(0, np.cumsum(odd))[ends]
             ids, bounds = self.ids(part, ends)
             for i in range(b - a):
                 if odd[i + 1] > odd[i]:
-                    yield np.array(self.encode(part[ends[i] : ends[i + 1]].tobytes().decode()), np.uint32)
+                    yield np.array(self.encode_whole(part[ends[i] : ends[i + 1]].tobytes().decode()), np.uint32)
                 else:
                     yield ids[bounds[i] : bounds[i + 1]]
 
@@ -100,7 +106,9 @@ def pack_documents(
 ) -> DataFrame:
     """Pieces of documents and their places in sequences of ``length`` tokens.
 
-    A document is its text's ids, none for NULL, and ``end_id``. Returns one row
+    A document is its text's ids, none for NULL, and ``end_id``. The vocabulary's
+    special tokens are recognised in the text. Rows with equal ids are documents
+    of their own. Returns one row
     per piece: the document's id, ``start`` and ``length`` within the document,
     ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, where pieces
     stand without gaps, and ``ids`` as little-endian 32-bit numbers. ``length``

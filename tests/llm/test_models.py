@@ -42,15 +42,15 @@ def test_quality_on_held_out_labels(spark, data_dir):
 def test_packing_keeps_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    documents = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS * 4)], "doc_id long, text string").repartition(3)
+    texts = [*TEXTS * 4, "one<|endoftext|> two <|endoftext|>", "<|endoftext|>", "half <|endof", "text|> other half"]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
     pieces, sequences = defaultdict(dict), defaultdict(dict)
     for r in pack_documents(documents, path).collect():
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert len(ids) == r.length
         pieces[r.doc_id][r.start] = ids
         sequences[r.sequence_id][r.offset] = r.length
-    for i, text in enumerate(TEXTS * 4):
+    for i, text in enumerate(texts):
         whole = [x for _, part in sorted(pieces[i].items()) for x in part]
         assert whole == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
     padding = 0
