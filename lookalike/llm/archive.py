@@ -23,7 +23,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookalike.llm.components import cut_lineage
+from lookalike.operators.components import cut_lineage
 from lookalike.llm.merge import decode, front_code, merge_runs
 
 CAPTURE = pa.struct([

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookalike.llm import exchange
-from lookalike.llm.components import connected_components, cut_lineage
+from lookalike.operators.components import connected_components, cut_lineage
 from lookalike.llm.text import LOWERED_CODES, buffers, joined, mix, positions, prefix_hashes, slices, span_hashes, word_hashes, word_spans
 
 #: Documents that one task compares with as many others.

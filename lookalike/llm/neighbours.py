@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookalike.llm.components import cut_lineage
+from lookalike.operators.components import cut_lineage
 from lookalike.llm.graph_index import BATCH, CREW, SmallWorld, unit
 from lookalike.llm.vectors import LEAST_SHARDS, SHARD_VECTORS, cosines, matrix, usable
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lookalike.llm.components import cut_lineage
+from lookalike.operators.components import cut_lineage
 from lookalike.llm.text import BASE, INVERSE
 
 #: Arcs that one task follows.

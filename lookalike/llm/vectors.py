@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lookalike.llm.components import connected_components, cut_lineage
+from lookalike.operators.components import connected_components, cut_lineage
 from lookalike.llm.graph_index import BATCH, SmallWorld, unit
 
 #: Vectors of one graph at most, on average, and graphs at least, so that they are built side by side.
