@@ -18,25 +18,34 @@ from lookalike.operators.components import cut_lineage
 from lookalike.llm.graph_index import BATCH, CREW, SmallWorld, unit
 from lookalike.llm.vectors import LEAST_SHARDS, SHARD_VECTORS, cosines, matrix, usable
 
-#: Neighbours that a vector keeps, and rounds of the descent.
+#: Neighbours that a vector keeps, and rounds of the descent at most.
 NEIGHBOURS = 20
-ROUNDS = 5
+ROUNDS = 10
+#: Share of new neighbours in a round below which the descent has settled.
+SETTLED = 0.01
+#: Vectors whose neighbours one task refines, and queries that walk a graph in one task.
+PLACES = 1 << 14
+QUERIES = 1 << 16
 #: Places from which each walk starts.
 ENTRIES = 128
-NEAR = "length int, shard int, place int, near array<int>"
+GRAPH = "length int, shard int, place int, near array<int>, fresh array<int>"
 KEY = ["length", "shard"]
 
 
-def _nearest(vectors: np.ndarray, place: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
-    """For each vector the ``count`` nearest of the others paired with it, nearest first; -1 where there are fewer."""
-    n = len(vectors)
-    result = np.full((n, count), -1, np.int32)
+def _nearest(vectors: np.ndarray, place: np.ndarray, lists: pa.Array, first: int, last: int, count: int) -> np.ndarray:
+    """For each vector from ``first`` to ``last`` the ``count`` nearest of those in its lists, nearest first; -1 where there are fewer.
+
+    ``place`` names the vector to which each list belongs. Lists are spread out for few vectors at a time.
+    """
+    result = np.full((last - first, count), -1, np.int32)
     order = np.argsort(place, kind="stable")
-    place, other = place[order], other[order]
-    for first in range(0, n, BATCH):
-        a, b = np.searchsorted(place, (first, first + BATCH))
-        code = np.unique(place[a:b].astype(np.int64) * n + other[a:b])
-        own, far = code // n, code % n
+    place, lists = place[order], lists.take(pa.array(order))
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    ends, values = np.append(0, np.cumsum(lengths)), lists.flatten().to_numpy(zero_copy_only=False)
+    for start in range(first, last, BATCH):
+        a, b = np.searchsorted(place, (start, min(start + BATCH, last)))
+        code = np.unique(np.repeat(place[a:b].astype(np.int64), lengths[a:b]) * len(vectors) + values[ends[a] : ends[b]])
+        own, far = code // len(vectors), code % len(vectors)
         own, far = own[own != far], far[own != far]
         near = np.empty(len(own), np.float32)
         for c in range(0, len(own), 1 << 17):
@@ -45,52 +54,82 @@ def _nearest(vectors: np.ndarray, place: np.ndarray, other: np.ndarray, count: i
         order = np.lexsort((-near, own))
         own, far = own[order], far[order]
         rank = np.arange(len(own)) - np.searchsorted(own, own)
-        result[own[rank < count], rank[rank < count]] = far[rank < count]
+        result[own[rank < count] - first, rank[rank < count]] = far[rank < count]
     return result
 
 
-def _rows(table: pa.Table, near: np.ndarray) -> pa.Table:
-    """The graph of a shard, one row per vector."""
-    lists = [row[row >= 0] for row in near]
-    whole = lambda name: pa.array([table.column(name)[0].as_py()] * len(near), pa.int32())
-    return pa.table({"length": whole("length"), "shard": whole("shard"), "place": pa.array(range(len(near)), pa.int32()), "near": pa.array(lists, pa.list_(pa.int32()))})
+def _lists(rows: np.ndarray, use: np.ndarray) -> pa.Array:
+    """The used places of each row as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(use.sum(1))), pa.int32()), pa.array(rows[use], pa.int32()))
+
+
+def _rows(table: pa.Table, first: int, near: np.ndarray, fresh: np.ndarray) -> pa.Table:
+    """Neighbours from place ``first`` on, one row per vector, and which of them are ``fresh``."""
+    whole = lambda name: pa.array(np.full(len(near), table.column(name)[0].as_py()), pa.int32())
+    place = pa.array(np.arange(first, first + len(near)), pa.int32())
+    return pa.table({"length": whole("length"), "shard": whole("shard"), "place": place, "near": _lists(near, near >= 0), "fresh": _lists(near, fresh)})
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
     return np.frombuffer(table.column("vectors")[0].as_buffer(), np.float64).reshape(-1, table.column("length")[0].as_py())
 
 
-def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Places and the places in their lists, one pair each."""
-    lists = table.column("near").combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    return np.repeat(table.column("place").to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().to_numpy(zero_copy_only=False)
+def _one(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
 def build_graph(packed: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
-    """Neighbour lists of all vectors; ``packed`` has one row per shard with its ``vectors``."""
+    """Neighbour lists of all vectors; ``packed`` has one row per shard with its ``vectors``.
+
+    A round looks only along ways on which at least one neighbour is new, since
+    all others were compared before. The descent ends when few lists change.
+    """
 
     def start(table: pa.Table) -> pa.Table:
         vectors = unit(_vectors(table))
         n = len(vectors)
-        draw = np.random.default_rng(table.column("shard")[0].as_py()).integers(0, n, n * neighbours)
-        return _rows(table, _nearest(vectors, np.repeat(np.arange(n), neighbours), draw, neighbours))
+        draw = np.random.default_rng(table.column("shard")[0].as_py()).integers(0, n, (n, neighbours)).astype(np.int32)
+        near = _nearest(vectors, np.arange(n), _lists(draw, draw >= 0), 0, n, neighbours)
+        return _rows(table, 0, near, near >= 0)
 
     def refine(shard: pa.Table, met: pa.Table) -> pa.Table:
-        return _rows(shard, _nearest(unit(_vectors(shard)), *_pairs(met), neighbours))
+        vectors = np.frombuffer(shard.column("units")[0].as_buffer(), np.float32).reshape(-1, shard.column("length")[0].as_py())
+        first = shard.column("block")[0].as_py() * PLACES
+        last = min(first + PLACES, len(vectors))
+        place, lists, own = met.column("place").to_numpy(), _one(met.column("near")), met.column("own").to_numpy()
+        near = _nearest(vectors, place, lists, first, last, neighbours)
+        before = _nearest(vectors, place[own], lists.filter(pa.array(own)), first, last, neighbours)
+        fresh = near >= 0
+        for a in range(0, len(near), BATCH):
+            fresh[a : a + BATCH] &= (near[a : a + BATCH, :, None] != before[a : a + BATCH, None, :]).all(2)
+        return _rows(shard, first, near, fresh)
+
+    def units(table: pa.Table) -> pa.Table:
+        """The vectors in single precision, once for each block of places."""
+        vectors = unit(_vectors(table))
+        blocks = range(-(-len(vectors) // PLACES))
+        rows = {name: [table.column(name)[0].as_py()] * len(blocks) for name in KEY} | {"block": list(blocks), "units": [vectors.tobytes()] * len(blocks)}
+        return pa.table(rows, pa.schema([("length", pa.int32()), ("shard", pa.int32()), ("block", pa.int32()), ("units", pa.binary())]))
 
-    graph = cut_lineage(packed.groupBy(KEY).applyInArrow(start, NEAR))
+    graph = cut_lineage(packed.groupBy(KEY).applyInArrow(start, GRAPH))
+    blocks = packed.groupBy(KEY).applyInArrow(units, "length int, shard int, block int, units binary").groupBy(*KEY, "block")
+    block = F.floor(F.col("place") / PLACES).cast("int").alias("block")
     for _ in range(rounds):
-        ahead = graph.select(*KEY, "place", F.posexplode("near").alias("rank", "next"))
+        ahead = graph.select(*KEY, "place", "fresh", F.posexplode("near").alias("rank", "next"))
+        ahead = ahead.withColumn("new", F.array_contains("fresh", F.col("next"))).drop("fresh")
         # A vector that is near to many others looks only at those to which it is nearest.
-        back = ahead.select(*KEY, F.col("next").alias("place"), "rank", F.col("place").alias("next"))
+        back = ahead.select(*KEY, F.col("next").alias("place"), "rank", F.col("place").alias("next"), "new")
         nearest = Window.partitionBy(*KEY, "place").orderBy("rank", "next")
         back = back.withColumn("row", F.row_number().over(nearest)).where(F.col("row") <= neighbours).drop("row")
         steps = ahead.union(back).drop("rank")
-        around = steps.groupBy(*KEY, "place").agg(F.collect_list("next").alias("near"))
-        met = steps.join(around.withColumnRenamed("place", "next"), [*KEY, "next"]).select(*KEY, "place", "near")
-        met = met.union(around.select(*KEY, "place", "near"))
-        graph = cut_lineage(packed.groupBy(KEY).cogroup(met.groupBy(KEY)).applyInArrow(refine, NEAR))
+        around = steps.groupBy(*KEY, "place").agg(F.collect_list("next").alias("every"), F.collect_list(F.when(F.col("new"), F.col("next"))).alias("some"))
+        beyond = steps.join(around.withColumnRenamed("place", "next"), [*KEY, "next"])
+        beyond = beyond.select(*KEY, "place", F.when(F.col("new"), F.col("every")).otherwise(F.col("some")).alias("near")).where(F.size("near") > 0)
+        met = beyond.union(around.select(*KEY, "place", "some")).withColumn("own", F.lit(False))
+        met = met.union(graph.select(*KEY, "place", "near", F.lit(True))).select("*", block)
+        graph = cut_lineage(blocks.cogroup(met.groupBy(*KEY, "block")).applyInArrow(refine, GRAPH))
+        if graph.agg(F.sum(F.size("fresh")) <= SETTLED * F.sum(F.size("near"))).first()[0] is not False:
+            break
     return graph
 
 
@@ -140,10 +179,13 @@ def nearest_vectors(
     def finish(shard: pa.Table, near: pa.Table) -> pa.Table:
         """The graph with the ways back, and a beam that a comparison with all vectors approves."""
         vectors = unit(_vectors(shard))
-        place, other = _pairs(near)
+        lists = _one(near.column("near"))
+        place = np.repeat(near.column("place").to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False))
+        other = lists.flatten().to_numpy(zero_copy_only=False)
         draw = np.random.default_rng(1)
         entry = draw.choice(len(vectors), min(ENTRIES, len(vectors)), replace=False)
-        links = _nearest(vectors, np.append(place, other), np.append(other, place), 3 * NEIGHBOURS)
+        ends = np.append(other, place)[:, None]
+        links = _nearest(vectors, np.append(place, other), _lists(ends, ends >= 0), 0, len(vectors), 3 * NEIGHBOURS)
         graph = SmallWorld(vectors, [links], entry, 128)
         sample = draw.choice(len(vectors), min(200, len(vectors)), replace=False)
         true = np.argsort(-(vectors[sample] @ vectors.T), axis=1, kind="stable")[:, : k + 1]
@@ -180,9 +222,11 @@ def nearest_vectors(
     graphs = cut_lineage(packed.groupBy(KEY).cogroup(build_graph(packed).groupBy(KEY)).applyInArrow(
         finish, "length int, shard int, vectors binary, ids binary, graph binary"
     ))
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    block = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("block")
-    asked = queries.select("length", every.alias("shard"), block, "id", "vector").groupBy(*KEY, "block")
-    found = asked.cogroup(graphs.withColumn("block", every).groupBy(*KEY, "block")).applyInArrow(search, "query_id long, other long, score double")
+    # A graph is copied once for every so many queries, not for every shard.
+    blocks = queries.count() // QUERIES + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
+    asked = queries.select("length", every(shards).alias("shard"), block, "id", "vector").groupBy(*KEY, "block")
+    found = asked.cogroup(graphs.withColumn("block", every(blocks)).groupBy(*KEY, "block")).applyInArrow(search, "query_id long, other long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "other")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("other").alias(id_col), "score")

@@ -17,7 +17,7 @@ from lookalike.llm import neighbours
 from lookalike.llm.archive import capture_histories, write_archives
 from lookalike.llm.graph_index import SmallWorld, unit
 from lookalike.llm.merge import decode, front_code, merge_runs
-from lookalike.llm.neighbours import nearest_vectors
+from lookalike.llm.neighbours import build_graph, nearest_vectors
 from lookalike.llm.packing import pack_documents
 from lookalike.llm.quality import fit_quality
 from lookalike.llm.segmentation import Pieces, decode_pieces, encode_pieces, spellings
@@ -195,3 +195,18 @@ def test_nearest_vectors_in_islands(spark, monkeypatch):
     found = nearest_vectors(table, F.col("vec_id") % 25 == 0).collect()
     assert len(found) == 250 * 5
     assert all(r.vec_id // 25 == r.query_id // 25 for r in found)
+
+
+def test_descent_finds_the_true_neighbours_in_a_large_shard(spark):
+    draw = np.random.default_rng(10)
+    x = draw.normal(size=(20_000, 6)) @ draw.normal(size=(6, 24))
+    packed = spark.createDataFrame([(24, 0, x.tobytes())], "length int, shard int, vectors binary")
+    sample = draw.choice(len(x), 300, replace=False)
+    true = np.argsort(-(unit(x[sample]) @ unit(x).T), axis=1)[:, 1:11]
+
+    def recall(rounds):
+        lists = {r.place: r.near for r in build_graph(packed, rounds=rounds).where(F.col("place").isin(sample.tolist())).collect()}
+        return np.mean([np.isin(row, lists[place]).mean() for place, row in zip(sample.tolist(), true)])
+
+    assert recall(0) < 0.1
+    assert recall(10) > 0.9
