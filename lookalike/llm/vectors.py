@@ -52,8 +52,9 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``similarity``.
 
-    Each vector searches every shard's graph, whose beam is widened until an
-    audit against all vectors of the shard finds the links at the threshold.
+    All shards are searched, each pair of them once: the vectors of one walk the
+    graph of the other, and a link counts for both its ends. A graph's beam is
+    widened until an audit against all its vectors finds the links at the threshold.
     Close calls are decided by the cosine of the original vectors. Returns
     the id, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable) and ``kept`` for each row. Vectors that are NULL,
@@ -67,7 +68,6 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "
         .withColumn("length", F.size("vector"))
     )
     shards = max(LEAST_SHARDS, distinct.count() // SHARD_VECTORS + 1)
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     distinct = distinct.withColumn("own", F.pmod(F.xxhash64("vertex"), F.lit(shards)).cast("int"))
 
     def build(table: pa.Table) -> pa.Table:
@@ -82,7 +82,7 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "
         })
 
     def search(queries: pa.Table, graphs: pa.Table) -> pa.Table:
-        """How many vectors of a shard each query links with, and links enough to connect what is connected."""
+        """How many links each query and each vector of a shard have with the other side, and links enough to connect what is connected."""
         if not len(queries) or not len(graphs):
             return pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
         part = {name: graphs.column(name)[0].as_py() for name in graphs.column_names}
@@ -90,8 +90,9 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "
         others, copies = np.frombuffer(part["vertices"], np.int64), np.frombuffer(part["copies"], np.int64)
         theirs = np.frombuffer(part["vectors"], np.float64).reshape(len(others), -1)
         own, vectors = queries.column("vertex").to_numpy(), matrix(queries.column("vector"))
+        repeats, alone = queries.column("copies").to_numpy(), queries.column("block")[0] == queries.column("shard")[0]
         # Of the linked pairs, only the groups that they form are kept.
-        ends, links = np.concatenate([own, others]), np.zeros(len(own), np.int64)
+        ends, links, back = np.concatenate([own, others]), np.zeros(len(own), np.int64), np.zeros(len(others), np.int64)
         root, pairs = np.arange(len(ends)), []
         for a in range(0, len(own), BATCH):
             for crew, place, near in graph.within(unit(vectors[a : a + BATCH]), similarity - MARGIN):
@@ -101,8 +102,10 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "
                 for b in range(0, len(row), 1 << 15):
                     i, j = row[b : b + (1 << 15)], column[b : b + (1 << 15)]
                     hit[i, j] = cosines(vectors[query[i]], theirs[place[j]]) >= similarity
-                hit &= own[query][:, None] != others[place]
+                if alone:  # the shard itself, where each pair would turn up from both ends
+                    hit &= own[query][:, None] < others[place]
                 links[query] += hit @ copies[place]
+                back[place] += repeats[query] @ hit
                 row, column = np.nonzero(hit & (root[query][:, None] != root[place + len(own)]))
                 pairs.append((query[row], place[column] + len(own)))
                 if sum(len(x) for x, _ in pairs) > PAIRS:
@@ -111,16 +114,16 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.9, id_col: str = "
         if pairs:
             unite(root, *map(np.concatenate, zip(*pairs)))
         moved = ends != ends[root]
-        a, b = np.concatenate([ends[moved], own]), np.concatenate([ends[root][moved], own])
-        n = np.concatenate([np.zeros(moved.sum(), np.int64), links])
+        a, b = np.concatenate([ends[moved], ends]), np.concatenate([ends[root][moved], ends])
+        n = np.concatenate([np.zeros(moved.sum(), np.int64), links, back])
         return pa.table({"a": a, "b": b, "links": n})
 
     graphs = cut_lineage(distinct.groupBy("length", "own").applyInArrow(
         build, "length int, shard int, graph binary, vertices binary, copies binary, vectors binary"
     ))
-    # As many blocks of queries as graphs: each meets each.
-    asked = distinct.select("length", every.alias("shard"), F.col("own").alias("block"), "vertex", "vector").groupBy("length", "shard", "block")
-    found = cut_lineage(asked.cogroup(graphs.withColumn("block", every).groupBy("length", "shard", "block")).applyInArrow(search, "a long, b long, links long"))
+    later, earlier = (F.explode(F.sequence(*ends)) for ends in ((F.col("own"), F.lit(shards - 1)), (F.lit(0), F.col("shard"))))
+    asked = distinct.select("length", later.alias("shard"), F.col("own").alias("block"), "vertex", "copies", "vector").groupBy("length", "shard", "block")
+    found = cut_lineage(asked.cogroup(graphs.withColumn("block", earlier).groupBy("length", "shard", "block")).applyInArrow(search, "a long, b long, links long"))
     counts = found.groupBy(F.col("a").alias("vertex")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("a != b").select("a", "b"))
     described = distinct.select("vector", "vertex", "copies").join(counts, "vertex").join(groups, "vertex", "left").select(
