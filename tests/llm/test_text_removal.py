@@ -146,6 +146,16 @@ def test_similarity_join(documents, texts, shard_bytes):
     assert group[4] == 3 and group[1] == 1
 
 
+def test_long_regular_words_and_lines_are_told_apart(spark):
+    # Made-up Thue-Morse words, which a polynomial hash modulo 2**64 mixes up.
+    a, b = ("".join(pair[i.bit_count() % 2] for i in range(2048)) for pair in ("ab", "ba"))
+    texts = {1: f"{a} s t u", 2: f"{b} s t u", 3: f"{a} {b} {a} {a} {b} {b} {b} {a}", 4: f"{a.upper()} S t u", 5: f"{a}\nx\ny", 6: f"{b}\nx\ny"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in link_jaccard(documents).collect()}
+    assert rows == {1: (1, 1), 2: (1, 2), 3: (4, 3), 4: (1, 1), 5: (1, 5), 6: (1, 6)}
+    assert {r.doc_id: r.text for r in remove_repeated_lines(documents).collect()} == texts
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_lines, remove_repeated_substrings, link_jaccard])
 def test_empty_tables_and_missing_ids(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
