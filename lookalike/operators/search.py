@@ -14,9 +14,9 @@ Cartesian product:
   bucket with each query; :func:`exact_nearest` ranks all rows.
 
 The smaller side of a join (prototypes, probes, reference points) is broadcast
-after its size has been counted. Two large sides shuffle on their grid cell;
-:func:`split_cells` counts the cells first and splits crowded ones until no key
-compares more than a set number of pairs.
+after its size has been counted. Two large sides are shuffled:
+:func:`split_cells` first parts rows at gaps between feature values, then counts
+the keys and splits crowded ones until none compares more than a set number of pairs.
 """
 
 from __future__ import annotations
@@ -25,21 +25,26 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookalike.functions.vectors import distance_to_point, euclidean
+from lookalike.functions.vectors import distance_to_point, double_literal, euclidean
 from lookalike.operators.hashing import HashModel
 from lookalike.operators.sizing import BROADCAST_BYTES, maybe_broadcast, small_enough
 from lookalike.sources.tables import work_root
 
 # Rough bytes per broadcast row besides the vector: id, keys and payload.
 _ROW_OVERHEAD = 512
-# When both sides are shuffled: projections that every row is gridded by, and
-# the most that rows of crowded cells are.
-SPLIT_FROM, SPLIT_TO = 2, 8
-# Pairs of rows that one key of such a join compares.
-MAX_PAIRS = 4_000_000
+# When both sides are shuffled: the most projections that rows of crowded cells are gridded by.
+SPLIT_TO = 8
+# Pairs of rows that one key of such a join compares, and rows that one task sorts.
+MAX_PAIRS, MAX_ROWS = 4_000_000, 500_000
+# Steps that the radius is divided into to find gaps between a feature's values, the most
+# steps with values that are looked at, and the most stretches between gaps that are told apart.
+GAP_STEPS, MAX_STEPS, MAX_STRETCHES = 8, 10_000, 32
+# Features that are compared before the whole distance of two rows is.
+QUICK_LOOKS = 6
 # Every so many rows are compared with all queries to bound how far each one's neighbours are.
 SAMPLE_STEP = 16
 # Most combinations of few-valued features that a neighbour search tells apart.
@@ -168,45 +173,99 @@ def _broadcast_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> DataFra
     return lhs.join(F.broadcast(rhs), [f"_g{j}" for j in range(m)], "inner")
 
 
-def split_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> tuple[DataFrame, DataFrame, int]:
-    """Both sides with a ``_key`` under which each pair of the same or adjacent cells meets once, and a number of tasks.
+def value_gaps(lhs: DataFrame, rhs: DataFrame, dim: int, width: float) -> tuple[Column, Column, list[int], int]:
+    """What the values of single features tell about which rows can be close.
+
+    Where no value lies for ``width`` or more, rows on the two sides of the gap
+    are never closer than that. Features with few values, such as categories,
+    have many gaps. Returns for each side the stretches between gaps that a row
+    lies in, as one hash; the features that part the rows of a stretch further,
+    the best first; and the number of rows.
+    """
+    step = width / GAP_STEPS
+    steps = lambda vec: F.posexplode(F.transform(vec, lambda x: F.floor(x / F.lit(step)))).alias("i", "step")
+    found = lhs.select(steps("_l_vec")).union(rhs.select(steps("_r_vec"))).groupBy("i", "step").agg(F.count("*").alias("n")).checkpoint()
+    wide = found.groupBy("i", F.floor(F.col("step") / GAP_STEPS).alias("cell")).agg(F.sum("n").cast("double").alias("n"), F.count("*").alias("steps"))
+    wide = wide.groupBy("i").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("alike"), F.sum("steps").alias("steps")).collect()
+    few = [r.i for r in wide if r.steps <= MAX_STEPS]
+    values: dict[int, list[tuple[int, int]]] = {i: [] for i in few}
+    for r in found.where(F.col("i").isin(few)).collect():
+        values[r.i].append((r.step, r.n))
+    starts, alike = {}, {}
+    for r in wide:
+        within = r.rows**2
+        if r.i in values:
+            at, n = np.array(sorted(values[r.i]), np.int64).T
+            new = np.flatnonzero(np.append(True, np.diff(at.astype(np.float64)) > GAP_STEPS))
+            new = new[:: -(-len(new) // MAX_STRETCHES)]
+            within = (np.add.reduceat(n.astype(np.float64), new) ** 2).sum()
+            if len(new) > 1:
+                starts[r.i] = (at[new] * step).tolist()
+        alike[r.i] = r.alike / within
+
+    def stretches(vec: str) -> Column:
+        # Half a step below the first value, so that rounding can't move a row across.
+        parts = [_rank_sql(f"`{vec}`[{i}]", [x - step / 2 for x in bounds[1:]]) for i, bounds in sorted(starts.items())]
+        # A key that is the same for all rows would make Spark plan a Cartesian product.
+        return F.expr(f"xxhash64({', '.join([f'isnull(`{vec}`[0])', *parts])})")
+
+    useful = sorted((i for i in alike if alike[i] < 0.5), key=alike.get)
+    return stretches("_l_vec"), stretches("_r_vec"), useful, int(max((r.rows for r in wide), default=0))
+
+
+def _rank_sql(value: str, bounds: list[float], first: int = 0) -> str:
+    """SQL of the number of sorted ``bounds`` that are not above ``value``, by halving."""
+    if not bounds:
+        return str(first)
+    half = len(bounds) // 2
+    below, above = _rank_sql(value, bounds[:half], first), _rank_sql(value, bounds[half + 1 :], first + half + 1)
+    return f"IF({value} < {double_literal(bounds[half])}, {below}, {above})"
 
-    Rows start in cells of :data:`SPLIT_FROM` projections. The rows of each cell
-    are counted, and a cell with more than :data:`MAX_PAIRS` pairs is split by
-    the next projection, which triples its right rows only. What is still crowded
-    after the last one consists of rows that nearly all match each other. Such a
-    cell is dealt into blocks, so that every pair of blocks is a key of its own.
+
+def split_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a ``_key`` under which each pair of close rows meets once, and a number of tasks.
+
+    Rows start under the stretches of :func:`value_gaps`, which need no copies.
+    The rows of each key are counted, and a key with more than :data:`MAX_PAIRS`
+    pairs is split into cells by the next projection, which triples its right
+    rows only. Single features that spread the rows well come first, then the
+    projections of ``grid``. What is still crowded after the last one consists
+    of rows that nearly all match each other. Such a cell is dealt into blocks,
+    so that every pair of blocks is a key of its own.
     """
-    empty = F.array().cast("array<bigint>")
-    left, right = lhs.withColumn("_key", empty), rhs.withColumn("_key", empty)
-    lcells, rcells = grid.table_buckets("_l_vec", 0), grid.table_buckets("_r_vec", 0)
     work_root(lhs.sparkSession)
-    crowded, total = None, 0
-    for j, (lcell, rcell) in enumerate(zip(lcells, rcells)):
-        split = F.lit(True)
-        if crowded is not None:
-            left, right = (side.join(maybe_broadcast(crowded, 256), "_key", "left") for side in (left, right))
-            split = F.col("_n_l").isNotNull()
-        left = left.withColumn("_key", F.when(split, F.concat("_key", F.array(lcell))).otherwise(F.col("_key")))
-        steps = F.when(split, F.array(*[rcell + o for o in (-1, 0, 1)])).otherwise(F.array(F.lit(0).cast("bigint")))
-        right = right.withColumn("_split", split).withColumn("_step", F.explode(steps))
-        right = right.withColumn("_key", F.when(F.col("_split"), F.concat("_key", F.array("_step"))).otherwise(F.col("_key")))
-        left, right = left.drop("_n_l", "_n_r"), right.drop("_n_l", "_n_r", "_split", "_step")
-        if j + 1 < min(SPLIT_FROM, grid.projections):
-            continue
+    lkey, rkey, features, rows = value_gaps(lhs, rhs, grid.dim, grid.bucket_length)
+    left, right = lhs.withColumn("_key", F.array(lkey)), rhs.withColumn("_key", F.array(rkey))
+    cells = lambda vec: [F.floor(F.col(vec)[i] / F.lit(grid.bucket_length)) for i in features] + grid.table_buckets(vec, 0)
+    steps = list(zip(cells("_l_vec"), cells("_r_vec")))[: grid.projections]
+    # The best features stand beside the vectors, for a quick look before the whole distance is computed.
+    for k, i in enumerate(features[:QUICK_LOOKS]):
+        left, right = left.withColumn(f"_l{k}", F.col("_l_vec")[i]), right.withColumn(f"_r{k}", F.col("_r_vec")[i])
+    total = 0
+    for j in range(len(steps) + 1):
         count = lambda side, name: side.where(F.size("_key") == j + 1).groupBy("_key").agg(F.count("*").alias(name))
         sizes = count(left, "_n_l").join(count(right, "_n_r"), "_key").checkpoint()
         pairs = F.col("_n_l") * F.col("_n_r")
         crowded = sizes.where(pairs > MAX_PAIRS)
-        known = sizes.agg(F.sum(F.when(pairs <= MAX_PAIRS, pairs)).alias("light"), F.sum(F.when(pairs > MAX_PAIRS, pairs)).alias("heavy")).first()
+        sums = [F.sum(F.when(chosen, value)).alias(name) for name, chosen, value in (("light", pairs <= MAX_PAIRS, pairs), ("heavy", pairs > MAX_PAIRS, pairs), ("copies", F.lit(j > 0), F.col("_n_r")))]
+        known = sizes.agg(*sums).first()
         total += known.light or 0
+        rows += known.copies or 0
         if not known.heavy:
             break
-    else:
-        total += known.heavy
-        left, right = _dealt_blocks(left, right, crowded)
+        if j == len(steps):
+            total += known.heavy
+            left, right = _dealt_blocks(left, right, crowded)
+            break
+        lcell, rcell = steps[j]
+        left, right = (side.join(maybe_broadcast(crowded, 256), "_key", "left").withColumn("_split", F.col("_n_l").isNotNull()) for side in (left, right))
+        left = left.withColumn("_key", F.when(F.col("_split"), F.concat("_key", F.array(lcell))).otherwise(F.col("_key")))
+        near = F.when(F.col("_split"), F.array(*[rcell + o for o in (-1, 0, 1)])).otherwise(F.array(F.lit(0).cast("bigint")))
+        right = right.withColumn("_step", F.explode(near))
+        right = right.withColumn("_key", F.when(F.col("_split"), F.concat("_key", F.array("_step"))).otherwise(F.col("_key")))
+        left, right = left.drop("_n_l", "_n_r", "_split"), right.drop("_n_l", "_n_r", "_split", "_step")
     default = int(lhs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left, right, max(default, total // MAX_PAIRS + 1)
+    return left, right, max(default, total // MAX_PAIRS + 1, rows // MAX_ROWS + 1)
 
 
 def _dealt_blocks(left: DataFrame, right: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -224,6 +283,11 @@ def _dealt_blocks(left: DataFrame, right: DataFrame, crowded: DataFrame) -> tupl
     return sides[0], sides[1]
 
 
+def _repeats(side: DataFrame, id_col: str) -> bool:
+    """Whether an id stands in several rows."""
+    return bool(side.groupBy(id_col).count().where("count > 1").limit(1).count())
+
+
 def exact_radius_join(
     left: DataFrame,
     right: DataFrame,
@@ -259,11 +323,18 @@ def exact_radius_join(
         empty = lhs.join(rhs.withColumn("distance", F.lit(0.0)), F.lit(False), "inner")
         return _output(empty, left_id, right_id, left_keep, right_keep, keep_vectors)
     if _fits(right, right_bound, _row_bytes(dim, grid_dims) * 3 ** min(grid_dims, dim)):
-        joined = _broadcast_cells(lhs, rhs, grid_model(dim, radius, grid_dims, seed))
+        joined = _broadcast_cells(lhs, rhs, grid_model(dim, radius, grid_dims, seed)).withColumn("distance", euclidean("_l_vec", "_r_vec", dim))
     else:
         lhs, rhs, tasks = split_cells(lhs, rhs, grid_model(dim, radius, SPLIT_TO, seed))
         joined = lhs.repartition(tasks, "_key").join(rhs.repartition(tasks, "_key"), "_key")
-    joined = joined.withColumn("distance", euclidean("_l_vec", "_r_vec", dim))
+        for k in range(QUICK_LOOKS):
+            if f"_l{k}" in joined.columns:
+                joined = joined.where(F.abs(F.col(f"_l{k}") - F.col(f"_r{k}")) < F.lit(radius * (1 + 1e-9)))
+        # Without repeated ids no pair can come twice.
+        distinct = distinct and (_repeats(left, left_id) or _repeats(right, right_id))
+        # Written out per feature, the distance makes the join's code too long for the JVM to compile, and far slower.
+        squares = F.zip_with("_l_vec", "_r_vec", lambda a, b: (a - b) * (a - b))
+        joined = joined.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)))
     joined = joined.where(F.col("distance") < F.lit(float(radius)))
     if shared_bucket is not None:
         keys = shared_bucket.signature if shared_bucket.projections == 1 else shared_bucket.table_keys

@@ -73,9 +73,9 @@ def anomaly_cases(spark: SparkSession, base_dir: str, radius: float = CASE_RADIU
         encoded = encoded.withColumn("cell", F.array(rec.ID))
     named = encoded.groupBy("cell").agg(F.min(rec.ID).alias("a"))
     members = materialise(encoded.join(named, "cell").select(rec.ID, "features", "a"), f"{out}/members")
-    points = members.select("features", "a").distinct()
+    points = materialise(members.select("features", "a").distinct(), f"{out}/points")
     links = exact_radius_join(points, points.withColumnRenamed("a", "b"), radius, model.dim, "a", "b", distinct=False)
-    groups = connected_components(links.where("a < b").select("a", "b").distinct())
+    groups = connected_components(materialise(links.where("a < b").select("a", "b").distinct(), f"{out}/links"))
     grouped = members.join(groups, F.col("a") == F.col("vertex"), "left").select(rec.ID, F.coalesce("component", "a").alias("case_id"))
     cases = materialise(
         sessions.select(rec.ID, CUSTOMER).join(grouped, rec.ID, "left").select(rec.ID, CUSTOMER, F.coalesce("case_id", rec.ID).alias("case_id")), f"{out}/cases"

@@ -167,6 +167,20 @@ def test_two_large_sides_meet_in_keys_of_bounded_size(spark, monkeypatch):
         assert max(pairs) <= 2 * 2500 and sum(pairs) <= 2500 * tasks
 
 
+def test_gaps_between_values_part_rows_without_copies(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_PAIRS", 5000)
+    monkeypatch.setattr(search, "MAX_ROWS", 50)
+    monkeypatch.setattr(search, "_fits", lambda *_: False)
+    points = np.random.default_rng(5).integers(0, 6, size=(1200, 3)) * 0.7
+    rows = [(i, [float(v) for v in x]) for i, x in enumerate(points)]
+    ldf, rdf = (spark.createDataFrame(rows, f"{name} long, features array<double>") for name in "lr")
+    sides = search._prefixed(ldf, "l", "features", (), "l"), search._prefixed(rdf, "r", "features", (), "r")
+    _, keyed, tasks = search.split_cells(*sides, search.grid_model(3, 0.5, search.SPLIT_TO))
+    assert keyed.count() == 1200 and tasks >= 2400 // 50
+    got = [(r.l, r.r) for r in exact_radius_join(ldf, rdf, 0.5, 3, "l", "r").collect()]
+    assert len(got) == len(set(got)) and set(got) == _brute_pairs(points, points, 0.5)
+
+
 def test_neighbours_of_many_queries_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(12)
     corpus, queries = rng.normal(size=(3000, 4)), rng.normal(size=(9, 4))
