@@ -9,7 +9,7 @@ from hashlib import sha256
 import pytest
 
 from lookalike.llm import prefixes
-from lookalike.llm.prefixes import number_turns, prefix_trie
+from lookalike.llm.prefixes import number_turns, prefix_trie, trie_of_codes, turn_codes
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -68,3 +68,22 @@ def test_tries_without_turns(spark):
     assert prefix_trie(none).collect() == []
     ids = spark.createDataFrame([(3,), (2,)], "conv_id long")
     assert {tuple(r) for r in prefix_trie(none, ids).collect()} == plain([], silent=[2, 3])
+
+
+def test_hashed_turns_can_be_put_together_anew(spark):
+    rows = [(conv, turn, "user", f"{conv % 3} {turn}") for conv in range(9) for turn in range(4)] + [(4, 2, "user", "b"), (4, 2, "bot", "c"), (4, None, "bot", None)]
+    codes = turn_codes(spark.createDataFrame(rows, SCHEMA)).where("place != 2")
+    kept = [(conv, place, *turn) for conv, turns in in_place(rows).items() for place, turn in enumerate(turns, 1) if place != 2]
+    assert {tuple(r) for r in trie_of_codes(codes).collect()} == plain(kept)
+
+
+def test_steps_do_not_grow_with_the_conversations(spark, monkeypatch):
+    monkeypatch.setattr(prefixes, "ARCS_AT_ONCE", 16)
+    context, jobs = spark.sparkContext, []
+    for n in (20, 1000):
+        rows = [(conv, turn, "user", str(conv // 3 ** (3 - turn))) for conv in range(n) for turn in range(4)]
+        context.setJobGroup(f"trie of {n}", "")
+        assert prefix_trie(spark.createDataFrame(rows, SCHEMA)).count() == len(plain(rows))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"trie of {n}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 5
