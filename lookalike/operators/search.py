@@ -38,7 +38,7 @@ from lookalike.sources.tables import work_root
 _ROW_OVERHEAD = 512
 # When both sides are shuffled: the most projections that rows of crowded cells are gridded by.
 SPLIT_TO = 8
-# Pairs of rows that one key of such a join compares, and rows that one task sorts.
+# Pairs of rows that one key of such a join compares, and rows that one key has and one task sorts.
 MAX_PAIRS, MAX_ROWS = 4_000_000, 500_000
 # Steps that the radius is divided into to find gaps between a feature's values, the most
 # steps with values that are looked at, and the most stretches between gaps that are told apart.
@@ -227,8 +227,9 @@ def split_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> tuple[DataFr
 
     Rows start under the stretches of :func:`value_gaps`, which need no copies.
     The rows of each key are counted, and a key with more than :data:`MAX_PAIRS`
-    pairs is split into cells by the next projection, which triples its right
-    rows only. Single features that spread the rows well come first, then the
+    pairs or :data:`MAX_ROWS` rows is split into cells by the next projection, which
+    triples its right rows only. Rows whose key the other side lacks match nothing
+    and are left out, so that they don't gather in one task. Single features that spread the rows well come first, then the
     projections of ``grid``. What is still crowded after the last one consists
     of rows that nearly all match each other. Such a cell is dealt into blocks,
     so that every pair of blocks is a key of its own.
@@ -244,10 +245,18 @@ def split_cells(lhs: DataFrame, rhs: DataFrame, grid: HashModel) -> tuple[DataFr
     total = 0
     for j in range(len(steps) + 1):
         count = lambda side, name: side.where(F.size("_key") == j + 1).groupBy("_key").agg(F.count("*").alias(name))
-        sizes = count(left, "_n_l").join(count(right, "_n_r"), "_key").checkpoint()
-        pairs = F.col("_n_l") * F.col("_n_r")
-        crowded = sizes.where(pairs > MAX_PAIRS)
-        sums = [F.sum(F.when(chosen, value)).alias(name) for name, chosen, value in (("light", pairs <= MAX_PAIRS, pairs), ("heavy", pairs > MAX_PAIRS, pairs), ("copies", F.lit(j > 0), F.col("_n_r")))]
+        sizes = count(left, "_n_l").join(count(right, "_n_r"), "_key", "full").na.fill(0).checkpoint()
+        pairs, many = F.col("_n_l") * F.col("_n_r"), F.col("_n_l") + F.col("_n_r") > MAX_ROWS
+        heavy = (pairs > MAX_PAIRS) | (many & (pairs > 0))
+        met = sizes.where(pairs > 0).select("_key")
+        if j == 0 and small_enough(met, 256):
+            left, right = (side.join(F.broadcast(met), "_key", "left_semi") for side in (left, right))
+        else:
+            alone = sizes.where(many & (pairs == 0)).select("_key")
+            if not alone.isEmpty():
+                left, right = (side.join(maybe_broadcast(alone, 256), "_key", "left_anti") for side in (left, right))
+        crowded = sizes.where(heavy)
+        sums = [F.sum(F.when(chosen, value)).alias(name) for name, chosen, value in (("light", ~heavy, pairs), ("heavy", heavy, pairs), ("copies", F.lit(j > 0), F.col("_n_r")))]
         known = sizes.agg(*sums).first()
         total += known.light or 0
         rows += known.copies or 0
@@ -283,9 +292,13 @@ def _dealt_blocks(left: DataFrame, right: DataFrame, crowded: DataFrame) -> tupl
     return sides[0], sides[1]
 
 
-def _repeats(side: DataFrame, id_col: str) -> bool:
-    """Whether an id stands in several rows."""
-    return bool(side.groupBy(id_col).count().where("count > 1").limit(1).count())
+def _repeats(side: DataFrame, id_col: str, tasks: int) -> bool:
+    """Whether an id stands in several rows.
+
+    Ids are dealt to ``tasks`` first: counted before that, nearly every row
+    would be a group of its own in the memory of the task that reads it.
+    """
+    return bool(side.select(id_col).repartition(tasks, id_col).groupBy(id_col).count().where("count > 1").limit(1).count())
 
 
 def exact_radius_join(
@@ -331,7 +344,7 @@ def exact_radius_join(
             if f"_l{k}" in joined.columns:
                 joined = joined.where(F.abs(F.col(f"_l{k}") - F.col(f"_r{k}")) < F.lit(radius * (1 + 1e-9)))
         # Without repeated ids no pair can come twice.
-        distinct = distinct and (_repeats(left, left_id) or _repeats(right, right_id))
+        distinct = distinct and (_repeats(left, left_id, tasks) or _repeats(right, right_id, tasks))
         # Written out per feature, the distance makes the join's code too long for the JVM to compile, and far slower.
         squares = F.zip_with("_l_vec", "_r_vec", lambda a, b: (a - b) * (a - b))
         joined = joined.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)))

@@ -181,6 +181,25 @@ def test_gaps_between_values_part_rows_without_copies(spark, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == _brute_pairs(points, points, 0.5)
 
 
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_no_key_of_two_large_sides_gathers_rows_without_a_partner(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(search, "MAX_ROWS", 100)
+    monkeypatch.setattr(search, "_fits", lambda *_: False)
+    monkeypatch.setattr(search, "small_enough", lambda *_: few_keys)
+    # The first feature is a category; one of its values has most of the left rows and no right row,
+    # another has a single right row among many left ones.
+    rng = np.random.default_rng(8)
+    left = np.column_stack([np.repeat([0.0, 5.0, 9.0], [600, 250, 50]), rng.normal(size=(900, 3))])
+    right = np.vstack([left[[700]], left[850:] + 0.01])
+    ldf = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(left)], "l long, features array<double>")
+    rdf = spark.createDataFrame([(j, [float(v) for v in y]) for j, y in enumerate(right)], "r long, features array<double>")
+    sides = search._prefixed(ldf, "l", "features", (), "l"), search._prefixed(rdf, "r", "features", (), "r")
+    for side in search.split_cells(*sides, search.grid_model(4, 0.5, search.SPLIT_TO))[:2]:
+        assert max(r["count"] for r in side.groupBy("_key").count().collect()) <= 100
+    got = [(r.l, r.r) for r in exact_radius_join(ldf, rdf, 0.5, 4, "l", "r").collect()]
+    assert len(got) == len(set(got)) and set(got) == _brute_pairs(left, right, 0.5)
+
+
 def test_neighbours_of_many_queries_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(12)
     corpus, queries = rng.normal(size=(3000, 4)), rng.normal(size=(9, 4))
